@@ -53,10 +53,12 @@ def current_rows(
 ) -> DataFrame:
     """One row per valid day and exact facility name: the latest landing.
 
-    Only ``columns`` are carried, so the scan reads no other measure. Rows tied
-    on ``loaded_at`` are resolved by the carried measures, which makes reruns
-    pick the same values.
+    Only ``daily`` and ``columns`` are carried, so the scan reads no other
+    measure. Rows tied on ``loaded_at`` are resolved by the greatest counts in
+    published column order (nulls last), so reruns keep the same row.
     """
+    wanted = set(columns) | {"daily"}
+    columns = [c for c in FACILITY_MEASURES if c in wanted]
     rows = valid_rows(day_range_filter(raw, first, last), columns)
     if first is not None:
         rows = rows.where(F.col("date") >= F.lit(first))
@@ -289,3 +291,102 @@ def approx_median_daily_per_facility(raw: DataFrame, accuracy: int = 10000) -> D
             F.percentile_approx("daily", 0.5, accuracy).cast("bigint").alias("median_daily"),
         )
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+# Independent statements of the reports above, over views named like the
+# tables; the tests compare each report with its statement.
+
+
+_TIE_BREAK_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in FACILITY_MEASURES)
+
+
+def current_rows_sql(source: str = "facility_daily") -> str:
+    """``valid`` and ``current_rows`` common table expressions over ``source``."""
+    return f"""valid AS (
+    SELECT CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS day, * EXCLUDE (date)
+    FROM {source}
+    WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+), current_rows AS (
+    SELECT day AS date, * EXCLUDE (day, rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY day, hospital ORDER BY loaded_at DESC, {_TIE_BREAK_SQL}) AS rn
+        FROM valid WHERE day IS NOT NULL
+    ) WHERE rn = 1
+)"""
+
+
+CURRENT_ROWS_SQL = current_rows_sql()
+
+FACILITY_LIST_SQL = f"""WITH {CURRENT_ROWS_SQL}
+SELECT c.hospital, l.state, min(c.date) AS first_date, max(c.date) AS last_date,
+       count(*) AS dates_reported, CAST(sum(coalesce(c.daily, 0)) AS BIGINT) AS total_donation
+FROM current_rows c LEFT JOIN facility_region l ON c.hospital = l.hospital
+GROUP BY c.hospital, l.state"""
+
+DATA_FRESHNESS_SQL = f"""WITH {CURRENT_ROWS_SQL},
+n AS (SELECT max(date) AS n FROM current_rows),
+landed AS (SELECT hospital, max(loaded_at) AS last_loaded_at FROM facility_daily GROUP BY hospital)
+SELECT c.hospital, max(c.date) AS last_date, landed.last_loaded_at,
+       CAST(date_diff('day', max(c.date), n.n) AS INTEGER) AS days_behind
+FROM current_rows c JOIN landed ON c.hospital = landed.hospital, n
+GROUP BY c.hospital, landed.last_loaded_at, n.n"""
+
+NEWEST_FACILITY_ROWS_SQL = f"""WITH {CURRENT_ROWS_SQL}
+SELECT date, hospital, daily, blood_a, blood_b, blood_o, blood_ab, loaded_at
+FROM current_rows ORDER BY date DESC, hospital DESC LIMIT 5"""
+
+FACILITY_MISSING_DAYS_SQL = f"""WITH {CURRENT_ROWS_SQL},
+span AS (SELECT hospital, min(date) AS first_date, max(date) AS last_date, count(*) AS present
+         FROM current_rows GROUP BY hospital),
+gaps AS (SELECT hospital,
+                date_diff('day', lag(date) OVER (PARTITION BY hospital ORDER BY date), date) - 1 AS gap
+         FROM current_rows)
+SELECT * FROM (
+    SELECT s.hospital, s.first_date, s.last_date,
+           CAST(date_diff('day', s.first_date, s.last_date) + 1 - s.present AS BIGINT) AS missing_days,
+           CAST(coalesce(max(g.gap), 0) AS BIGINT) AS longest_gap
+    FROM span s JOIN gaps g ON s.hospital = g.hospital
+    GROUP BY s.hospital, s.first_date, s.last_date, s.present
+) WHERE missing_days > 0"""
+
+INCONSISTENT_FACILITY_ROWS_SQL = f"""WITH {CURRENT_ROWS_SQL}
+SELECT date, hospital, daily, blood_a + blood_b + blood_o + blood_ab AS type_sum,
+       daily - (blood_a + blood_b + blood_o + blood_ab) AS difference
+FROM current_rows
+WHERE daily IS NOT NULL AND blood_a IS NOT NULL AND blood_b IS NOT NULL AND blood_o IS NOT NULL
+  AND blood_ab IS NOT NULL AND daily <> blood_a + blood_b + blood_o + blood_ab"""
+
+_VERSION_TEXT = " || '|' || ".join(
+    f"coalesce(CAST({c} AS VARCHAR), 'null')" for c in FACILITY_MEASURES
+)
+
+REPEATED_FACILITY_KEYS_SQL = f"""WITH {CURRENT_ROWS_SQL}
+SELECT day AS date, hospital, count(*) AS landings, count(DISTINCT {_VERSION_TEXT}) AS versions,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM valid WHERE day IS NOT NULL
+GROUP BY day, hospital HAVING count(*) > 1"""
+
+INVALID_FACILITY_DATES_SQL = """SELECT date AS date_text, count(*) AS rows, count(DISTINCT hospital) AS facilities
+FROM facility_daily
+WHERE date IS NULL OR NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+   OR try_strptime(date, '%Y-%m-%d') IS NULL
+GROUP BY date"""
+
+UNMAPPED_FACILITIES_SQL = f"""WITH {CURRENT_ROWS_SQL},
+unmapped AS (
+    SELECT hospital, min(date) AS first_date, max(date) AS last_date, count(*) AS days,
+           CAST(sum(coalesce(daily, 0)) AS BIGINT) AS total_donation
+    FROM current_rows WHERE hospital NOT IN (SELECT hospital FROM facility_region)
+    GROUP BY hospital
+)
+SELECT u.*, (SELECT min(l.hospital) FROM facility_region l
+             WHERE lower(regexp_replace(l.hospital, '^\\s+|\\s+$', '', 'g'))
+                 = lower(regexp_replace(u.hospital, '^\\s+|\\s+$', '', 'g'))) AS lookalike
+FROM unmapped u"""
+
+FACILITY_TYPE_LONG_SQL = f"""WITH {CURRENT_ROWS_SQL},
+mapped AS (SELECT c.*, l.state FROM current_rows c LEFT JOIN facility_region l ON c.hospital = l.hospital)
+SELECT date, hospital, state, 'a' AS blood_type, blood_a AS donations FROM mapped
+UNION ALL SELECT date, hospital, state, 'b', blood_b FROM mapped
+UNION ALL SELECT date, hospital, state, 'o', blood_o FROM mapped
+UNION ALL SELECT date, hospital, state, 'ab', blood_ab FROM mapped"""

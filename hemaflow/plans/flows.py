@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hemaflow.operators.frames import dense_ordinal, empty_like
 from hemaflow.operators.lookup import attach_region, bounded_broadcast
-from hemaflow.plans.facility import current_rows, newest_day
+from hemaflow.plans.facility import CURRENT_ROWS_SQL, current_rows, newest_day
 from hemaflow.sources.tables import BLOOD_TYPE_COLUMNS
 
 # Node layers in the order their ids are assigned.
@@ -77,3 +77,37 @@ def flow_graph_edges(raw: DataFrame, lookup: DataFrame) -> DataFrame:
         .join(dst, (edges.target_layer == dst.t_layer) & edges.target.eqNullSafe(dst.t_name))
         .select("source_id", "target_id", "source", "target", "donations")
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_NEWEST_DAY_SQL = f"""WITH {CURRENT_ROWS_SQL},
+n AS (SELECT max(date) AS n FROM current_rows),
+r AS (SELECT c.*, l.state FROM current_rows c LEFT JOIN facility_region l ON c.hospital = l.hospital, n
+      WHERE c.date = n.n),
+nodes AS (
+    SELECT CAST(row_number() OVER (ORDER BY lo, name NULLS LAST) - 1 AS INTEGER) AS node_id, layer, name FROM (
+        SELECT DISTINCT 0 AS lo, 'region' AS layer, state AS name FROM r
+        UNION ALL SELECT DISTINCT 1, 'facility', hospital FROM r
+        UNION ALL SELECT * FROM (VALUES (2, 'blood_type', 'a'), (2, 'blood_type', 'b'), (2, 'blood_type', 'o'),
+                                        (2, 'blood_type', 'ab')) AS t(lo, layer, name)
+                  WHERE EXISTS (SELECT 1 FROM r)
+    )
+)"""
+
+FLOW_GRAPH_NODES_SQL = f"""{_NEWEST_DAY_SQL}
+SELECT node_id, layer, name FROM nodes"""
+
+FLOW_GRAPH_EDGES_SQL = f"""{_NEWEST_DAY_SQL},
+e AS (
+    SELECT 'region' AS sl, state AS s, 'facility' AS tl, hospital AS t,
+           sum(coalesce(blood_a, 0) + coalesce(blood_b, 0) + coalesce(blood_o, 0) + coalesce(blood_ab, 0)) AS w
+    FROM r GROUP BY state, hospital
+    UNION ALL SELECT 'facility', hospital, 'blood_type', 'a', sum(coalesce(blood_a, 0)) FROM r GROUP BY hospital
+    UNION ALL SELECT 'facility', hospital, 'blood_type', 'b', sum(coalesce(blood_b, 0)) FROM r GROUP BY hospital
+    UNION ALL SELECT 'facility', hospital, 'blood_type', 'o', sum(coalesce(blood_o, 0)) FROM r GROUP BY hospital
+    UNION ALL SELECT 'facility', hospital, 'blood_type', 'ab', sum(coalesce(blood_ab, 0)) FROM r GROUP BY hospital
+)
+SELECT sn.node_id AS source_id, tn.node_id AS target_id, e.s AS source, e.t AS target, CAST(e.w AS BIGINT) AS donations
+FROM e JOIN nodes sn ON sn.layer = e.sl AND sn.name IS NOT DISTINCT FROM e.s
+       JOIN nodes tn ON tn.layer = e.tl AND tn.name IS NOT DISTINCT FROM e.t"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hemaflow.functions.geometry import area_and_centroid, extent
 from hemaflow.functions.numbers import percent, round_half_even, two_decimal_text
 from hemaflow.operators.frames import dense_ordinal
-from hemaflow.plans.regions import TRAILING_DAYS, trailing_region_totals
+from hemaflow.plans.regions import TRAILING_DAYS, TRAILING_REGION_TOTALS_SQL, trailing_region_totals
 from hemaflow.sources.geojson import parse_features, polygons_of
 
 
@@ -170,3 +170,20 @@ def ingest_region_shapes(shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
         "feature_pos", "name", "geometry", F.col("problem").alias("reason")
     )
     return good, bad
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_RENAMED_NAME_SQL = "CASE WHEN name = 'Wilayah Persekutuan Kota Merbau' THEN 'Kota Merbau' ELSE name END"
+
+REGION_SHAPES_CLEAN_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY name, feature_pos) - 1 AS INTEGER) AS ordinal,
+       name, feature_pos, geometry
+FROM (SELECT {_RENAMED_NAME_SQL} AS name, feature_pos, geometry FROM region_shapes
+      WHERE name NOT IN ('Hulu Gelam', 'Putra Seroja'))"""
+
+REGIONS_WITHOUT_DATA_SQL = f"""WITH names AS (SELECT DISTINCT {_RENAMED_NAME_SQL} AS name FROM region_shapes),
+lookup_regions AS (SELECT DISTINCT state AS name FROM facility_region),
+window_regions AS (SELECT state AS name FROM ({TRAILING_REGION_TOTALS_SQL}))
+SELECT name, 'no_facility' AS issue FROM names WHERE name NOT IN (SELECT name FROM lookup_regions)
+UNION ALL SELECT name, 'no_window_data' FROM names WHERE name NOT IN (SELECT name FROM window_regions)
+UNION ALL SELECT name, 'no_boundary' FROM lookup_regions WHERE name NOT IN (SELECT name FROM names)"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hemaflow.functions.numbers import percent
 from hemaflow.operators.frames import empty_like
 from hemaflow.operators.lookup import attach_region
-from hemaflow.plans.facility import add0, current_rows, newest_day, trailing_rows
+from hemaflow.plans.facility import CURRENT_ROWS_SQL, add0, current_rows, current_rows_sql, newest_day, trailing_rows
 from hemaflow.sources.tables import BLOOD_TYPE_COLUMNS
 
 # Days before the newest day that the trailing window reaches back: 50 dates.
@@ -180,3 +180,88 @@ def region_monthly_share(raw: DataFrame, lookup: DataFrame) -> DataFrame:
             percent("total_donation", "national_total").alias("share_pct"),
         )
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_WINDOW_SQL = "n AS (SELECT max(date) AS n FROM current_rows)"
+
+
+def _trailing_region_totals_sql(rows_cte: str) -> str:
+    return f"""WITH {rows_cte}, {_WINDOW_SQL}
+SELECT l.state, CAST(sum(coalesce(c.daily, 0)) AS BIGINT) AS total_donation,
+       n.n - 49 AS window_start, n.n AS window_end
+FROM current_rows c JOIN facility_region l ON c.hospital = l.hospital, n
+WHERE c.date >= n.n - 49
+GROUP BY l.state, n.n"""
+
+
+TRAILING_REGION_TOTALS_SQL = _trailing_region_totals_sql(CURRENT_ROWS_SQL)
+
+AS_OF_TRAILING_REGION_TOTALS_SQL = _trailing_region_totals_sql(
+    current_rows_sql("(SELECT * FROM facility_daily WHERE loaded_at <= TIMESTAMP '2024-06-01 00:00:00')")
+)
+
+TRAILING_REGION_TYPE_TOTALS_SQL = f"""WITH {CURRENT_ROWS_SQL}, {_WINDOW_SQL},
+w AS (
+    SELECT l.state, sum(coalesce(blood_a, 0)) AS a, sum(coalesce(blood_b, 0)) AS b,
+           sum(coalesce(blood_o, 0)) AS o, sum(coalesce(blood_ab, 0)) AS ab
+    FROM current_rows c JOIN facility_region l ON c.hospital = l.hospital, n
+    WHERE c.date >= n.n - 49 GROUP BY l.state
+)
+SELECT state, 'a' AS blood_type, CAST(a AS BIGINT) AS donations FROM w
+UNION ALL SELECT state, 'b', CAST(b AS BIGINT) FROM w
+UNION ALL SELECT state, 'o', CAST(o AS BIGINT) FROM w
+UNION ALL SELECT state, 'ab', CAST(ab AS BIGINT) FROM w"""
+
+_FACILITY_WINDOW_SQL = f"""WITH {CURRENT_ROWS_SQL}, {_WINDOW_SQL},
+ft AS (
+    SELECT c.hospital, l.state, CAST(sum(coalesce(c.daily, 0)) AS BIGINT) AS total_donation,
+           count(DISTINCT c.date) AS days_reported
+    FROM current_rows c LEFT JOIN facility_region l ON c.hospital = l.hospital, n
+    WHERE c.date >= n.n - 49 GROUP BY c.hospital, l.state
+)"""
+
+TRAILING_FACILITY_TOTALS_SQL = f"""{_FACILITY_WINDOW_SQL}
+SELECT hospital, state, total_donation, days_reported FROM ft"""
+
+TOP_FACILITIES_PER_REGION_SQL = f"""{_FACILITY_WINDOW_SQL}
+SELECT state, CAST(rank AS INTEGER) AS rank, hospital, total_donation FROM (
+    SELECT *, row_number() OVER (PARTITION BY state ORDER BY total_donation DESC, hospital) AS rank
+    FROM ft WHERE state IS NOT NULL
+) WHERE rank <= 3"""
+
+_REGION_DAY_SQL = f"""WITH {CURRENT_ROWS_SQL},
+rd AS (
+    SELECT l.state, c.date, sum(coalesce(c.daily, 0)) AS t, count(DISTINCT c.hospital) AS facilities
+    FROM current_rows c JOIN facility_region l ON c.hospital = l.hospital
+    GROUP BY l.state, c.date
+)"""
+
+REGION_DAILY_SERIES_SQL = f"""{_REGION_DAY_SQL}
+SELECT state, date, CAST(t AS BIGINT) AS total_donation, facilities FROM rd"""
+
+ROLLING_REGION_TOTALS_SQL = f"""{_REGION_DAY_SQL},
+span AS (SELECT min(date) AS lo, max(date) AS hi FROM current_rows),
+ends AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS e
+         FROM span)
+SELECT rd.state, ends.e AS window_end, CAST(sum(rd.t) AS BIGINT) AS total_donation
+FROM ends JOIN rd ON rd.date BETWEEN ends.e - 49 AND ends.e
+GROUP BY rd.state, ends.e"""
+
+MONTHLY_REGION_AVERAGE_SQL = f"""{_REGION_DAY_SQL}
+SELECT state, last_day(date) AS month_end, avg(t) AS avg_daily, count(*) AS dates FROM rd GROUP BY 1, 2"""
+
+YEARLY_REGION_TOTALS_SQL = f"""{_REGION_DAY_SQL}
+SELECT state, CAST(year(date) AS INTEGER) AS year, CAST(sum(t) AS BIGINT) AS total_donation, count(*) AS dates
+FROM rd GROUP BY 1, 2"""
+
+REGION_MONTHLY_SHARE_SQL = f"""WITH {CURRENT_ROWS_SQL},
+m AS (
+    SELECT l.state, last_day(c.date) AS month_end, sum(coalesce(c.daily, 0)) AS t
+    FROM current_rows c LEFT JOIN facility_region l ON c.hospital = l.hospital GROUP BY 1, 2
+),
+nat AS (SELECT month_end, sum(t) AS nt FROM m GROUP BY month_end)
+SELECT m.state, m.month_end, CAST(m.t AS BIGINT) AS total_donation, CAST(nat.nt AS BIGINT) AS national_total,
+       CASE WHEN nat.nt = 0 THEN NULL ELSE CAST(m.t AS DOUBLE) / CAST(nat.nt AS DOUBLE) * 100 END AS share_pct
+FROM m JOIN nat ON m.month_end = nat.month_end WHERE m.state IS NOT NULL"""

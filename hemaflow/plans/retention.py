@@ -482,3 +482,212 @@ def approx_visit_count_quantiles(visits: DataFrame, quantiles=(0.5, 0.75, 0.9, 0
             F.arrays_zip(F.array(*[F.lit(float(x)) for x in quantiles]).alias("quantile"), F.col("values").alias("donation_count"))
         ).alias("z")
     ).select(F.col("z.quantile").alias("quantile"), F.col("z.donation_count").cast("bigint").alias("donation_count"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+
+def _band_case(column: str, bands) -> str:
+    """SQL CASE giving the 1-based band of ``column``."""
+    bounds = list(bands.edges)
+    if len(bounds) == len(bands.labels):
+        bounds.append(None)
+    parts = []
+    for i in range(len(bands.labels)):
+        lo, hi = bounds[i], bounds[i + 1]
+        if bands.right_closed:
+            cond = f"{column} > {lo}" + (f" AND {column} <= {hi}" if hi is not None else "")
+        else:
+            cond = f"{column} >= {lo}" + (f" AND {column} < {hi}" if hi is not None else "")
+        parts.append(f"WHEN {cond} THEN {i + 1}")
+    return "CASE " + " ".join(parts) + " END"
+
+
+def _spine_sql(bands, label: str, order: str) -> str:
+    values = ", ".join(f"({i + 1}, '{name}')" for i, name in enumerate(bands.labels))
+    return f"(SELECT * FROM (VALUES {values}) AS t({order}, {label}))"
+
+
+ELIGIBLE_SQL = """eligible AS (
+    SELECT donor_id, visit_date, birth_date, recorded_at, CAST(year(visit_date) - birth_date AS INTEGER) AS donor_age
+    FROM donor_visits WHERE year(visit_date) - birth_date <= 65
+)"""
+
+_AGE_CASE = _band_case("donor_age", AGE_BANDS)
+_FREQ_CASE = _band_case("n", FREQUENCY_BANDS)
+_AGE_SPINE = _spine_sql(AGE_BANDS, "age_band", "age_order")
+_FREQ_SPINE = _spine_sql(FREQUENCY_BANDS, "band", "band_order")
+_GAP_SPINE = _spine_sql(GAP_BANDS, "band", "band_order")
+
+ELIGIBLE_VISITS_SQL = f"""WITH {ELIGIBLE_SQL} SELECT * FROM eligible"""
+
+INELIGIBLE_VISITS_SQL = """SELECT donor_id, visit_date, birth_date, recorded_at,
+       CAST(year(visit_date) - birth_date AS INTEGER) AS donor_age,
+       CASE WHEN birth_date IS NULL THEN 'null_birth_year' ELSE 'over_65' END AS reason
+FROM donor_visits WHERE birth_date IS NULL OR year(visit_date) - birth_date > 65"""
+
+VISITS_PER_DONOR_SQL = f"""WITH {ELIGIBLE_SQL}
+SELECT donor_id, count(*) AS donation_count FROM eligible GROUP BY donor_id"""
+
+RETENTION_BREAKDOWN_SQL = f"""WITH {ELIGIBLE_SQL},
+c AS (SELECT donor_id, count(*) AS n FROM eligible GROUP BY donor_id),
+b AS (SELECT {_FREQ_CASE} AS band_order, count(*) AS donors FROM c GROUP BY 1),
+j AS (
+    SELECT s.band_order, s.band, coalesce(b.donors, 0) AS donors,
+           CASE WHEN s.band_order = 1 THEN 'One Time' ELSE 'Repeater' END AS segment
+    FROM {_FREQ_SPINE} s LEFT JOIN b ON s.band_order = b.band_order
+),
+t AS (
+    SELECT *, sum(donors) OVER () AS all_donors, sum(donors) OVER (PARTITION BY segment) AS segment_donors,
+           sum(CASE WHEN band_order > 1 THEN donors ELSE 0 END) OVER () AS repeaters
+    FROM j
+)
+SELECT segment, band, CAST(band_order AS INTEGER) AS band_order, CAST(donors AS BIGINT) AS donors,
+       CASE WHEN all_donors = 0 THEN NULL ELSE donors / all_donors * 100 END AS pct_of_all,
+       CAST(segment_donors AS BIGINT) AS segment_donors,
+       CASE WHEN all_donors = 0 THEN NULL ELSE segment_donors / all_donors * 100 END AS segment_pct,
+       CASE WHEN band_order = 1 OR repeaters = 0 THEN NULL ELSE donors / repeaters * 100 END AS pct_of_repeaters
+FROM t"""
+
+_LIFETIME_SQL = f"""WITH {ELIGIBLE_SQL},
+c AS (SELECT donor_id, count(*) AS n FROM eligible GROUP BY donor_id),
+d AS (SELECT max(visit_date) AS d FROM eligible),
+v AS (
+    SELECT e.visit_date, {_AGE_CASE} AS age_order, {_band_case("c.n", FREQUENCY_BANDS)} AS band_order
+    FROM eligible e JOIN c ON e.donor_id = c.donor_id
+)"""
+
+_CELLS = """count(*) FILTER (WHERE band_order = 1) AS new_donor,
+           count(*) FILTER (WHERE band_order = 2) AS donations_2_3,
+           count(*) FILTER (WHERE band_order = 3) AS donations_4_7,
+           count(*) FILTER (WHERE band_order = 4) AS donations_8_plus"""
+
+LATEST_DAY_CROSSTAB_SQL = f"""{_LIFETIME_SQL},
+cells AS (SELECT age_order, {_CELLS} FROM v, d WHERE v.visit_date = d.d AND age_order IS NOT NULL GROUP BY 1)
+SELECT d.d AS visit_date, s.age_band, CAST(s.age_order AS INTEGER) AS age_order,
+       coalesce(new_donor, 0) AS new_donor, coalesce(donations_2_3, 0) AS donations_2_3,
+       coalesce(donations_4_7, 0) AS donations_4_7, coalesce(donations_8_plus, 0) AS donations_8_plus
+FROM {_AGE_SPINE} s LEFT JOIN cells ON s.age_order = cells.age_order, d WHERE d.d IS NOT NULL"""
+
+ALL_TIME_AGE_FREQUENCY_CROSSTAB_SQL = f"""{_LIFETIME_SQL},
+cells AS (SELECT age_order, {_CELLS} FROM v WHERE age_order IS NOT NULL GROUP BY 1)
+SELECT s.age_band, CAST(s.age_order AS INTEGER) AS age_order,
+       coalesce(new_donor, 0) AS new_donor, coalesce(donations_2_3, 0) AS donations_2_3,
+       coalesce(donations_4_7, 0) AS donations_4_7, coalesce(donations_8_plus, 0) AS donations_8_plus
+FROM {_AGE_SPINE} s LEFT JOIN cells ON s.age_order = cells.age_order"""
+
+AGE_FREQUENCY_PAIRS_SQL = f"""{_LIFETIME_SQL},
+cells AS (SELECT age_order, band_order, count(*) AS visits FROM v, d
+          WHERE v.visit_date = d.d AND age_order IS NOT NULL GROUP BY 1, 2)
+SELECT d.d AS visit_date, a.age_band, CAST(a.age_order AS INTEGER) AS age_order, f.band AS count_band,
+       CAST(f.band_order AS INTEGER) AS band_order, coalesce(cells.visits, 0) AS visits
+FROM {_AGE_SPINE} a CROSS JOIN {_FREQ_SPINE} f
+LEFT JOIN cells ON a.age_order = cells.age_order AND f.band_order = cells.band_order, d
+WHERE d.d IS NOT NULL"""
+
+AGE_BAND_VISIT_COUNTS_SQL = f"""WITH {ELIGIBLE_SQL},
+b AS (SELECT {_AGE_CASE} AS age_order, count(*) AS visits, count(DISTINCT donor_id) AS donors
+      FROM eligible GROUP BY 1)
+SELECT s.age_band, CAST(s.age_order AS INTEGER) AS age_order, coalesce(b.visits, 0) AS visits,
+       coalesce(b.donors, 0) AS donors
+FROM {_AGE_SPINE} s LEFT JOIN b ON s.age_order = b.age_order"""
+
+VISIT_COUNT_HISTOGRAM_SQL = f"""WITH {ELIGIBLE_SQL},
+c AS (SELECT count(*) AS n FROM eligible GROUP BY donor_id HAVING count(*) <= 20),
+r AS (
+    SELECT CASE WHEN min(n) = max(n) THEN min(n) - 0.5 ELSE CAST(min(n) AS DOUBLE) END AS lo,
+           CASE WHEN min(n) = max(n) THEN max(n) + 0.5 ELSE CAST(max(n) AS DOUBLE) END AS hi,
+           max(n) AS top
+    FROM c
+),
+e AS (
+    SELECT bin, lo + (bin - 1) * ((hi - lo) / 21) AS lower, lo + bin * ((hi - lo) / 21) AS upper, top
+    FROM (SELECT unnest(range(1, 22)) AS bin), r WHERE lo IS NOT NULL
+)
+SELECT CAST(e.bin AS INTEGER) AS bin, e.lower, e.upper,
+       (SELECT count(*) FROM c WHERE c.n >= e.lower AND (c.n < e.upper OR (e.bin = 21 AND c.n = e.top))) AS donors
+FROM e"""
+
+DONOR_FIRST_LAST_VISIT_SQL = f"""WITH {ELIGIBLE_SQL},
+by_year AS (SELECT donor_id, birth_date, count(*) AS k FROM eligible GROUP BY 1, 2),
+usual AS (
+    SELECT donor_id, birth_date FROM (
+        SELECT *, row_number() OVER (PARTITION BY donor_id ORDER BY k DESC, birth_date) AS rn FROM by_year
+    ) WHERE rn = 1
+)
+SELECT e.donor_id, min(visit_date) AS first_visit, max(visit_date) AS last_visit, count(*) AS donation_count,
+       count(DISTINCT visit_date) AS visit_days,
+       CAST(date_diff('day', min(visit_date), max(visit_date)) AS INTEGER) AS span_days,
+       any_value(u.birth_date) AS birth_year
+FROM eligible e JOIN usual u ON e.donor_id = u.donor_id GROUP BY e.donor_id"""
+
+COHORT_RETURN_RATES_SQL = f"""WITH {ELIGIBLE_SQL},
+f AS (SELECT donor_id, min(visit_date) AS f FROM eligible GROUP BY donor_id),
+back AS (
+    SELECT DISTINCT f.donor_id FROM f JOIN eligible e ON e.donor_id = f.donor_id
+    WHERE e.visit_date > f.f AND e.visit_date <= f.f + INTERVAL 12 MONTH
+),
+d AS (SELECT max(visit_date) AS d FROM eligible)
+SELECT CAST(year(f.f) AS INTEGER) AS cohort_year, count(*) AS new_donors,
+       count(back.donor_id) AS returned,
+       count(*) FILTER (WHERE f.f + INTERVAL 12 MONTH > d.d) AS censored,
+       count(back.donor_id) / count(*) * 100 AS return_pct
+FROM f LEFT JOIN back ON f.donor_id = back.donor_id, d
+GROUP BY 1"""
+
+MONTHLY_NEW_AND_RETURNING_SQL = f"""WITH {ELIGIBLE_SQL},
+f AS (SELECT donor_id, last_day(min(visit_date)) AS fm FROM eligible GROUP BY donor_id),
+m AS (
+    SELECT last_day(e.visit_date) AS month_end, count(*) AS visits, count(DISTINCT e.donor_id) AS donors,
+           count(DISTINCT CASE WHEN f.fm = last_day(e.visit_date) THEN e.donor_id END) AS new_donors
+    FROM eligible e JOIN f ON e.donor_id = f.donor_id GROUP BY 1
+)
+SELECT month_end, visits, donors, new_donors, donors - new_donors AS returning_donors FROM m"""
+
+INTER_VISIT_GAP_BANDS_SQL = f"""WITH {ELIGIBLE_SQL},
+dd AS (SELECT DISTINCT donor_id, visit_date FROM eligible),
+g AS (SELECT donor_id,
+             date_diff('day', lag(visit_date) OVER (PARTITION BY donor_id ORDER BY visit_date), visit_date) AS gap
+      FROM dd),
+b AS (SELECT {_band_case("gap", GAP_BANDS)} AS band_order, count(*) AS gaps, count(DISTINCT donor_id) AS donors
+      FROM g WHERE gap IS NOT NULL GROUP BY 1)
+SELECT s.band, CAST(s.band_order AS INTEGER) AS band_order, coalesce(b.gaps, 0) AS gaps,
+       coalesce(b.donors, 0) AS donors
+FROM {_GAP_SPINE} s LEFT JOIN b ON s.band_order = b.band_order"""
+
+LAPSED_DONORS_SQL = f"""WITH {ELIGIBLE_SQL},
+d AS (SELECT max(visit_date) AS d FROM eligible)
+SELECT donor_id, max(visit_date) AS last_visit, count(*) AS donation_count,
+       CAST(date_diff('day', max(visit_date), d.d) AS INTEGER) AS days_since
+FROM eligible, d GROUP BY donor_id, d.d HAVING max(visit_date) < d.d - INTERVAL 12 MONTH"""
+
+DONOR_YEAR_STREAKS_SQL = f"""WITH {ELIGIBLE_SQL},
+y AS (SELECT DISTINCT donor_id, year(visit_date) AS yr FROM eligible),
+g AS (SELECT donor_id, yr, yr - row_number() OVER (PARTITION BY donor_id ORDER BY yr) AS grp FROM y),
+runs AS (SELECT donor_id, grp, count(*) AS len, max(yr) AS e FROM g GROUP BY 1, 2),
+cy AS (SELECT year(max(visit_date)) AS cy FROM eligible)
+SELECT donor_id, CAST(sum(len) AS INTEGER) AS years, CAST(max(len) AS INTEGER) AS longest_streak,
+       CAST(arg_max(e, len * 100000 + e) AS INTEGER) AS streak_end,
+       CAST(coalesce(max(CASE WHEN e = cy.cy THEN len END), 0) AS INTEGER) AS current_streak
+FROM runs, cy GROUP BY donor_id, cy.cy"""
+
+YEARLY_VISITS_AND_DONORS_SQL = """SELECT CAST(year(visit_date) AS INTEGER) AS year, count(*) AS visits,
+       count(DISTINCT donor_id) AS donors,
+       count(*) FILTER (WHERE year(visit_date) - birth_date <= 65) AS eligible_visits,
+       count(*) FILTER (WHERE donor_id = '00000000') AS placeholder_visits
+FROM donor_visits GROUP BY 1"""
+
+DISTINCT_DONOR_COUNT_SQL = """SELECT count(*) AS rows, count(DISTINCT donor_id) AS donors,
+       count(*) FILTER (WHERE year(visit_date) - birth_date <= 65) AS eligible_rows,
+       count(DISTINCT donor_id) FILTER (WHERE year(visit_date) - birth_date <= 65) AS eligible_donors
+FROM donor_visits"""
+
+REPEATED_VISIT_ROWS_SQL = """SELECT donor_id, visit_date, birth_date, recorded_at, count(*) AS copies
+FROM donor_visits GROUP BY ALL HAVING count(*) > 1"""
+
+SAME_DAY_REPEAT_VISITS_SQL = """SELECT donor_id, visit_date, count(*) AS rows, count(DISTINCT recorded_at) AS entries
+FROM donor_visits GROUP BY 1, 2 HAVING count(*) > 1"""
+
+BIRTH_YEAR_CONFLICTS_SQL = """SELECT donor_id, count(DISTINCT birth_date) AS birth_years, min(birth_date) AS min_birth_year,
+       max(birth_date) AS max_birth_year, count(*) AS rows
+FROM donor_visits GROUP BY donor_id HAVING count(DISTINCT birth_date) >= 2"""

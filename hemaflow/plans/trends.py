@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hemaflow.functions.numbers import percent
 from hemaflow.operators.frames import empty_like
-from hemaflow.plans.facility import REPORT_MEASURES, add0, current_rows, oldest_day, newest_day, trailing_rows
+from hemaflow.plans.facility import CURRENT_ROWS_SQL, REPORT_MEASURES, add0, current_rows, newest_day, oldest_day, trailing_rows
 from hemaflow.sources.tables import BLOOD_TYPE_COLUMNS
 
 # Months shown by the monthly-average report, the newest included.
@@ -109,3 +109,73 @@ def blood_type_mix_trailing(raw: DataFrame, days: int = 49) -> DataFrame:
         F.col("donations").cast("bigint").alias("donations"),
         percent(F.col("donations"), all_types).alias("share_pct"),
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_DAY_SUMS_SQL = f"""WITH {CURRENT_ROWS_SQL},
+d AS (
+    SELECT date, sum(coalesce(daily, 0)) AS daily, sum(coalesce(blood_a, 0)) AS blood_a,
+           sum(coalesce(blood_b, 0)) AS blood_b, sum(coalesce(blood_o, 0)) AS blood_o,
+           sum(coalesce(blood_ab, 0)) AS blood_ab, count(DISTINCT hospital) AS facilities
+    FROM current_rows GROUP BY date
+)"""
+
+DAILY_NATIONAL_TOTALS_SQL = f"""{_DAY_SUMS_SQL}
+SELECT date, CAST(daily AS BIGINT) AS daily, CAST(blood_a AS BIGINT) AS blood_a, CAST(blood_b AS BIGINT) AS blood_b,
+       CAST(blood_o AS BIGINT) AS blood_o, CAST(blood_ab AS BIGINT) AS blood_ab, facilities
+FROM d"""
+
+MONTHLY_NATIONAL_TOTALS_SQL = f"""{_DAY_SUMS_SQL}
+SELECT last_day(date) AS month_end, CAST(sum(daily) AS BIGINT) AS daily, CAST(sum(blood_a) AS BIGINT) AS blood_a,
+       CAST(sum(blood_b) AS BIGINT) AS blood_b, CAST(sum(blood_o) AS BIGINT) AS blood_o,
+       CAST(sum(blood_ab) AS BIGINT) AS blood_ab, count(*) AS dates
+FROM d GROUP BY 1"""
+
+MONTHLY_DAILY_AVERAGE_SQL = f"""{_DAY_SUMS_SQL},
+b AS (SELECT date_trunc('month', min(date)) AS f, date_trunc('month', max(date)) AS l FROM d),
+months AS (
+    SELECT last_day(CAST(unnest(generate_series(CAST(greatest(f, l - INTERVAL 14 MONTH) AS TIMESTAMP),
+                                                CAST(l AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE)) AS month_end
+    FROM b WHERE l IS NOT NULL
+),
+m AS (
+    SELECT last_day(date) AS month_end, avg(blood_a) AS blood_a, avg(blood_b) AS blood_b,
+           avg(blood_ab) AS blood_ab, avg(blood_o) AS blood_o, avg(daily) AS daily
+    FROM d GROUP BY 1
+)
+SELECT months.month_end, m.blood_a, m.blood_b, m.blood_ab, m.blood_o, m.daily
+FROM months LEFT JOIN m ON months.month_end = m.month_end"""
+
+MONTH_OVER_MONTH_CHANGE_SQL = f"""{_DAY_SUMS_SQL},
+b AS (SELECT date_trunc('month', min(date)) AS f, date_trunc('month', max(date)) AS l FROM d),
+months AS (
+    SELECT last_day(CAST(unnest(generate_series(CAST(f AS TIMESTAMP), CAST(l AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE))
+           AS month_end
+    FROM b WHERE l IS NOT NULL
+),
+m AS (SELECT last_day(date) AS month_end, avg(daily) AS avg_daily FROM d GROUP BY 1),
+j AS (
+    SELECT months.month_end, m.avg_daily, lag(m.avg_daily) OVER (ORDER BY months.month_end) AS prev_avg_daily
+    FROM months LEFT JOIN m ON months.month_end = m.month_end
+)
+SELECT month_end, avg_daily, prev_avg_daily, avg_daily - prev_avg_daily AS change,
+       CASE WHEN prev_avg_daily = 0 THEN NULL ELSE (avg_daily - prev_avg_daily) / prev_avg_daily * 100 END
+           AS change_pct
+FROM j"""
+
+BLOOD_TYPE_MIX_TRAILING_SQL = f"""WITH {CURRENT_ROWS_SQL},
+n AS (SELECT max(date) AS n FROM current_rows),
+w AS (
+    SELECT sum(coalesce(blood_a, 0)) AS a, sum(coalesce(blood_b, 0)) AS b,
+           sum(coalesce(blood_o, 0)) AS o, sum(coalesce(blood_ab, 0)) AS ab
+    FROM current_rows, n WHERE date >= n.n - 49
+),
+u AS (
+    SELECT 'a' AS blood_type, a AS donations FROM w UNION ALL SELECT 'b', b FROM w
+    UNION ALL SELECT 'o', o FROM w UNION ALL SELECT 'ab', ab FROM w
+)
+SELECT blood_type, CAST(donations AS BIGINT) AS donations,
+       CASE WHEN sum(donations) OVER () = 0 THEN NULL
+            ELSE CAST(donations AS DOUBLE) / CAST(sum(donations) OVER () AS DOUBLE) * 100 END AS share_pct
+FROM u WHERE (SELECT count(*) FROM current_rows) > 0"""
