@@ -270,3 +270,21 @@ def approx_visit_count_quantiles(spark, base_dir):
 
 def donor_visits_profile(spark, base_dir):
     return profiles.donor_visits_profile(_visits(spark, base_dir))
+
+
+# --- daily report -------------------------------------------------------------
+
+def daily_report(spark, base_dir):
+    """Run the daily report into a fresh folder under the shared checkpoint folder; returns the manifest."""
+    from hemaflow.plans import report
+    from hemaflow.session import new_work_folder
+
+    run = report.daily_report(
+        spark,
+        _facts(spark, base_dir),
+        _visits(spark, base_dir),
+        _lookup(spark, base_dir),
+        _shapes(spark, base_dir),
+        new_work_folder(spark, "daily-report"),
+    )
+    return run.manifest

@@ -152,12 +152,21 @@ def latest_day_crosstab(visits: DataFrame) -> DataFrame:
     newest-day visits per age band, so the newest day never has to be joined
     back to the counts.
     """
-    spark = visits.sparkSession
     day = newest_eligible_day(visits)
     if day is None:
-        return empty_like(spark, LATEST_CROSSTAB_SCHEMA)
-    per_donor = _per_donor_band_counts(eligible_visits(visits), on_day=day)
-    active = per_donor.where(sum((F.col(f"age{i}") for i in range(1, 10)), F.lit(0)) > 0)
+        return empty_like(visits.sparkSession, LATEST_CROSSTAB_SCHEMA)
+    return latest_day_crosstab_from(donor_day_summary(visits, day), day)
+
+
+def donor_day_summary(visits: DataFrame, day: dt.date) -> DataFrame:
+    """One row per donor: ``lifetime`` eligible visits and ``age1``..``age9``, its visits on ``day`` per age band."""
+    return _per_donor_band_counts(eligible_visits(visits), on_day=day)
+
+
+def latest_day_crosstab_from(summary: DataFrame, day: dt.date) -> DataFrame:
+    """The cross-tab of ``day`` from a :func:`donor_day_summary` table."""
+    spark = summary.sparkSession
+    active = summary.where(sum((F.col(f"age{i}") for i in range(1, 10)), F.lit(0)) > 0)
     cells = _age_frequency_cells(active, "age")
     return _age_rows(spark, cells).select(
         F.lit(day).alias("visit_date"), "age_band", F.col("age_order").cast("int"), *FREQUENCY_COLUMNS
