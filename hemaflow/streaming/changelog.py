@@ -50,6 +50,11 @@ def _has_batches(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def trigger_options(files_per_trigger: int | None) -> dict[str, str]:
+    """Source options: at most ``files_per_trigger`` new files per micro-batch, or all available."""
+    return {} if files_per_trigger is None else {"maxFilesPerTrigger": str(files_per_trigger)}
+
+
 def run_to_completion(writer) -> None:
     """Start a stream that processes every available file, then stops; waits for it."""
     query = writer.trigger(availableNow=True).start()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hemaflow.functions.dates import iso_day
 from hemaflow.operators.lookup import attach_region
 from hemaflow.sources.tables import FACILITY_MEASURES
-from hemaflow.streaming.changelog import changelog_writer, current_view, run_to_completion
+from hemaflow.streaming.changelog import changelog_writer, current_view, run_to_completion, trigger_options
 from hemaflow.streaming.visits import use_rocksdb_state
 
 FACILITY_SCHEMA = (
@@ -18,11 +18,11 @@ FACILITY_SCHEMA = (
 )
 
 
-def facility_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def facility_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Landed facility files as a stream, oldest file first."""
     return (
         spark.readStream.schema(FACILITY_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .options(**trigger_options(files_per_trigger))
         .option("latestFirst", "false")
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
@@ -48,7 +48,7 @@ CURRENT_SCHEMA = "date date, hospital string, daily bigint, loaded_at timestamp_
 
 
 def stream_region_daily_totals(
-    spark: SparkSession, landing_dir: str, lookup: DataFrame, out_dir: str, files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, lookup: DataFrame, out_dir: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Per region and day: donations and reporting facilities, kept current as facility files land."""
     use_rocksdb_state(spark)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hemaflow.functions.dates import iso_day
 from hemaflow.operators.latest import latest_per_key
 from hemaflow.sources.tables import FACILITY_MEASURES
-from hemaflow.streaming.changelog import run_to_completion
+from hemaflow.streaming.changelog import run_to_completion, trigger_options
 from hemaflow.streaming.facility import FACILITY_SCHEMA
 from hemaflow.streaming.visits import VISITS_SCHEMA
 
@@ -25,7 +25,7 @@ VISIT_REQUIRED = ("donor_id", "visit_date", "birth_date")
 def _landed(spark: SparkSession, schema: str, landing_dir: str, files_per_trigger: int) -> DataFrame:
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .options(**trigger_options(files_per_trigger))
         .option("latestFirst", "false")
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
@@ -76,7 +76,7 @@ def _merge_facility_batch(log_dir: str, current_dir: str):
 
 
 def upsert_facility_daily(
-    spark: SparkSession, landing_dir: str, table_dir: str, files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, table_dir: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Merge landed facility files into the current table, one row per day and exact facility name.
 
@@ -128,7 +128,7 @@ def _append_visit_batch(table_dir: str, rejected_dir: str):
     return append
 
 
-def load_donor_visits(spark: SparkSession, landing_dir: str, table_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def load_donor_visits(spark: SparkSession, landing_dir: str, table_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Append landed visit files to the visit table, each file exactly once; returns the table.
 
     Rows are kept as landed: copies, late rows and the placeholder donor

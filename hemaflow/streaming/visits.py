@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hemaflow.functions.donors import donor_age, is_eligible
 from hemaflow.plans.retention import retention_from_counts
-from hemaflow.streaming.changelog import changelog_writer, current_view, run_to_completion
+from hemaflow.streaming.changelog import changelog_writer, current_view, run_to_completion, trigger_options
 
 VISITS_SCHEMA = "donor_id string, visit_date date, birth_date int, recorded_at timestamp_ntz"
 
@@ -28,11 +28,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def visit_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def visit_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Visit files in ``landing_dir`` as a stream, oldest file first."""
     return (
         spark.readStream.schema(VISITS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .options(**trigger_options(files_per_trigger))
         .option("latestFirst", "false")
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
@@ -61,7 +61,7 @@ def current_donor_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return current_view(spark, f"{out_dir}/donor_counts", ["donor_id"], DONOR_COUNT_SCHEMA)
 
 
-def run_donor_counts(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int = 1) -> None:
+def run_donor_counts(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int | None = None) -> None:
     """Process every landed visit file into the per-donor count changelog under ``out_dir``."""
     use_rocksdb_state(spark)
     _run_aggregate(donor_count_changes(visit_stream(spark, landing_dir, files_per_trigger)), out_dir, "donor_counts")
@@ -86,7 +86,7 @@ def stream_retention_breakdown(spark: SparkSession, landing_dir: str, out_dir: s
 DAY_DONOR_SCHEMA = "visit_date date, donor_id string, visits bigint, eligible_visits bigint, late_visits bigint"
 
 
-def stream_daily_visit_counts(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_daily_visit_counts(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Per visit day: visits, eligible visits, distinct donors and late entries, kept current.
 
     The stream keeps counts per (day, donor); distinct donors per day are the
@@ -110,7 +110,7 @@ def stream_daily_visit_counts(spark: SparkSession, landing_dir: str, out_dir: st
 
 
 def stream_late_visits(spark: SparkSession, landing_dir: str, out_dir: str, threshold_days: int = 7,
-                       files_per_trigger: int = 1) -> DataFrame:
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Visit records entered more than ``threshold_days`` after the donation, emitted once each.
 
     A stateless filter written by the file sink, whose commit log makes every
