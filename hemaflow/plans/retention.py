@@ -264,21 +264,20 @@ def donor_days(visits: DataFrame) -> DataFrame:
 
 
 def donor_first_last_visit(visits: DataFrame) -> DataFrame:
-    """Per donor: first and last eligible visit, visits, distinct days, span and usual birth year."""
-    per_day_year = eligible_visits(visits).groupBy("donor_id", "visit_date", "birth_date").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    per_year = per_day_year.groupBy("donor_id", "birth_date").agg(F.sum("n").alias("n"))
-    usual_year = per_year.groupBy("donor_id").agg(
-        F.max_by("birth_date", F.struct(F.col("n"), -F.col("birth_date"))).alias("birth_year")
-    )
-    per_donor = per_day_year.groupBy("donor_id").agg(
+    """Per donor: first and last eligible visit, visits, distinct days, span and usual birth year.
+
+    One aggregation by donor; the usual birth year is the most frequent among
+    the donor's eligible rows, the smaller on a tie (a bounded map of birth
+    years per donor, merged map-side).
+    """
+    per_donor = eligible_visits(visits).groupBy("donor_id").agg(
         F.min("visit_date").alias("first_visit"),
         F.max("visit_date").alias("last_visit"),
-        F.sum("n").cast("bigint").alias("donation_count"),
+        F.count(F.lit(1)).alias("donation_count"),
         F.count_distinct("visit_date").alias("visit_days"),
+        F.mode("birth_date", deterministic=True).alias("birth_year"),
     )
-    return per_donor.join(usual_year, "donor_id").select(
+    return per_donor.select(
         "donor_id",
         "first_visit",
         "last_visit",
@@ -400,7 +399,8 @@ def donor_year_streaks(visits: DataFrame) -> DataFrame:
     return runs.groupBy("donor_id").agg(
         F.sum("length").cast("int").alias("years"),
         F.max("length").cast("int").alias("longest_streak"),
-        F.max_by("end", F.struct("length", "end")).cast("int").alias("streak_end"),
+        # Latest end among the longest runs; packing (length, end) into one number keeps hash aggregation.
+        (F.max(F.col("length") * 100000 + F.col("end")) % 100000).cast("int").alias("streak_end"),
         F.coalesce(F.max(F.when(F.col("end") == current_year, F.col("length"))), F.lit(0)).cast("int").alias(
             "current_streak"
         ),
