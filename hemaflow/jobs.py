@@ -288,3 +288,17 @@ def daily_report(spark, base_dir):
         new_work_folder(spark, "daily-report"),
     )
     return run.manifest
+
+
+# --- models -------------------------------------------------------------------
+
+def monthly_donation_forecast(spark, base_dir):
+    from hemaflow.plans import forecast
+
+    return forecast.monthly_donation_forecast(_facts(spark, base_dir), _lookup(spark, base_dir))
+
+
+def donor_return_propensity(spark, base_dir):
+    from hemaflow.plans import propensity
+
+    return propensity.donor_return_propensity(_visits(spark, base_dir))
