@@ -128,15 +128,18 @@ def _age_rows(spark, cells: DataFrame) -> DataFrame:
 
 
 def _per_donor_band_counts(eligible: DataFrame, on_day: dt.date | None = None) -> DataFrame:
-    """One row per donor: lifetime eligible count and visits per age band (optionally on one day)."""
+    """One row per donor: lifetime eligible count and visits per age band (optionally on one day).
+
+    The age band is computed once per row in a projection, so the nine
+    per-band counts compare a small integer instead of re-evaluating the band.
+    """
     band = AGE_BANDS.ordinal("donor_age")
+    if on_day is not None:
+        band = F.when(F.col("visit_date") == F.lit(on_day), band)
+    banded = eligible.select("donor_id", band.alias("_band"))
     aggs = [F.count(F.lit(1)).alias("lifetime")]
-    for i in range(1, len(AGE_BANDS.labels) + 1):
-        cond = band == i
-        if on_day is not None:
-            cond = cond & (F.col("visit_date") == F.lit(on_day))
-        aggs.append(F.count_if(cond).alias(f"age{i}"))
-    return eligible.groupBy("donor_id").agg(*aggs)
+    aggs += [F.count_if(F.col("_band") == i).alias(f"age{i}") for i in range(1, len(AGE_BANDS.labels) + 1)]
+    return banded.groupBy("donor_id").agg(*aggs)
 
 
 LATEST_CROSSTAB_SCHEMA = (
