@@ -31,6 +31,7 @@ from hemaflow.plans.retention import (
     visits_per_donor,
 )
 from hemaflow.plans.trends import monthly_daily_average
+from hemaflow.streaming.changelog import path_has_files
 
 LOG = logging.getLogger(__name__)
 
@@ -108,14 +109,19 @@ def daily_report(
 
 
 def latest_committed_run(spark: SparkSession, out_dir: str) -> str | None:
-    """Id of the newest run whose commit record is complete, or None."""
-    try:
-        commits = spark.read.format("binaryFile").load(f"{out_dir.rstrip('/')}/commits/*/_SUCCESS")
-    except Exception:
+    """Id of the newest run whose commit record is complete, or None.
+
+    A commit record is the run's manifest; its data files only appear in the
+    record's folder when the write job commits, so a folder holding them is a
+    finished commit.
+    """
+    commits = f"{out_dir.rstrip('/')}/commits"
+    if not path_has_files(spark, commits):
         return None
-    ids = commits.select(F.regexp_extract("path", r"/commits/([^/]+)/_SUCCESS$", 1).alias("run"))
-    row = ids.agg(F.max("run").alias("run")).first()
-    return None if row is None else row["run"]
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{commits}/*")
+    runs = files.select(F.regexp_extract("path", r"/commits/([^/]+)/[^/]+$", 1).alias("run"))
+    row = runs.agg(F.max("run").alias("run")).first()
+    return None if row is None or not row["run"] else row["run"]
 
 
 def read_report(spark: SparkSession, out_dir: str, report: str) -> DataFrame:

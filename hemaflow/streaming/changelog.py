@@ -5,12 +5,18 @@ keys whose values changed. Each micro-batch is written to its own
 ``batch_id=N`` folder with overwrite, so a micro-batch replayed after a restart
 rewrites the same folder instead of adding rows. The current result is the
 newest row per key across batches.
+
+A long-running stream accumulates batches; :func:`snapshot` writes the current
+result once as ``<path>_snapshots/upto=N``, after which reads combine the
+newest snapshot with the batches after it only (the batch folder is a
+partition column, so older batches are pruned from the scan).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,23 +37,57 @@ def changelog_writer(path: str):
     return write
 
 
-def current_view(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Newest row per key over every batch in the changelog (empty with ``schema`` if none)."""
+def path_has_files(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds at least one file (false when it is missing)."""
     try:
-        log = spark.read.parquet(path)
-    except Exception:
-        if _has_batches(spark, path):
-            raise
-        return spark.createDataFrame([], schema)
+        return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
+            "path"
+        ).limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Batch id covered by the newest complete snapshot of the changelog at ``path``, or None.
+
+    A snapshot's data files only appear in its folder when its write job
+    commits, so a folder holding them is complete.
+    """
+    snaps = f"{path}_snapshots"
+    if not path_has_files(spark, snaps):
+        return None
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{snaps}/*")
+    upto = files.select(F.regexp_extract("path", r"/upto=([0-9]+)/[^/]+$", 1).cast("long").alias("upto"))
+    row = upto.agg(F.max("upto").alias("upto")).first()
+    return None if row is None else row["upto"]
+
+
+def current_view(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Newest row per key: the newest snapshot, overridden by every batch after it."""
     columns = [f.split()[0] for f in schema.split(",")]
+    if not path_has_files(spark, path):
+        return spark.createDataFrame([], schema)
+    log = spark.read.parquet(path)
+    upto = latest_snapshot(spark, path)
+    if upto is not None:
+        base = spark.read.parquet(f"{path}_snapshots/upto={upto}").select(*columns).withColumn(
+            "batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType)
+        )
+        log = base.unionByName(log.where(F.col("batch_id") > upto).select(*columns, "batch_id"))
     return latest_per_key(log, keys, "batch_id").select(*[F.col(c) for c in columns])
 
 
-def _has_batches(spark: SparkSession, path: str) -> bool:
-    try:
-        return spark.read.format("binaryFile").load(path).select("path").limit(1).count() > 0
-    except Exception:
-        return False
+def snapshot(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> int | None:
+    """Write the current result as a snapshot covering every batch so far; returns its batch id.
+
+    Earlier batch folders stay in place for retention tooling to remove; reads
+    stop scanning them.
+    """
+    if not path_has_files(spark, path):
+        return None
+    upto = spark.read.parquet(path).agg(F.max("batch_id").alias("m")).first()["m"]
+    current_view(spark, path, keys, schema).write.mode("overwrite").parquet(f"{path}_snapshots/upto={upto}")
+    return upto
 
 
 def trigger_options(files_per_trigger: int | None) -> dict[str, str]:

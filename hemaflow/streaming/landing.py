@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hemaflow.functions.dates import iso_day
 from hemaflow.operators.latest import latest_per_key
 from hemaflow.sources.tables import FACILITY_MEASURES
-from hemaflow.streaming.changelog import run_to_completion, trigger_options
+from hemaflow.streaming.changelog import path_has_files, run_to_completion, trigger_options
 from hemaflow.streaming.facility import FACILITY_SCHEMA
 from hemaflow.streaming.visits import VISITS_SCHEMA
 
@@ -95,11 +95,10 @@ def upsert_facility_daily(
 
 
 def read_current_facility_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{table_dir}/current").select(*CURRENT_COLUMNS)
-    except Exception:
-        schema = FACILITY_SCHEMA.replace("date string", "date date")
-        return spark.createDataFrame([], schema)
+    """The current facility table (empty before the first landing is merged)."""
+    if not path_has_files(spark, f"{table_dir}/current"):
+        return spark.createDataFrame([], FACILITY_SCHEMA.replace("date string", "date date"))
+    return spark.read.parquet(f"{table_dir}/current").select(*CURRENT_COLUMNS)
 
 
 # --- visit table ----------------------------------------------------------------
@@ -128,7 +127,13 @@ def _append_visit_batch(table_dir: str, rejected_dir: str):
     return append
 
 
-def load_donor_visits(spark: SparkSession, landing_dir: str, table_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+# Landed visit files checked per micro-batch; their footers are read on Spark's driver.
+VISIT_FILES_PER_BATCH = 1000
+
+
+def load_donor_visits(
+    spark: SparkSession, landing_dir: str, table_dir: str, files_per_trigger: int | None = VISIT_FILES_PER_BATCH
+) -> DataFrame:
     """Append landed visit files to the visit table, each file exactly once; returns the table.
 
     Rows are kept as landed: copies, late rows and the placeholder donor
@@ -145,7 +150,7 @@ def load_donor_visits(spark: SparkSession, landing_dir: str, table_dir: str, fil
 
 
 def read_visit_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{table_dir}/visits").select("donor_id", "visit_date", "birth_date", "recorded_at")
-    except Exception:
+    """The loaded visit table (empty before the first file is loaded)."""
+    if not path_has_files(spark, f"{table_dir}/visits"):
         return spark.createDataFrame([], VISITS_SCHEMA)
+    return spark.read.parquet(f"{table_dir}/visits").select("donor_id", "visit_date", "birth_date", "recorded_at")
