@@ -18,6 +18,7 @@ from hemaflow.functions.bands import AGE_BANDS, FREQUENCY_BANDS, FREQUENCY_COLUM
 from hemaflow.functions.donors import MAX_DONOR_AGE, PLACEHOLDER_DONOR, donor_age, is_eligible
 from hemaflow.functions.numbers import percent
 from hemaflow.operators.frames import empty_like
+from hemaflow.operators.histogram import equal_width_histogram
 from hemaflow.operators.scalars import scalar
 
 VISIT_COLUMNS = ("donor_id", "visit_date", "birth_date", "recorded_at")
@@ -223,35 +224,8 @@ def visit_count_histogram(visits: DataFrame, max_count: int = 20, bins: int = 21
     they are equal); a count falls in a bin when ``lower <= count < upper`` and
     the last bin also takes the maximum.
     """
-    spark = visits.sparkSession
     counts = visits_per_donor(visits).where(F.col("donation_count") <= max_count)
-    bounds = counts.agg(F.min("donation_count").alias("lo"), F.max("donation_count").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return empty_like(spark, "bin int, lower double, upper double, donors bigint")
-    lo, hi = float(bounds["lo"]), float(bounds["hi"])
-    if lo == hi:
-        lo, hi = lo - 0.5, hi + 0.5
-    width = (hi - lo) / bins
-    raw_bin = F.least(F.greatest(F.floor((F.col("donation_count") - F.lit(lo)) / F.lit(width)) + 1, F.lit(1)), F.lit(bins))
-    c = F.col("donation_count")
-    # Settle values that floating-point division places next to a bin edge.
-    fixed = (
-        F.when((raw_bin > 1) & (c < F.lit(lo) + (raw_bin - 1) * F.lit(width)), raw_bin - 1)
-        .when((raw_bin < bins) & (c >= F.lit(lo) + raw_bin * F.lit(width)), raw_bin + 1)
-        .otherwise(raw_bin)
-    )
-    per_bin = counts.groupBy(fixed.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("donors"))
-    spine = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    return (
-        spine.join(F.broadcast(per_bin), "bin", "left")
-        .fillna(0, subset=["donors"])
-        .select(
-            "bin",
-            (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
-            (F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
-            F.col("donors").cast("bigint"),
-        )
-    )
+    return equal_width_histogram(counts, "donation_count", bins, "donors")
 
 
 # --- per-donor histories ------------------------------------------------------
