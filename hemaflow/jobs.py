@@ -275,9 +275,9 @@ def donor_visits_profile(spark, base_dir):
 # --- daily report -------------------------------------------------------------
 
 def daily_report(spark, base_dir):
-    """Run the daily report into a fresh folder under the shared checkpoint folder; returns the manifest."""
+    """Run the daily report into a fresh output folder; returns the manifest."""
     from hemaflow.plans import report
-    from hemaflow.session import new_work_folder
+    from hemaflow.session import output_folder
 
     run = report.daily_report(
         spark,
@@ -285,7 +285,7 @@ def daily_report(spark, base_dir):
         _visits(spark, base_dir),
         _lookup(spark, base_dir),
         _shapes(spark, base_dir),
-        new_work_folder(spark, "daily-report"),
+        output_folder(spark, "daily-report"),
     )
     return run.manifest
 

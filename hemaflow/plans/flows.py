@@ -18,14 +18,14 @@ BLOOD_TYPES = tuple(c.removeprefix("blood_") for c in BLOOD_TYPE_COLUMNS)
 def newest_day_rows(raw: DataFrame, lookup: DataFrame):
     """Current rows of the newest day with their region (null when unmapped).
 
-    The slice feeds every node and edge, so it is checkpointed once to the
-    shared checkpoint folder instead of being recomputed per branch.
+    The day is a literal, so each use of the slice reads only the row groups
+    holding that day.
     """
     day = newest_day(raw)
     if day is None:
         return None
     rows = attach_region(current_rows(raw, BLOOD_TYPE_COLUMNS, first=day, last=day), lookup, "left")
-    return rows.select("state", "hospital", *BLOOD_TYPE_COLUMNS).checkpoint()
+    return rows.select("state", "hospital", *BLOOD_TYPE_COLUMNS)
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def flow_graph_edges(raw: DataFrame, lookup: DataFrame) -> DataFrame:
         F.col("donations").cast("bigint"),
     )
     edges = inflow.unionByName(outflow)
-    nodes = bounded_broadcast(_nodes(rows).checkpoint())
+    nodes = bounded_broadcast(_nodes(rows))
     src = nodes.select(F.col("node_id").alias("source_id"), F.col("layer").alias("s_layer"), F.col("name").alias("s_name"))
     dst = nodes.select(F.col("node_id").alias("target_id"), F.col("layer").alias("t_layer"), F.col("name").alias("t_name"))
     return (

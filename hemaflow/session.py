@@ -42,18 +42,28 @@ def build_session(
     return builder.getOrCreate()
 
 
+def checkpoint_folder(spark: SparkSession) -> str | None:
+    """The cluster-wide checkpoint folder (``spark.checkpoint.dir``), or None when unset."""
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return folder.rstrip("/") if folder else None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     Lineage cuts, stream checkpoints and intermediate tables live here, never in
     a machine-local temporary folder, so they survive the loss of an executor.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    folder = checkpoint_folder(spark)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return folder.rstrip("/")
+    return folder
+
+
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for written tables: under the checkpoint folder, else under the warehouse."""
+    base = checkpoint_folder(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{base}/{purpose}-{uuid.uuid4().hex}"
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
