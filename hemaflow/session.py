@@ -44,7 +44,7 @@ def build_session(
 
 def checkpoint_folder(spark: SparkSession) -> str | None:
     """The cluster-wide checkpoint folder (``spark.checkpoint.dir``), or None when unset."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/") if folder else None
 
 

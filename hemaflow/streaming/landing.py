@@ -55,8 +55,10 @@ def _merge_facility_batch(log_dir: str, current_dir: str):
         months = [r["month"] for r in valid.select("month").distinct().collect()]
         if not months:
             return
+        # Rebalancing on the month gives each month a few files of the advisory size.
         (
             valid.withColumn("batch", F.lit(batch_id))
+            .hint("rebalance", "month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month", "batch")
@@ -66,6 +68,7 @@ def _merge_facility_batch(log_dir: str, current_dir: str):
         current = latest_per_key(log, ("date", "hospital"), "loaded_at", tie_break=FACILITY_MEASURES)
         (
             current.select(*CURRENT_COLUMNS, "month")
+            .hint("rebalance", "month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month")
@@ -118,7 +121,7 @@ def _append_visit_batch(table_dir: str, rejected_dir: str):
         rejected = [(f, ", ".join(m)) for f in files if (m := _missing_columns(spark, f))]
         bad = [f for f, _ in rejected]
         kept = batch.where(~F.col("source_file").isin(bad)) if bad else batch
-        kept.drop("source_file").write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        kept.drop("source_file").hint("rebalance").write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
         if rejected:
             spark.createDataFrame(rejected, "file string, missing string").write.mode("overwrite").parquet(
                 f"{rejected_dir}/batch_id={batch_id}"
