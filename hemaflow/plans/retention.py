@@ -243,18 +243,32 @@ def donor_days(visits: DataFrame) -> DataFrame:
 def donor_first_last_visit(visits: DataFrame) -> DataFrame:
     """Per donor: first and last eligible visit, visits, distinct days, span and usual birth year.
 
-    One aggregation by donor; the usual birth year is the most frequent among
-    the donor's eligible rows, the smaller on a tie (a bounded map of birth
-    years per donor, merged map-side).
+    Visits are first counted per donor, day and birth year, which collapses
+    copies map-side. Days and birth years are then rolled up per donor by hash
+    aggregations only: the usual birth year is the most frequent, the smaller
+    on a tie, chosen by ``max_by`` on the key ``count * 10^6 - year``.
     """
-    per_donor = eligible_visits(visits).groupBy("donor_id").agg(
-        F.min("visit_date").alias("first_visit"),
-        F.max("visit_date").alias("last_visit"),
-        F.count(F.lit(1)).alias("donation_count"),
-        F.count_distinct("visit_date").alias("visit_days"),
-        F.mode("birth_date", deterministic=True).alias("birth_year"),
+    base = eligible_visits(visits).groupBy("donor_id", "visit_date", "birth_date").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    days = (
+        base.groupBy("donor_id", "visit_date")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("donor_id")
+        .agg(
+            F.min("visit_date").alias("first_visit"),
+            F.max("visit_date").alias("last_visit"),
+            F.sum("n").cast("bigint").alias("donation_count"),
+            F.count(F.lit(1)).alias("visit_days"),
+        )
+    )
+    usual = (
+        base.groupBy("donor_id", "birth_date")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("donor_id")
+        .agg(F.max_by("birth_date", F.col("n") * 1000000 - F.col("birth_date")).alias("birth_year"))
     )
-    return per_donor.select(
+    return days.join(usual, "donor_id").select(
         "donor_id",
         "first_visit",
         "last_visit",
