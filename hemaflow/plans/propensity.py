@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,11 +86,14 @@ def training_set(visits: DataFrame, newest: dt.date, horizon_months: int = 12, a
     return feats.join(returned, "donor_id", "left").fillna(0.0, subset=["label"])
 
 
-def fit_model(train: DataFrame, max_iter: int = 50, reg: float = 0.01) -> PipelineModel:
-    """Standardised features into an L2-regularised logistic regression."""
+def fit_model(train: DataFrame, max_iter: int = 30, reg: float = 0.01) -> PipelineModel:
+    """Features assembled into an L2-regularised logistic regression.
+
+    The regression standardises features internally, so no separate scaling
+    pass over the training set is needed.
+    """
     stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="keep"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg),
     ]
     return Pipeline(stages=stages).fit(train.fillna(0, subset=list(FEATURES)))
@@ -107,7 +110,7 @@ def donor_return_propensity(visits: DataFrame, horizon_months: int = 12, active_
     newest = newest_eligible_day(visits)
     if newest is None:
         return empty_like(spark, SCORE_SCHEMA)
-    # The scaler and every optimiser iteration pass over the training set: keep it for the fit.
+    # Every optimiser iteration passes over the training set: keep it for the fit.
     train = training_set(visits, newest, horizon_months, active_months).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if train.select("label").distinct().count() < 2:
