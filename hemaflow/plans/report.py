@@ -72,8 +72,10 @@ def daily_report(
     facility_day = newest_day(facts)
     visit_day = newest_eligible_day(visits)
 
+    # A report whose input has no current rows (or no eligible visits) is published empty.
+    map_table = map_table_from_totals(trailing_region_totals(facts, lookup), shapes)
     tables: dict[str, DataFrame] = {
-        "region_map_table": map_table_from_totals(trailing_region_totals(facts, lookup), shapes),
+        "region_map_table": map_table if facility_day is not None else map_table.limit(0),
         "monthly_daily_average": monthly_daily_average(facts),
     }
     summary_table = None
@@ -84,7 +86,7 @@ def daily_report(
         tables["retention_breakdown"] = retention_from_counts(counts)
         tables["latest_day_crosstab"] = latest_day_crosstab_from(summary_table, visit_day)
     else:
-        tables["retention_breakdown"] = retention_from_counts(visits_per_donor(visits))
+        tables["retention_breakdown"] = retention_from_counts(visits_per_donor(visits)).limit(0)
         tables["latest_day_crosstab"] = empty_like(spark, LATEST_CROSSTAB_SCHEMA)
 
     data_dates = {

@@ -57,4 +57,4 @@ def test_report_over_empty_inputs(spark, tmp_path):
     run = report.daily_report(spark, facts, visits, lookup, shapes, str(tmp_path / "r"))
     rows = {r.report: r for r in run.manifest.collect()}
     assert all(r.data_date is None for r in rows.values())
-    assert rows["retention_breakdown"].row_count == 4 and rows["latest_day_crosstab"].row_count == 0
+    assert all(r.row_count == 0 for r in rows.values())
