@@ -1,9 +1,9 @@
 """Monthly donation forecast, national and per region, from the daily history.
 
 Each series (the nation and every mapped region) is summed per calendar month
-over current facility rows. A month is only used when its last day has data
-or is before the newest day, so a partial final month does not drag the
-forecast down. The model is classical decomposition written as aggregations:
+over current facility rows. The newest month is left out unless the history
+reaches its last day, so a partial month does not drag the forecast down. The
+model is classical decomposition written as aggregations:
 
 * seasonal index of each calendar month: the series' mean in that month over
   the last ``season_years`` years, divided by its overall mean there;
