@@ -3,6 +3,11 @@
 Facility counts land as rows that may repeat, be revised later or carry an
 unreadable date. The *current* table keeps, for every valid day and exact
 facility name, the row that landed last. Every facility report starts here.
+
+Reports accept either the landed rows (``date`` as text) or a current table
+already kept up to date, such as the one maintained by the incremental upsert
+(``date`` as a date, one row per day and facility); the latter skips the
+deduplicating shuffle.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from hemaflow.functions.dates import is_iso_day, iso_day
 from hemaflow.operators.frames import empty_like
@@ -24,9 +30,19 @@ from hemaflow.sources.tables import BLOOD_TYPE_COLUMNS, FACILITY_MEASURES
 REPORT_MEASURES = ("daily", *BLOOD_TYPE_COLUMNS)
 
 
+def is_current_table(df: DataFrame) -> bool:
+    """True when ``df`` is an already deduplicated current table (its ``date`` is a date)."""
+    return isinstance(df.schema["date"].dataType, DateType)
+
+
+def day_of(df: DataFrame):
+    """The day of each row: parsed from the landed text, or the current table's date."""
+    return F.col("date") if is_current_table(df) else iso_day("date")
+
+
 def valid_rows(raw: DataFrame, columns: Sequence[str] = FACILITY_MEASURES) -> DataFrame:
     """Landed rows with a valid day, date parsed, other columns as landed."""
-    return raw.select(iso_day("date").alias("date"), "hospital", *columns, "loaded_at").where(
+    return raw.select(day_of(raw).alias("date"), "hospital", *columns, "loaded_at").where(
         F.col("date").isNotNull()
     )
 
@@ -38,10 +54,11 @@ def day_range_filter(raw: DataFrame, first: dt.date | None, last: dt.date | None
     text with literal bounds is exact for valid rows and reaches the Parquet
     scan as a pushed filter that skips row groups outside the range.
     """
+    as_text = not is_current_table(raw)
     if first is not None:
-        raw = raw.where(F.col("date") >= F.lit(first.isoformat()))
+        raw = raw.where(F.col("date") >= F.lit(first.isoformat() if as_text else first))
     if last is not None:
-        raw = raw.where(F.col("date") <= F.lit(last.isoformat()))
+        raw = raw.where(F.col("date") <= F.lit(last.isoformat() if as_text else last))
     return raw
 
 
@@ -64,16 +81,18 @@ def current_rows(
         rows = rows.where(F.col("date") >= F.lit(first))
     if last is not None:
         rows = rows.where(F.col("date") <= F.lit(last))
+    if is_current_table(raw):
+        return rows
     return latest_per_key(rows, ("date", "hospital"), "loaded_at", tie_break=columns)
 
 
 def newest_day(raw: DataFrame) -> dt.date | None:
     """Newest valid day among landed rows, which is also the newest current day."""
-    return scalar(raw, F.max(iso_day("date")))
+    return scalar(raw, F.max(day_of(raw)))
 
 
 def oldest_day(raw: DataFrame) -> dt.date | None:
-    return scalar(raw, F.min(iso_day("date")))
+    return scalar(raw, F.min(day_of(raw)))
 
 
 def trailing_rows(raw: DataFrame, days: int = 49, columns: Sequence[str] = REPORT_MEASURES):
@@ -134,7 +153,7 @@ def data_freshness(raw: DataFrame) -> DataFrame:
     if end is None:
         return empty_like(raw.sparkSession, "hospital string, last_date date, last_loaded_at timestamp_ntz, days_behind int")
     per_facility = raw.groupBy("hospital").agg(
-        F.max(iso_day("date")).alias("last_date"), F.max("loaded_at").alias("last_loaded_at")
+        F.max(day_of(raw)).alias("last_date"), F.max("loaded_at").alias("last_loaded_at")
     )
     return per_facility.where(F.col("last_date").isNotNull()).select(
         "hospital",
