@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,22 +12,19 @@ from pyspark.sql import functions as F
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column: ``column_name``, ``null_count`` and exact ``distinct_count``.
 
-    All columns are turned into (column, value-as-text) pairs and counted per
-    pair first, so the work is one aggregation with map-side combining rather
-    than one distinct aggregate per column. Text comparison is exact; empty
-    text is a value, not a null.
+    Each column is profiled by its own aggregate over its own typed values, and
+    the per-column rows are unioned into one plan: every branch scans a single
+    Parquet column and shuffles only that column's distinct values, without
+    turning every cell into text or multiplying the rows. Empty text is a
+    value, not a null.
     """
     columns = list(columns or df.columns)
-    cells = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
-    )
-    per_value = (
-        df.select(cells.alias("cell"))
-        .select("cell.column_name", "cell.value")
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return per_value.groupBy("column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
-        F.count("value").alias("distinct_count"),
-    )
+    parts = [
+        df.agg(
+            F.lit(c).alias("column_name"),
+            F.count_if(F.col(c).isNull()).alias("null_count"),
+            F.count_distinct(F.col(c)).alias("distinct_count"),
+        )
+        for c in columns
+    ]
+    return reduce(DataFrame.unionByName, parts)
