@@ -312,7 +312,7 @@ def approx_median_daily_per_facility(raw: DataFrame, accuracy: int = 10000) -> D
     )
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- DuckDB statements of the same reports, checked by the tests ---------------
 # Independent statements of the reports above, over views named like the
 # tables; the tests compare each report with its statement.
 

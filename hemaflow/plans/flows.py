@@ -84,7 +84,7 @@ def flow_graph_edges(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- DuckDB statements of the same reports, checked by the tests ---------------
 
 _NEWEST_DAY_SQL = f"""WITH {CURRENT_ROWS_SQL},
 n AS (SELECT max(date) AS n FROM current_rows),

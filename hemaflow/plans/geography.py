@@ -172,7 +172,7 @@ def ingest_region_shapes(shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- DuckDB statements of the same reports, checked by the tests ---------------
 
 _RENAMED_NAME_SQL = "CASE WHEN name = 'Wilayah Persekutuan Kota Merbau' THEN 'Kota Merbau' ELSE name END"
 

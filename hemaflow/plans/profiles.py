@@ -18,7 +18,7 @@ def donor_visits_profile(visits: DataFrame) -> DataFrame:
 
 
 def profile_sql(table: str, columns) -> str:
-    """Reference SQL (DuckDB) of a column profile."""
+    """DuckDB statement of a column profile."""
     parts = [
         f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_count, count(DISTINCT {c}) AS distinct_count FROM {table}"
         for c in columns

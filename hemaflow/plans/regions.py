@@ -182,7 +182,7 @@ def region_monthly_share(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- DuckDB statements of the same reports, checked by the tests ---------------
 
 _WINDOW_SQL = "n AS (SELECT max(date) AS n FROM current_rows)"
 

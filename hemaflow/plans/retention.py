@@ -484,7 +484,7 @@ def approx_visit_count_quantiles(visits: DataFrame, quantiles=(0.5, 0.75, 0.9, 0
     ).select(F.col("z.quantile").alias("quantile"), F.col("z.donation_count").cast("bigint").alias("donation_count"))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- DuckDB statements of the same reports, checked by the tests ---------------
 
 
 def _band_case(column: str, bands) -> str:

@@ -111,7 +111,7 @@ def blood_type_mix_trailing(raw: DataFrame, days: int = 49) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- DuckDB statements of the same reports, checked by the tests ---------------
 
 _DAY_SUMS_SQL = f"""WITH {CURRENT_ROWS_SQL},
 d AS (

@@ -68,7 +68,7 @@ FOLDERS = ("sf0.01", "odd")
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, folder, name):
+def test_matches_duckdb_statement(spark, data_dir, folder, name):
     base = os.path.join(data_dir, folder)
     actual = getattr(jobs, name)(spark, base).collect()
     expected = duck(base).execute(CASES[name]).fetchall()
