@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemaflow.plans import facility, flows, geography, profiles, regions, retention, trends
+from hemaflow.plans import facility, flows, forecast, geography, profiles, propensity, regions, report, retention, trends
+from hemaflow.session import output_folder
 from hemaflow.sources import tables
 
 
@@ -276,9 +277,6 @@ def donor_visits_profile(spark, base_dir):
 
 def daily_report(spark, base_dir):
     """Run the daily report into a fresh output folder; returns the manifest."""
-    from hemaflow.plans import report
-    from hemaflow.session import output_folder
-
     run = report.daily_report(
         spark,
         _facts(spark, base_dir),
@@ -293,12 +291,8 @@ def daily_report(spark, base_dir):
 # --- models -------------------------------------------------------------------
 
 def monthly_donation_forecast(spark, base_dir):
-    from hemaflow.plans import forecast
-
     return forecast.monthly_donation_forecast(_facts(spark, base_dir), _lookup(spark, base_dir))
 
 
 def donor_return_propensity(spark, base_dir):
-    from hemaflow.plans import propensity
-
     return propensity.donor_return_propensity(_visits(spark, base_dir))

@@ -95,6 +95,11 @@ def trigger_options(files_per_trigger: int | None) -> dict[str, str]:
     return {} if files_per_trigger is None else {"maxFilesPerTrigger": str(files_per_trigger)}
 
 
+def start_every(writer, every: str):
+    """Start a stream that picks up new files every ``every`` (for example ``"1 minute"``); returns the query."""
+    return writer.trigger(processingTime=every).start()
+
+
 def run_to_completion(writer) -> None:
     """Start a stream that processes every available file, then stops; waits for it."""
     query = writer.trigger(availableNow=True).start()

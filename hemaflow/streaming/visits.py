@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hemaflow.functions.donors import donor_age, is_eligible
 from hemaflow.plans.retention import retention_from_counts
-from hemaflow.streaming.changelog import changelog_writer, current_view, run_to_completion, trigger_options
+from hemaflow.streaming.changelog import changelog_writer, current_view, run_to_completion, start_every, trigger_options
 
 VISITS_SCHEMA = "donor_id string, visit_date date, birth_date int, recorded_at timestamp_ntz"
 
@@ -39,13 +39,16 @@ def visit_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int |
     )
 
 
-def _run_aggregate(agg: DataFrame, out_dir: str, name: str) -> None:
-    writer = (
+def _aggregate_writer(agg: DataFrame, out_dir: str, name: str):
+    return (
         agg.writeStream.outputMode("update")
         .foreachBatch(changelog_writer(f"{out_dir}/{name}"))
         .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
     )
-    run_to_completion(writer)
+
+
+def _run_aggregate(agg: DataFrame, out_dir: str, name: str) -> None:
+    run_to_completion(_aggregate_writer(agg, out_dir, name))
 
 
 def donor_count_changes(visits: DataFrame) -> DataFrame:
@@ -67,6 +70,17 @@ def run_donor_counts(spark: SparkSession, landing_dir: str, out_dir: str, files_
     _run_aggregate(donor_count_changes(visit_stream(spark, landing_dir, files_per_trigger)), out_dir, "donor_counts")
 
 
+def start_donor_counts(spark: SparkSession, landing_dir: str, out_dir: str, every: str = "1 minute"):
+    """Keep the per-donor count changelog under ``out_dir`` current, checking for new files every ``every``.
+
+    Returns the running query; :func:`current_donor_counts` reads the result
+    at any time, and retention bands follow from it.
+    """
+    use_rocksdb_state(spark)
+    agg = donor_count_changes(visit_stream(spark, landing_dir))
+    return start_every(_aggregate_writer(agg, out_dir, "donor_counts"), every)
+
+
 def stream_visits_per_donor(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
     """Eligible visits per donor, kept current as visit files land."""
     run_donor_counts(spark, landing_dir, out_dir)
