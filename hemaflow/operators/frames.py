@@ -36,6 +36,7 @@ def dense_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ordinal")
             F.lit(0),
         ),
     ).select("_part", "_offset")
+    # One row per partition: the broadcast is bounded by the partition count.
     return (
         local.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))

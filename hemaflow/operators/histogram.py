@@ -37,6 +37,7 @@ def equal_width_histogram(df: DataFrame, column: str, bins: int, count_name: str
         .otherwise(guess)
     )
     counts = values.groupBy(exact.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
+    # At most ``bins`` rows: a broadcast of fixed size.
     spine = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return (
         spine.join(F.broadcast(counts), "bin", "left")

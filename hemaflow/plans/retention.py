@@ -73,6 +73,7 @@ def retention_from_counts(counts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("donors")
     )
     spine = FREQUENCY_BANDS.spine(spark, "band", "band_order")
+    # At most one row per band: a broadcast of fixed size.
     bands = spine.join(F.broadcast(per_band), "band_order", "left").fillna(0, subset=["donors"])
     segment = F.when(F.col("band_order") == 1, F.lit("One Time")).otherwise(F.lit("Repeater"))
     everyone = Window.partitionBy()
@@ -125,6 +126,7 @@ def _age_frequency_cells(per_donor: DataFrame, prefix: str) -> DataFrame:
 
 def _age_rows(spark, cells: DataFrame) -> DataFrame:
     spine = AGE_BANDS.spine(spark, "age_band", "age_order")
+    # At most one row per age band: a broadcast of fixed size.
     return spine.join(F.broadcast(cells), "age_order", "left").fillna(0, subset=list(FREQUENCY_COLUMNS))
 
 
