@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -96,7 +97,12 @@ def daily_report(
         "latest_day_crosstab": visit_day,
     }
     try:
-        rows = [(name, data_dates[name], _write(tables[name], f"{run_dir}/{name}")) for name in REPORTS]
+        if summary_table is not None:
+            summary_table.count()
+        # The four tables are independent: submit their jobs together so Spark can overlap them.
+        with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+            counts = dict(zip(REPORTS, pool.map(lambda n: _write(tables[n], f"{run_dir}/{n}"), REPORTS)))
+        rows = [(name, data_dates[name], counts[name]) for name in REPORTS]
     finally:
         if summary_table is not None:
             summary_table.unpersist()
