@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemaflow.operators.frames import dense_ordinal, empty_like
-from hemaflow.operators.lookup import attach_region, bounded_broadcast
+from hemaflow.operators.lookup import attach_region
 from hemaflow.plans.facility import CURRENT_ROWS_SQL, current_rows, newest_day
 from hemaflow.sources.tables import BLOOD_TYPE_COLUMNS
 
@@ -74,7 +74,9 @@ def flow_graph_edges(raw: DataFrame, lookup: DataFrame) -> DataFrame:
         F.col("donations").cast("bigint"),
     )
     edges = inflow.unionByName(outflow)
-    nodes = bounded_broadcast(_nodes(rows))
+    # Adaptive execution measures the node table once it is built and broadcasts
+    # it only when that measured size is under the broadcast threshold.
+    nodes = _nodes(rows)
     src = nodes.select(F.col("node_id").alias("source_id"), F.col("layer").alias("s_layer"), F.col("name").alias("s_name"))
     dst = nodes.select(F.col("node_id").alias("target_id"), F.col("layer").alias("t_layer"), F.col("name").alias("t_name"))
     return (
