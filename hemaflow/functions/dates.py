@@ -31,6 +31,3 @@ def is_iso_day(text: str | Column) -> Column:
 def month_end(day: str | Column) -> Column:
     return F.last_day(col(day))
 
-
-def days_between(later: str | Column, earlier: str | Column) -> Column:
-    return F.datediff(col(later), col(earlier))

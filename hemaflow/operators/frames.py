@@ -13,10 +13,6 @@ def empty_like(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def fill_zero(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.fillna(0, subset=list(columns))
-
-
 def dense_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ordinal") -> DataFrame:
     """Number rows from 0 in ``order`` without gathering them in one task.
 

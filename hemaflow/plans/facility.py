@@ -121,11 +121,6 @@ def add0(column: str):
 
 # --- facility listings -------------------------------------------------------
 
-FACILITY_LIST_SCHEMA = (
-    "hospital string, state string, first_date date, last_date date, dates_reported bigint, total_donation bigint"
-)
-
-
 def facility_list(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every facility name with its region, first and last day, days reported and total."""
     per_facility = (

@@ -33,7 +33,7 @@ def _nodes(rows: DataFrame) -> DataFrame:
     regions = rows.select(F.lit("region").alias("layer"), F.col("state").alias("name")).distinct()
     facilities = rows.select(F.lit("facility").alias("layer"), F.col("hospital").alias("name")).distinct()
     types = spark.createDataFrame([("blood_type", t) for t in BLOOD_TYPES], "layer string, name string")
-    layer_order = F.when(F.col("layer") == "region", 0).when(F.col("layer") == "facility", 1).otherwise(2)
+    layer_order = F.array_position(F.array(*[F.lit(x) for x in LAYERS]), F.col("layer"))
     nodes = regions.unionByName(facilities).unionByName(types).withColumn("_layer_order", layer_order)
     return dense_ordinal(nodes, [F.col("_layer_order").asc(), F.col("name").asc_nulls_last()], "node_id").select(
         "node_id", "layer", "name"

@@ -12,7 +12,7 @@ from hemaflow.functions.numbers import percent, round_half_even, two_decimal_tex
 from hemaflow.operators.frames import dense_ordinal
 from hemaflow.operators.lookup import bounded_broadcast
 from hemaflow.plans.regions import TRAILING_DAYS, TRAILING_REGION_TOTALS_SQL, trailing_region_totals
-from hemaflow.sources.geojson import parse_features, polygons_of
+from hemaflow.sources.geojson import polygons_of, quarantined_features, valid_features
 
 
 @dataclass(frozen=True)
@@ -166,12 +166,7 @@ def regions_without_data(raw: DataFrame, lookup: DataFrame, shapes: DataFrame, l
 
 def ingest_region_shapes(shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid features as nested coordinate arrays, and the quarantine of invalid ones with reasons."""
-    parsed = parse_features(shapes)
-    good = parsed.where(F.col("problem").isNull()).select("feature_pos", "name", "polygons")
-    bad = parsed.where(F.col("problem").isNotNull()).select(
-        "feature_pos", "name", "geometry", F.col("problem").alias("reason")
-    )
-    return good, bad
+    return valid_features(shapes), quarantined_features(shapes)
 
 
 # --- DuckDB statements of the same reports, checked by the tests ---------------

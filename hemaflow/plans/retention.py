@@ -56,12 +56,6 @@ def newest_eligible_day(visits: DataFrame) -> dt.date | None:
 
 # --- bands ----------------------------------------------------------------------
 
-RETENTION_SCHEMA = (
-    "segment string, band string, band_order int, donors bigint, pct_of_all double, "
-    "segment_donors bigint, segment_pct double, pct_of_repeaters double"
-)
-
-
 def retention_from_counts(counts: DataFrame) -> DataFrame:
     """One-time versus repeat donors and repeaters by frequency band, from per-donor counts.
 

@@ -13,7 +13,6 @@ from hemaflow.functions.dates import col
 
 POLYGON_SCHEMA = "array<array<array<double>>>"
 MULTIPOLYGON_SCHEMA = "array<array<array<array<double>>>>"
-POLYGONS_TYPE = MULTIPOLYGON_SCHEMA
 
 
 def polygons_of(geometry: str | Column) -> Column:
