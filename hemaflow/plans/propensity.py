@@ -42,48 +42,69 @@ def add_months(day: dt.date, months: int) -> dt.date:
     return dt.date(y, m + 1, min(day.day, last[m]))
 
 
-def donor_features(eligible: DataFrame, cutoff: dt.date, active_months: int = 24) -> DataFrame:
-    """One row per donor active at ``cutoff``: history features from visits on or before it.
-
-    One aggregation by donor; every feature is a conditional count or extreme
-    relative to the literal cutoff.
+def donor_histories(eligible: DataFrame, cutoffs: dict[str, dt.date], label_window=None) -> DataFrame:
+    """One row per donor with history features as of each named cutoff, from one pass over the visits.
+
+    Visits are first counted per donor and day (copies collapse map-side);
+    every feature is then a conditional aggregate relative to its cutoff
+    literal, so any number of cutoffs costs the same two shuffles. With
+    ``label_window=(start, end)``, ``label`` is 1.0 when the donor has a visit
+    after ``start`` and on or before ``end``.
     """
-    c = F.lit(cutoff)
-    past = eligible.where(F.col("visit_date") <= c)
-    per_donor = past.groupBy("donor_id").agg(
-        F.max("visit_date").alias("last_visit"),
-        F.min("visit_date").alias("first_visit"),
-        F.count(F.lit(1)).alias("visits"),
-        F.count_distinct("visit_date").alias("visit_days"),
-        F.count_if(F.col("visit_date") > F.add_months(c, -12)).alias("visits_12m"),
-        F.count_if(F.col("visit_date") > F.add_months(c, -36)).alias("visits_36m"),
-        F.max("birth_date").alias("birth_year"),
+    days = eligible.groupBy("donor_id", "visit_date").agg(
+        F.count(F.lit(1)).alias("n"), F.max("birth_date").alias("birth_year")
     )
-    return per_donor.where(F.col("last_visit") > F.add_months(c, -active_months)).select(
+    d = F.col("visit_date")
+    aggs = []
+    for name, cutoff in cutoffs.items():
+        c = F.lit(cutoff)
+        upto = d <= c
+        aggs += [
+            F.max(F.when(upto, d)).alias(f"{name}_last_visit"),
+            F.min(F.when(upto, d)).alias(f"{name}_first_visit"),
+            F.sum(F.when(upto, F.col("n"))).alias(f"{name}_visits"),
+            F.count_if(upto).alias(f"{name}_visit_days"),
+            F.sum(F.when(upto & (d > F.add_months(c, -12)), F.col("n")).otherwise(0)).alias(f"{name}_visits_12m"),
+            F.sum(F.when(upto & (d > F.add_months(c, -36)), F.col("n")).otherwise(0)).alias(f"{name}_visits_36m"),
+            F.max(F.when(upto, F.col("birth_year"))).alias(f"{name}_birth_year"),
+        ]
+    if label_window is not None:
+        start, end = label_window
+        back = (d > F.lit(start)) & (d <= F.lit(end))
+        aggs.append(F.when(F.count_if(back) > 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"))
+    return days.groupBy("donor_id").agg(*aggs)
+
+
+def features_at(histories: DataFrame, name: str, cutoff: dt.date, active_months: int = 24) -> DataFrame:
+    """Donors active at the named cutoff (a visit within ``active_months`` before it) with their features."""
+    c = F.lit(cutoff)
+    def col(field: str):
+        return F.col(f"{name}_{field}")
+
+    keep = ["label"] if "label" in histories.columns else []
+    return histories.where(col("last_visit") > F.add_months(c, -active_months)).select(
         "donor_id",
-        "last_visit",
-        F.datediff(c, "last_visit").cast("int").alias("recency_days"),
-        "visits_12m",
-        "visits_36m",
-        "visits",
-        "visit_days",
-        F.datediff(c, "first_visit").cast("int").alias("tenure_days"),
-        (F.lit(cutoff.year) - F.col("birth_year")).cast("int").alias("age"),
+        col("last_visit").alias("last_visit"),
+        F.datediff(c, col("last_visit")).cast("int").alias("recency_days"),
+        col("visits_12m").cast("bigint").alias("visits_12m"),
+        col("visits_36m").cast("bigint").alias("visits_36m"),
+        col("visits").cast("bigint").alias("visits"),
+        col("visit_days").alias("visit_days"),
+        F.datediff(c, col("first_visit")).cast("int").alias("tenure_days"),
+        (F.lit(cutoff.year) - col("birth_year")).cast("int").alias("age"),
+        *keep,
     )
 
 
+def _eligible_people(visits: DataFrame) -> DataFrame:
+    return eligible_visits(visits).where(F.col("donor_id") != PLACEHOLDER_DONOR)
+
+
 def training_set(visits: DataFrame, newest: dt.date, horizon_months: int = 12, active_months: int = 24) -> DataFrame:
     """Features at ``newest`` minus the horizon, labelled 1 when the donor gave again within the horizon."""
-    eligible = eligible_visits(visits).where(F.col("donor_id") != PLACEHOLDER_DONOR)
     cutoff = add_months(newest, -horizon_months)
-    feats = donor_features(eligible, cutoff, active_months)
-    returned = (
-        eligible.where((F.col("visit_date") > F.lit(cutoff)) & (F.col("visit_date") <= F.lit(newest)))
-        .select("donor_id")
-        .distinct()
-        .withColumn("label", F.lit(1.0))
-    )
-    return feats.join(returned, "donor_id", "left").fillna(0.0, subset=["label"])
+    histories = donor_histories(_eligible_people(visits), {"train": cutoff}, (cutoff, newest))
+    return features_at(histories, "train", cutoff, active_months)
 
 
 def fit_model(train: DataFrame, max_iter: int = 30, reg: float = 0.01) -> PipelineModel:
@@ -105,21 +126,27 @@ def score(model: PipelineModel, feats: DataFrame) -> DataFrame:
 
 
 def donor_return_propensity(visits: DataFrame, horizon_months: int = 12, active_months: int = 24) -> DataFrame:
-    """Score every active donor's chance of giving again within ``horizon_months``."""
+    """Score every active donor's chance of giving again within ``horizon_months``.
+
+    One per-donor aggregation yields the training features (as of the newest
+    day minus the horizon), their labels and the scoring features (as of the
+    newest day).
+    """
     spark = visits.sparkSession
     newest = newest_eligible_day(visits)
     if newest is None:
         return empty_like(spark, SCORE_SCHEMA)
+    cutoff = add_months(newest, -horizon_months)
+    histories = donor_histories(_eligible_people(visits), {"train": cutoff, "now": newest}, (cutoff, newest))
     # Every optimiser iteration passes over the training set: keep it for the fit.
-    train = training_set(visits, newest, horizon_months, active_months).persist(StorageLevel.MEMORY_AND_DISK)
+    train = features_at(histories, "train", cutoff, active_months).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if train.select("label").distinct().count() < 2:
             return empty_like(spark, SCORE_SCHEMA)
         model = fit_model(train)
     finally:
         train.unpersist()
-    eligible = eligible_visits(visits).where(F.col("donor_id") != PLACEHOLDER_DONOR)
-    current = donor_features(eligible, newest, active_months)
+    current = features_at(histories.drop("label"), "now", newest, active_months)
     return score(model, current).select(
         "donor_id", "last_visit", "recency_days", "visits_12m", "visits_36m", "visits", "propensity"
     )
