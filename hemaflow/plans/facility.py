@@ -143,6 +143,7 @@ def data_freshness(raw: DataFrame) -> DataFrame:
 
     The set of (day, facility) keys does not change under deduplication, so one
     aggregation over the landed rows answers it without a deduplicating shuffle.
+    Over a current table, the last landing is the newest one that table kept.
     """
     end = newest_day(raw)
     if end is None:

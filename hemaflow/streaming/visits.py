@@ -23,6 +23,10 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store for streams started from this session, unless one is already chosen.
+
+    A stream restarted from a checkpoint keeps the provider it was started with.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(key, None):
         spark.conf.set(key, ROCKSDB_PROVIDER)
