@@ -60,6 +60,10 @@ def rolling_region_totals(spark, base_dir):
     return regions.rolling_region_totals(_facts(spark, base_dir), _lookup(spark, base_dir))
 
 
+def facility_reporting_gaps_by_region(spark, base_dir):
+    return regions.facility_reporting_gaps_by_region(_facts(spark, base_dir), _lookup(spark, base_dir))
+
+
 def monthly_region_average(spark, base_dir):
     return regions.monthly_region_average(_facts(spark, base_dir), _lookup(spark, base_dir))
 

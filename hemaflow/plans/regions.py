@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from hemaflow.functions.numbers import percent
 from hemaflow.operators.frames import empty_like
 from hemaflow.operators.lookup import attach_region
-from hemaflow.plans.facility import CURRENT_ROWS_SQL, add0, current_rows, current_rows_sql, newest_day, trailing_rows
+from hemaflow.plans.facility import (
+    CURRENT_ROWS_SQL,
+    add0,
+    current_rows,
+    current_rows_sql,
+    newest_day,
+    trailing_rows,
+    valid_rows,
+)
 from hemaflow.sources.tables import BLOOD_TYPE_COLUMNS
 
 # Days before the newest day that the trailing window reaches back: 50 dates.
@@ -182,6 +190,47 @@ def region_monthly_share(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+REPORTING_GAPS_SCHEMA = "state string, month_end date, hospital string, last_reported date, next_reported date"
+
+
+def facility_reporting_gaps_by_region(raw: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per region and month, the mapped facilities that reported in the month before but not in this one.
+
+    ``last_reported`` is the facility's last day in the month before;
+    ``next_reported`` is its first day after the gap, null while it has not
+    come back. The month of the newest reported day counts as reported so far;
+    later months are not counted as gaps.
+
+    Rows are first reduced to one per facility and month (first and last day)
+    by a partial aggregation, so a facility that landed a third of all rows
+    still costs one row per month; the window then runs per facility over at
+    most one row per calendar month, and only gap rows meet the lookup.
+    """
+    end = newest_day(raw)
+    if end is None:
+        return empty_like(raw.sparkSession, REPORTING_GAPS_SCHEMA)
+    months = (
+        valid_rows(raw, ())
+        .groupBy("hospital", F.last_day("date").alias("month_end"))
+        .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+    )
+    by_facility = Window.partitionBy("hospital").orderBy("month_end")
+    following = months.select(
+        "hospital",
+        F.last_day(F.date_add("month_end", 1)).alias("missed"),
+        F.col("last_day").alias("last_reported"),
+        F.lead("month_end").over(by_facility).alias("next_month"),
+        F.lead("first_day").over(by_facility).alias("next_reported"),
+    )
+    gaps = following.where(
+        (F.col("missed") <= F.last_day(F.lit(end)))
+        & (F.col("next_month").isNull() | (F.col("next_month") > F.col("missed")))
+    )
+    return attach_region(gaps, lookup, "inner").select(
+        "state", F.col("missed").alias("month_end"), "hospital", "last_reported", "next_reported"
+    )
+
+
 # --- DuckDB statements of the same reports, checked by the tests ---------------
 
 _WINDOW_SQL = "n AS (SELECT max(date) AS n FROM current_rows)"
@@ -265,3 +314,13 @@ nat AS (SELECT month_end, sum(t) AS nt FROM m GROUP BY month_end)
 SELECT m.state, m.month_end, CAST(m.t AS BIGINT) AS total_donation, CAST(nat.nt AS BIGINT) AS national_total,
        CASE WHEN nat.nt = 0 THEN NULL ELSE CAST(m.t AS DOUBLE) / CAST(nat.nt AS DOUBLE) * 100 END AS share_pct
 FROM m JOIN nat ON m.month_end = nat.month_end WHERE m.state IS NOT NULL"""
+
+FACILITY_REPORTING_GAPS_BY_REGION_SQL = f"""WITH {CURRENT_ROWS_SQL},
+m AS (SELECT hospital, last_day(date) AS month_end, max(date) AS last_reported FROM current_rows GROUP BY 1, 2),
+n AS (SELECT max(date) AS n FROM current_rows),
+missed AS (SELECT hospital, last_day(CAST(month_end + INTERVAL 1 DAY AS DATE)) AS month_end, last_reported FROM m)
+SELECT l.state, x.month_end, x.hospital, x.last_reported,
+       (SELECT min(c.date) FROM current_rows c WHERE c.hospital = x.hospital AND c.date > x.month_end) AS next_reported
+FROM missed x JOIN facility_region l ON x.hospital = l.hospital, n
+WHERE x.month_end <= last_day(n.n)
+  AND NOT EXISTS (SELECT 1 FROM m WHERE m.hospital = x.hospital AND m.month_end = x.month_end)"""

@@ -12,6 +12,7 @@ REPORTS = {
     "trailing_region_totals": lambda f, l, s: regions.trailing_region_totals(f, l),
     "rolling_region_totals": lambda f, l, s: regions.rolling_region_totals(f, l),
     "region_monthly_share": lambda f, l, s: regions.region_monthly_share(f, l),
+    "facility_reporting_gaps_by_region": lambda f, l, s: regions.facility_reporting_gaps_by_region(f, l),
     "monthly_daily_average": lambda f, l, s: trends.monthly_daily_average(f),
     "month_over_month_change": lambda f, l, s: trends.month_over_month_change(f),
     "facility_list": lambda f, l, s: facility.facility_list(f, l),

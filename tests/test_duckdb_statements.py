@@ -17,6 +17,7 @@ CASES = {
     "region_daily_series": regions.REGION_DAILY_SERIES_SQL,
     "rolling_region_totals": regions.ROLLING_REGION_TOTALS_SQL,
     "monthly_region_average": regions.MONTHLY_REGION_AVERAGE_SQL,
+    "facility_reporting_gaps_by_region": regions.FACILITY_REPORTING_GAPS_BY_REGION_SQL,
     "yearly_region_totals": regions.YEARLY_REGION_TOTALS_SQL,
     "region_monthly_share": regions.REGION_MONTHLY_SHARE_SQL,
     "daily_national_totals": trends.DAILY_NATIONAL_TOTALS_SQL,

@@ -237,3 +237,35 @@ def test_panels_and_cleaned_shapes(spark, data_dir):
     panels = by(geography.panel_bounds(shapes).collect(), "panel")
     assert panels["capital"].regions == 1 and panels["east"].regions == 2
     assert sum(p.regions for p in panels.values()) == len(clean)
+
+
+def test_reporting_gaps_name_the_month_a_facility_stopped(spark):
+    lookup = spark.createDataFrame([("H1", "North"), ("H2", "South"), ("H3", "North")], "hospital string, state string")
+    facts = fx.facility_rows(spark, [
+        ("2024-01-05", "H1", 3, 1, 1, 1, 0),
+        ("2024-01-20", "H1", 2, 1, 1, 0, 0),
+        ("2024-01-20", "H1", 2, 1, 1, 0, 0),
+        ("2024-02-30", "H1", 9, 9, 0, 0, 0),
+        ("2024-03-03", "H1", None, None, None, None, None),
+        ("2024-01-01", "H2", 1, 1, 0, 0, 0),
+        ("2024-02-02", "H2", 1, 1, 0, 0, 0),
+        ("2023-12-15", "H3", 4, 4, 0, 0, 0),
+        ("2024-03-01", "H3", 4, 4, 0, 0, 0),
+        ("2024-01-09", "HX", 5, 5, 0, 0, 0),
+    ])
+    out = sorted(tuple(r) for r in regions.facility_reporting_gaps_by_region(facts, lookup).collect())
+    # H1 skips February (the 30th is not a day); H2 has not reported in the
+    # newest month; H3's two silent months are one gap, named by its first
+    # month; HX has no region; no month after March is counted.
+    assert out == [
+        ("North", D(2024, 1, 31), "H3", D(2023, 12, 15), D(2024, 3, 1)),
+        ("North", D(2024, 2, 29), "H1", D(2024, 1, 20), D(2024, 3, 3)),
+        ("South", D(2024, 3, 31), "H2", D(2024, 2, 2), None),
+    ]
+
+
+def test_reporting_gaps_without_valid_days_is_empty(spark):
+    lookup = spark.createDataFrame([("H1", "North")], "hospital string, state string")
+    facts = fx.facility_rows(spark, [("2024-13-01", "H1", 1, 1, 0, 0, 0)])
+    out = regions.facility_reporting_gaps_by_region(facts, lookup)
+    assert out.collect() == [] and out.columns == ["state", "month_end", "hospital", "last_reported", "next_reported"]
