@@ -10,7 +10,8 @@ from hemaflow import jobs
 BATCH_JOBS = [
     "trailing_region_totals", "trailing_region_type_totals", "trailing_facility_totals", "top_facilities_per_region",
     "region_daily_series", "rolling_region_totals", "monthly_region_average", "yearly_region_totals",
-    "region_monthly_share", "facility_reporting_gaps_by_region", "daily_national_totals", "monthly_national_totals", "monthly_daily_average",
+    "region_monthly_share", "facility_reporting_gaps_by_region", "daily_national_totals", "monthly_national_totals",
+    "monthly_daily_average",
     "month_over_month_change", "blood_type_mix_trailing", "facility_list", "data_freshness", "newest_facility_rows",
     "facility_missing_days", "inconsistent_facility_rows", "repeated_facility_keys", "invalid_facility_dates",
     "unmapped_facilities", "facility_type_long", "approx_median_daily_per_facility", "facility_daily_profile",
