@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from hemaflow.functions.bands import AGE_BANDS, FREQUENCY_BANDS, GAP_BANDS
 from hemaflow.operators.histogram import equal_width_histogram
-from hemaflow.plans import facility
+from hemaflow.plans import facility, regions
 from tests import fixtures as fx
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -77,3 +77,55 @@ def test_current_rows_keep_the_latest_landing(spark, rows):
         if key not in expect or rank > expect[key][0]:
             expect[key] = (rank, n)
     assert got == {key: v for key, (_, v) in expect.items()}
+
+
+def month_end(d):
+    first_next = (d.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    return first_next - dt.timedelta(days=1)
+
+
+def python_reporting_gaps(rows, mapping):
+    """Walk the calendar month by month for each mapped facility."""
+    days = {}
+    for text, hospital in rows:
+        try:
+            day = dt.date.fromisoformat(text)
+        except (TypeError, ValueError):
+            continue
+        days.setdefault(hospital, set()).add(day)
+    if not days:
+        return []
+    last_month = month_end(max(max(d) for d in days.values()))
+    out = []
+    for hospital, reported in days.items():
+        if hospital not in mapping:
+            continue
+        months = {month_end(d) for d in reported}
+        m = month_end(min(reported))
+        while m < last_month:
+            nxt = month_end(m + dt.timedelta(days=1))
+            if m in months and nxt not in months:
+                later = [d for d in reported if d > nxt]
+                last = max(d for d in reported if month_end(d) == m)
+                out.append((mapping[hospital], nxt, hospital, last, min(later) if later else None))
+            m = nxt
+    return sorted(out)
+
+
+gap_landing = st.tuples(
+    st.one_of(
+        st.integers(0, 200).map(lambda n: (dt.date(2023, 11, 1) + dt.timedelta(days=n)).isoformat()),
+        st.sampled_from(["2024-02-30", "n/a", None]),
+    ),
+    st.sampled_from(["H1", "H2", "H3", "HX"]),
+)
+
+
+@SETTINGS
+@given(st.lists(gap_landing, min_size=1, max_size=40))
+def test_reporting_gaps_match_a_calendar_walk(spark, rows):
+    mapping = {"H1": "North", "H2": "South", "H3": "North"}
+    lookup = spark.createDataFrame(sorted(mapping.items()), "hospital string, state string")
+    facts = fx.facility_rows(spark, [(text, h, 1, 1, 0, 0, 0) for text, h in rows])
+    got = sorted(tuple(r) for r in regions.facility_reporting_gaps_by_region(facts, lookup).collect())
+    assert got == python_reporting_gaps(rows, mapping)
