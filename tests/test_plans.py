@@ -81,3 +81,12 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_reporting_gaps_shuffle_only_facility_months(spark, data_dir):
+    plan = plan_text(jobs.facility_reporting_gaps_by_region(spark, os.path.join(data_dir, "sf0.01")))
+    lines = plan.splitlines()
+    # The deepest exchange over the facts sits on a partial aggregate per facility and month.
+    first_exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(hospital" in line)
+    assert "partial_min(date" in lines[first_exchange + 1]
+    assert "ReadSchema: struct<date:string,hospital:string>" in plan
