@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: naive timestamps stay as written, adaptive
 # execution coalesces small shuffles and splits skewed join partitions.
@@ -53,17 +55,27 @@ def shared_folder(spark: SparkSession) -> str:
 
     Lineage cuts, stream checkpoints and intermediate tables live here, never in
     a machine-local temporary folder, so they survive the loss of an executor.
+    Only a session whose driver and tasks share one process may leave it unset;
+    that session gets a temporary folder.
     """
     folder = checkpoint_folder(spark)
-    if not folder:
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hemaflow-"))
+    return checkpoint_folder(spark)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, so that later jobs read it back."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
 
 
 def output_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for written tables: under the checkpoint folder, else under the warehouse."""
-    base = checkpoint_folder(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{base}/{purpose}-{uuid.uuid4().hex}"
+    """A fresh folder for written tables under the shared checkpoint folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
