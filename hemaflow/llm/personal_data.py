@@ -196,6 +196,6 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_column: str = "text"
     @F.arrow_udf("string")
     def replaced(texts: pa.Array) -> pa.Array:
         pseudonyms = Pseudonyms(key)
-        return pa.array((t and pseudonymised(t, pseudonyms)[0] for t in map(pa.Scalar.as_py, texts)), pa.string())
+        return pa.array((t and pseudonymised(t, pseudonyms)[0] for t in texts.to_pylist()), pa.string())
 
     return docs.withColumn(text_column, replaced(F.col(f"`{text_column}`").cast("string")))
