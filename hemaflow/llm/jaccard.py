@@ -35,6 +35,8 @@ TILE = 256
 SPARSE = 12
 #: Columns of a dense product at a time.
 SLAB = 4096
+#: Up to so many candidates, their ids are broadcast, which saves moving the texts; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def least_overlap(n, percent: int):
@@ -172,6 +174,9 @@ def linked_sets(texts: DataFrame, sized: DataFrame, width: int, percent: int) ->
     sets = sized.where("n > 0 and doc is not null").groupBy("name").agg(F.min("doc").alias("doc"), F.max("n").alias("n"))
     smallest = F.ceil(F.lit(percent) * F.col("n") / 100)
     hopeful = sets.join(shared, "name").where(F.col("shared") >= F.least(F.ceil(smallest / 10) + 1, smallest))
+    hopeful = cut_lineage(hopeful.select("doc"))
+    if hopeful.count() <= BROADCAST_IDS:
+        hopeful = F.broadcast(hopeful)
     whole = cut_lineage(
         texts.join(hopeful, "doc", "left_semi").select("text").mapInArrow(*_whole_sets(width)).dropDuplicates(["name"])
     )

@@ -8,10 +8,16 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemaflow.llm.fingerprints import fingerprint_edits
+from hemaflow.llm.html_text import extract_main_text
 from hemaflow.llm.jaccard import similarity_classes
+from hemaflow.llm.neighbours import nearest_neighbours
 from hemaflow.llm.packing import pack_documents
 from hemaflow.llm.personal_data import replace_personal_data
 from hemaflow.llm.quality import THRESHOLD, QualityModel, score_quality, train_quality
+from hemaflow.llm.url_filter import ALLOWED, BLOCKED, RULES, judge_urls, train_url_model
+from hemaflow.llm.warc import read_archive, write_archive
+from hemaflow.session import new_work_folder
 from hemaflow.sources.tables import table_path
 
 #: The session setting that holds the key of pseudonyms, as text.
@@ -67,3 +73,30 @@ def tokenizer_file() -> str:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens placed in training sequences of 2048."""
     return pack_documents(stored(spark, folder, "documents"), tokenizer_file())
+
+
+def neighbours_of_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one."""
+    return nearest_neighbours(stored(spark, folder, "embeddings"), "vec_id % 50 = 0")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text."""
+    return extract_main_text(stored(spark, folder, "pages"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint next to that of an edited copy and of the next document."""
+    return fingerprint_edits(stored(spark, folder, "documents"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page by its address: by rule, else by the model trained on the labelled addresses."""
+    weights = train_url_model([*BLOCKED, *ALLOWED], [True] * len(BLOCKED) + [False] * len(ALLOWED))
+    return judge_urls(stored(spark, folder, "pages"), RULES, weights)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its record in a web archive says, after writing the archive and reading it back."""
+    archive = new_work_folder(spark, "archive")
+    return read_archive(write_archive(stored(spark, folder, "pages"), archive), archive)
