@@ -27,6 +27,8 @@ from hemaflow.session import cut_lineage
 IDS = 10_000
 FILE_BYTES = 16_000_000
 LEAST_REVISIT = 1_000
+#: Up to so many repeated payloads, their digests are broadcast, which saves moving the pages; more are joined by a shuffle.
+BROADCAST_DIGESTS = 200_000
 DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -163,6 +165,9 @@ def write_archive(pages: DataFrame, folder: str, ids: int = IDS, file_bytes: int
         .where("copies > 1")
         .select("digest", "kept")
     )
+    kept = cut_lineage(kept)
+    if kept.count() <= BROADCAST_DIGESTS:
+        kept = F.broadcast(kept)
     shard = F.coalesce(F.floor(F.col("page_id") / ids) + 1, F.lit(0))
     sorted_pages = (
         known.join(kept, "digest", "left")
@@ -193,4 +198,6 @@ def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
                     rows = [parsed(m) for m in members(stream)]
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    return manifest.select("final").repartition("final").mapInArrow(read, RECORDS)
+    # A task for each file, or for a few where there are very many.
+    tasks = min(max(manifest.count(), 1), 10_000)
+    return manifest.select("final").repartition(tasks).mapInArrow(read, RECORDS)
