@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hemaflow.plans import facility, flows, forecast, geography, profiles, propensity, regions, report, retention, trends
-from hemaflow.session import output_folder
+from hemaflow.session import output_folder, shared_folder
 from hemaflow.sources import tables
 
 
@@ -169,8 +169,12 @@ def regions_without_data(spark, base_dir):
 
 
 def ingest_region_shapes(spark, base_dir):
-    good, _ = geography.ingest_region_shapes(_shapes(spark, base_dir))
-    return good
+    """Write the boundary table and the quarantine of invalid features; returns the boundary table."""
+    good, quarantine = geography.ingest_region_shapes(_shapes(spark, base_dir))
+    folder = output_folder(spark, "boundaries")
+    quarantine.write.parquet(f"{folder}/quarantine")
+    good.write.parquet(f"{folder}/region_boundaries")
+    return spark.read.parquet(f"{folder}/region_boundaries")
 
 
 # --- flow graph ---------------------------------------------------------------
@@ -280,14 +284,14 @@ def donor_visits_profile(spark, base_dir):
 # --- daily report -------------------------------------------------------------
 
 def daily_report(spark, base_dir):
-    """Run the daily report into a fresh output folder; returns the manifest."""
+    """Run the daily report into its folder on shared storage, in place of the run before; returns the manifest."""
     run = report.daily_report(
         spark,
         _facts(spark, base_dir),
         _visits(spark, base_dir),
         _lookup(spark, base_dir),
         _shapes(spark, base_dir),
-        output_folder(spark, "daily-report"),
+        f"{shared_folder(spark)}/daily-report",
     )
     return run.manifest
 

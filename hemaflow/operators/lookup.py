@@ -1,37 +1,15 @@
-"""Dimension lookups with a checked broadcast."""
+"""Lookups of facility attributes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every executor. Beyond
-# it the join is left to the planner as a shuffled (sort-merge) join, with
-# adaptive execution splitting skewed keys.
-MAX_BROADCAST_ROWS = 1_000_000
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
-    large table.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def attach_region(
-    facts: DataFrame,
-    lookup: DataFrame,
-    how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def attach_region(facts: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
     """Add ``state`` to ``facts`` by exact ``hospital`` match.
 
     ``how='left'`` keeps unmapped rows with a null state; ``how='inner'`` drops
     them. The lookup's hospital column is unique, so no row is multiplied.
+    Adaptive execution broadcasts the lookup where its measured size allows it.
     """
-    dim = lookup.select("hospital", "state")
-    return facts.join(bounded_broadcast(dim, max_broadcast_rows), "hospital", how)
+    return facts.join(lookup.select("hospital", "state"), "hospital", how)

@@ -22,7 +22,7 @@ from pyspark.sql.types import DateType
 from hemaflow.functions.dates import is_iso_day, iso_day
 from hemaflow.operators.frames import empty_like
 from hemaflow.operators.latest import latest_per_key
-from hemaflow.operators.lookup import attach_region, bounded_broadcast
+from hemaflow.operators.lookup import attach_region
 from hemaflow.operators.scalars import scalar
 from hemaflow.sources.tables import BLOOD_TYPE_COLUMNS, FACILITY_MEASURES
 
@@ -266,11 +266,11 @@ def unmapped_facilities(raw: DataFrame, lookup: DataFrame) -> DataFrame:
             add0("daily").alias("total_donation"),
         )
     )
-    dim = bounded_broadcast(lookup.select("hospital"))
+    dim = lookup.select("hospital")
     unmapped = per_facility.join(dim, "hospital", "left_anti")
     candidates = lookup.select(loose_name(F.col("hospital")).alias("_key"), F.col("hospital").alias("_match"))
     matched = unmapped.withColumn("_key", loose_name(F.col("hospital"))).join(
-        bounded_broadcast(candidates), "_key", "left"
+        candidates, "_key", "left"
     )
     return matched.groupBy("hospital", "first_date", "last_date", "days", "total_donation").agg(
         F.min("_match").alias("lookalike")

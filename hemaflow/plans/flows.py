@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hemaflow.operators.frames import dense_ordinal, empty_like
 from hemaflow.operators.lookup import attach_region
 from hemaflow.plans.facility import CURRENT_ROWS_SQL, current_rows, newest_day
+from hemaflow.session import cut_lineage
 from hemaflow.sources.tables import BLOOD_TYPE_COLUMNS
 
 # Node layers in the order their ids are assigned.
@@ -25,7 +26,8 @@ def newest_day_rows(raw: DataFrame, lookup: DataFrame):
     if day is None:
         return None
     rows = attach_region(current_rows(raw, BLOOD_TYPE_COLUMNS, first=day, last=day), lookup, "left")
-    return rows.select("state", "hospital", *BLOOD_TYPE_COLUMNS)
+    # One day's rows are read several times below; they are computed once.
+    return cut_lineage(rows.select("state", "hospital", *BLOOD_TYPE_COLUMNS))
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def flow_graph_edges(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     edges = inflow.unionByName(outflow)
     # Adaptive execution measures the node table once it is built and broadcasts
     # it only when that measured size is under the broadcast threshold.
-    nodes = _nodes(rows)
+    nodes = cut_lineage(_nodes(rows))
     src = nodes.select(F.col("node_id").alias("source_id"), F.col("layer").alias("s_layer"), F.col("name").alias("s_name"))
     dst = nodes.select(F.col("node_id").alias("target_id"), F.col("layer").alias("t_layer"), F.col("name").alias("t_name"))
     return (

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from hemaflow.functions.geometry import area_and_centroid, extent
 from hemaflow.functions.numbers import percent, round_half_even, two_decimal_text
 from hemaflow.operators.frames import dense_ordinal
-from hemaflow.operators.lookup import bounded_broadcast
 from hemaflow.plans.regions import TRAILING_DAYS, TRAILING_REGION_TOTALS_SQL, trailing_region_totals
 from hemaflow.sources.geojson import polygons_of, quarantined_features, valid_features
 
@@ -111,9 +110,9 @@ def map_table_from_totals(totals: DataFrame, shapes: DataFrame, layout: MapLayou
     """
     stats = _boundary_stats(shapes, layout)
     extents = panel_bounds(shapes, layout).drop("regions")
-    # One total per region: broadcast after a size check. Panels are fixed by the layout.
+    # Panels are fixed by the layout, so their extents are few.
     joined = stats.join(
-        bounded_broadcast(totals.select(F.col("state").alias("name"), "total_donation")), "name", "left"
+        totals.select(F.col("state").alias("name"), "total_donation"), "name", "left"
     ).join(F.broadcast(extents), "panel", "left")
     everyone = Window.partitionBy()
     total = F.col("total_donation")

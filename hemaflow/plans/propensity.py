@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from hemaflow.functions.donors import PLACEHOLDER_DONOR
 from hemaflow.operators.frames import empty_like
 from hemaflow.plans.retention import eligible_visits, newest_eligible_day
+from hemaflow.session import cut_lineage
 
 FEATURES = ("recency_days", "visits_12m", "visits_36m", "visits", "visit_days", "tenure_days", "age")
 SCORE_SCHEMA = (
@@ -137,16 +138,21 @@ def donor_return_propensity(visits: DataFrame, horizon_months: int = 12, active_
     if newest is None:
         return empty_like(spark, SCORE_SCHEMA)
     cutoff = add_months(newest, -horizon_months)
-    histories = donor_histories(_eligible_people(visits), {"train": cutoff, "now": newest}, (cutoff, newest))
+    histories = cut_lineage(
+        donor_histories(_eligible_people(visits), {"train": cutoff, "now": newest}, (cutoff, newest))
+    )
     # Every optimiser iteration passes over the training set: keep it for the fit.
     train = features_at(histories, "train", cutoff, active_months).persist(StorageLevel.MEMORY_AND_DISK)
+    current = features_at(histories.drop("label"), "now", newest, active_months)
     try:
-        if train.select("label").distinct().count() < 2:
-            return empty_like(spark, SCORE_SCHEMA)
-        model = fit_model(train)
+        seen = train.agg(F.count("*").alias("donors"), F.coalesce(F.sum("label"), F.lit(0)).alias("returned")).first()
+        if 0 < seen["returned"] < seen["donors"]:
+            scored = score(fit_model(train), current)
+        else:
+            # All or none returned, so histories tell donors apart in nothing: everyone gets the smoothed share.
+            scored = current.withColumn("propensity", F.lit((seen["returned"] + 1) / (seen["donors"] + 2)))
     finally:
         train.unpersist()
-    current = features_at(histories.drop("label"), "now", newest, active_months)
-    return score(model, current).select(
+    return scored.select(
         "donor_id", "last_visit", "recency_days", "visits_12m", "visits_36m", "visits", "propensity"
     )

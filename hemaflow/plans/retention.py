@@ -242,7 +242,7 @@ def donor_first_last_visit(visits: DataFrame) -> DataFrame:
     Visits are first counted per donor, day and birth year, which collapses
     copies map-side. Days and birth years are then rolled up per donor by hash
     aggregations only: the usual birth year is the most frequent, the smaller
-    on a tie, chosen by ``max_by`` on the key ``count * 10^6 - year``.
+    on a tie.
     """
     base = eligible_visits(visits).groupBy("donor_id", "visit_date", "birth_date").agg(
         F.count(F.lit(1)).alias("n")
@@ -262,7 +262,7 @@ def donor_first_last_visit(visits: DataFrame) -> DataFrame:
         base.groupBy("donor_id", "birth_date")
         .agg(F.sum("n").alias("n"))
         .groupBy("donor_id")
-        .agg(F.max_by("birth_date", F.col("n") * 1000000 - F.col("birth_date")).alias("birth_year"))
+        .agg(F.max_by("birth_date", F.struct("n", -F.col("birth_date"))).alias("birth_year"))
     )
     return days.join(usual, "donor_id").select(
         "donor_id",
@@ -278,17 +278,16 @@ def donor_first_last_visit(visits: DataFrame) -> DataFrame:
 def cohort_return_rates(visits: DataFrame, months: int = 12) -> DataFrame:
     """Share of each year's first-time donors who gave again within ``months`` of their first visit.
 
-    Only each donor's first two distinct visit days matter; the
-    ``dense_rank() <= 2`` filter is planned as a window group limit that trims
-    every donor to those days before the shuffle.
+    Only each donor's first two distinct visit days matter. Visits are first
+    reduced to one row per donor and day, so no donor brings more rows to the
+    ranking than there are days.
     """
     spark = visits.sparkSession
     newest = newest_eligible_day(visits)
     if newest is None:
         return empty_like(spark, "cohort_year int, new_donors bigint, returned bigint, censored bigint, return_pct double")
-    elig = eligible_visits(visits).select("donor_id", "visit_date")
     w = Window.partitionBy("donor_id").orderBy("visit_date")
-    first_two = elig.withColumn("_day_rank", F.dense_rank().over(w)).where(F.col("_day_rank") <= 2)
+    first_two = donor_days(visits).withColumn("_day_rank", F.row_number().over(w)).where(F.col("_day_rank") <= 2)
     per_donor = first_two.groupBy("donor_id").agg(
         F.min("visit_date").alias("first"), F.max("visit_date").alias("second")
     )

@@ -9,7 +9,9 @@ rejected as a whole.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +19,19 @@ from pyspark.sql import functions as F
 from hemaflow.functions.dates import is_iso_day, iso_day
 from hemaflow.sources.tables import FACILITY_DAILY_COLUMNS, FACILITY_MEASURES
 
-# Landed files whose header names are listed at once on Spark's driver; a
-# landing folder holds at most this many files per run.
-MAX_FILES_PER_RUN = 100_000
+
+def file_path(uri: str) -> str:
+    """The path to read a file again by: spaces and other marks decoded, pattern characters taken literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
 
 
 def file_headers(spark: SparkSession, path: str) -> DataFrame:
     """One row per landed file: its path and header line.
 
-    The header is the first line read from the split that starts the file.
+    The header is the first line read from the split that starts the file. Any
+    file name counts, and compressed text is unpacked.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(path).select(
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("block"),
         F.monotonically_increasing_id().alias("line_id"),
@@ -53,9 +57,7 @@ def read_by_header(
     source file) and the rejected files with the reason. Distinct headers are
     few (one per file layout), so one read per layout is planned.
     """
-    headers = file_headers(spark, path).limit(MAX_FILES_PER_RUN + 1).collect()
-    if len(headers) > MAX_FILES_PER_RUN:
-        raise ValueError(f"more than {MAX_FILES_PER_RUN} landed files in {path}; land them in smaller runs")
+    headers = file_headers(spark, path).collect()
     layouts: dict[tuple[str, ...], list[str]] = {}
     rejected: list[tuple[str, str]] = []
     for row in headers:
@@ -64,7 +66,7 @@ def read_by_header(
         if missing:
             rejected.append((row["file"], "missing column(s): " + ", ".join(missing)))
         else:
-            layouts.setdefault(names, []).append(row["file"])
+            layouts.setdefault(names, []).append(file_path(row["file"]))
     wanted = list(required) + [c for c in optional if c not in required]
     parts = []
     for names, files in layouts.items():
@@ -106,23 +108,28 @@ def ingest_facility_files(spark: SparkSession, path: str):
     """Landed facility count files to typed valid rows and a quarantine.
 
     Returns ``(valid, quarantine, rejected_files)``. A valid row has a date
-    text that is exactly ``yyyy-MM-dd`` and a real day; it keeps every landed
-    copy and revision. Every other row goes to the quarantine with its raw
+    text that is exactly ``yyyy-MM-dd`` and a real day, and counts that are
+    whole numbers or missing; it keeps every landed copy and revision. Every other row goes to the quarantine with its raw
     text and the reason, so valid plus quarantined equals landed.
     """
     text_rows, rejected = read_by_header(spark, path, FACILITY_TEXT_REQUIRED)
-    typed = type_facility_rows(text_rows)
-    valid = typed.where(is_iso_day("date")).select(
+    unreadable = F.lit(False)
+    for count in FACILITY_MEASURES:
+        unreadable = unreadable | (F.col(count).isNotNull() & F.col(count).try_cast("bigint").isNull())
+    reason = F.when(~is_iso_day("date"), "date is not a valid yyyy-MM-dd day").when(
+        unreadable, "a count is not a whole number"
+    )
+    valid = type_facility_rows(text_rows.where(reason.isNull())).select(
         iso_day("date").alias("date"), "hospital", *FACILITY_MEASURES, "loaded_at"
     )
     raw_text = F.to_json(F.struct(*[F.col(c) for c in FACILITY_TEXT_REQUIRED]))
-    quarantine = text_rows.where(~is_iso_day("date")).select(
-        "source_file", raw_text.alias("raw"), F.lit("date is not a valid yyyy-MM-dd day").alias("reason")
-    )
+    quarantine = text_rows.where(reason.isNotNull()).select("source_file", raw_text.alias("raw"), reason.alias("reason"))
     return valid, quarantine, rejected
 
 
-def write_ingested(valid: DataFrame, quarantine: DataFrame, out_dir: str) -> None:
-    """Write the typed table and the quarantine under ``out_dir``, replacing an earlier run."""
+def write_ingested(valid: DataFrame, quarantine: DataFrame, out_dir: str, rejected: Sequence = ()) -> None:
+    """Write the typed table, the quarantine and the rejected files under ``out_dir``, replacing an earlier run."""
+    spark = valid.sparkSession
+    spark.createDataFrame(list(rejected), "file string, reason string").write.mode("overwrite").parquet(f"{out_dir}/rejected")
     valid.write.mode("overwrite").parquet(f"{out_dir}/facility_daily")
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")

@@ -10,6 +10,10 @@ A long-running stream accumulates batches; :func:`snapshot` writes the current
 result once as ``<path>_snapshots/upto=N``, after which reads combine the
 newest snapshot with the batches after it only (the batch folder is a
 partition column, so older batches are pruned from the scan).
+
+A batch or snapshot counts only once a commit record of one file has been
+written after it. A folder may hold some files of a write that never finished;
+reads and snapshots leave it out until the write is repeated.
 """
 
 from __future__ import annotations
@@ -23,9 +27,22 @@ from pyspark.sql import functions as F
 from hemaflow.operators.latest import latest_per_key
 
 
+def _commit(spark: SparkSession, path: str, name: str, number: int) -> None:
+    """Record that ``path/<name>=<number>`` is complete; one file, so the record appears whole or not at all."""
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{path}_commits/{name}={number}")
+
+
+def _last_commit(spark: SparkSession, path: str, name: str) -> int | None:
+    """The greatest number committed under ``path``, or None."""
+    if not path_has_files(spark, f"{path}_commits"):
+        return None
+    return spark.read.parquet(f"{path}_commits").agg(F.max(name).alias("last")).first()["last"]
+
+
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch under ``path/batch_id=<batch_id>``, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    _commit(df.sparkSession, path, "batch_id", batch_id)
 
 
 def changelog_writer(path: str):
@@ -48,26 +65,18 @@ def path_has_files(spark: SparkSession, path: str) -> bool:
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    """Batch id covered by the newest complete snapshot of the changelog at ``path``, or None.
-
-    A snapshot's data files only appear in its folder when its write job
-    commits, so a folder holding them is complete.
-    """
-    snaps = f"{path}_snapshots"
-    if not path_has_files(spark, snaps):
-        return None
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{snaps}/*")
-    upto = files.select(F.regexp_extract("path", r"/upto=([0-9]+)/[^/]+$", 1).cast("long").alias("upto"))
-    row = upto.agg(F.max("upto").alias("upto")).first()
-    return None if row is None else row["upto"]
+    """Batch id covered by the newest complete snapshot of the changelog at ``path``, or None."""
+    return _last_commit(spark, f"{path}_snapshots", "upto")
 
 
 def current_view(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Newest row per key: the newest snapshot, overridden by every batch after it."""
+    """Newest row per key: the newest snapshot, overridden by every finished batch after it."""
     columns = [f.split()[0] for f in schema.split(",")]
-    if not path_has_files(spark, path):
+    last = _last_commit(spark, path, "batch_id")
+    if last is None:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
+    # Batches finish in order, so only a folder after the last commit can be half written.
+    log = spark.read.parquet(path).where(F.col("batch_id") <= last)
     upto = latest_snapshot(spark, path)
     if upto is not None:
         base = spark.read.parquet(f"{path}_snapshots/upto={upto}").select(*columns).withColumn(
@@ -78,15 +87,15 @@ def current_view(spark: SparkSession, path: str, keys: Sequence[str], schema: st
 
 
 def snapshot(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> int | None:
-    """Write the current result as a snapshot covering every batch so far; returns its batch id.
+    """Write the current result as a snapshot covering every finished batch; returns its batch id.
 
     Earlier batch folders stay in place for retention tooling to remove; reads
-    stop scanning them.
+    stop scanning them. A snapshot that already exists is left as it is.
     """
-    if not path_has_files(spark, path):
-        return None
-    upto = spark.read.parquet(path).agg(F.max("batch_id").alias("m")).first()["m"]
-    current_view(spark, path, keys, schema).write.mode("overwrite").parquet(f"{path}_snapshots/upto={upto}")
+    upto = _last_commit(spark, path, "batch_id")
+    if upto is not None and upto != latest_snapshot(spark, path):
+        current_view(spark, path, keys, schema).write.mode("overwrite").parquet(f"{path}_snapshots/upto={upto}")
+        _commit(spark, f"{path}_snapshots", "upto", upto)
     return upto
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hemaflow.functions.dates import iso_day
 from hemaflow.operators.latest import latest_per_key
+from hemaflow.sources.landing import file_path
 from hemaflow.sources.tables import FACILITY_MEASURES
 from hemaflow.streaming.changelog import path_has_files, run_to_completion, trigger_options
 from hemaflow.streaming.facility import FACILITY_SCHEMA
@@ -107,8 +108,8 @@ def read_current_facility_table(spark: SparkSession, table_dir: str) -> DataFram
 # --- visit table ----------------------------------------------------------------
 
 
-def _missing_columns(spark: SparkSession, file_path: str) -> list[str]:
-    names = set(spark.read.parquet(file_path).columns)
+def _missing_columns(spark: SparkSession, uri: str) -> list[str]:
+    names = set(spark.read.parquet(file_path(uri)).columns)
     return [c for c in VISIT_REQUIRED if c not in names]
 
 
