@@ -96,7 +96,7 @@ def fractional_packing(counts: np.ndarray, rounds: int = ROUNDS, rate: float = R
     uses: dict[tuple[int, ...], float] = {}
     held = np.zeros(len(counts))
     for done in range(1, rounds + 1):
-        for batch in np.array_split(lengths, -(-len(lengths) // PRICED)):
+        for batch in np.array_split(lengths, len(lengths) // PRICED + 1):
             surplus = held / np.maximum(done * counts, 1) - 1
             _, first = knapsack(np.where(counts > 0, share * np.exp(-rate * np.clip(surplus, -1, 20)), 0))
             for config in _configurations(first, batch):

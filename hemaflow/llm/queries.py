@@ -14,6 +14,7 @@ from hemaflow.llm.jaccard import similarity_classes
 from hemaflow.llm.neighbours import nearest_neighbours
 from hemaflow.llm.packing import pack_documents
 from hemaflow.llm.personal_data import replace_personal_data
+from hemaflow.llm.pieces import encode_documents, piece_table
 from hemaflow.llm.quality import THRESHOLD, QualityModel, score_quality, train_quality
 from hemaflow.llm.url_filter import ALLOWED, BLOCKED, RULES, judge_urls, train_url_model
 from hemaflow.llm.warc import read_archive, write_archive
@@ -85,6 +86,12 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(stored(spark, folder, "pages"))
 
 
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids."""
+    pieces = piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encode_documents(stored(spark, folder, "documents"), pieces)
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint next to that of an edited copy and of the next document."""
     return fingerprint_edits(stored(spark, folder, "documents"))
