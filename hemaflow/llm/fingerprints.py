@@ -25,7 +25,7 @@ def with_fingerprint(df: DataFrame, text: str, fingerprint: str) -> DataFrame:
     Words are divided by ASCII white space and compared in lower case. A text with fewer than five
     words counts as one shingle; null texts and texts without words have an empty fingerprint.
     """
-    words, hashes, kept = (f"__{fingerprint}_{x}" for x in ("words", "hashes", "kept"))
+    words, hashes, kept, filled = (f"__{fingerprint}_{x}" for x in ("words", "hashes", "kept", "filled"))
 
     def bin_of(h: Column) -> Column:
         return F.shiftrightunsigned(h, 64 - BIN_BITS)
@@ -36,14 +36,12 @@ def with_fingerprint(df: DataFrame, text: str, fingerprint: str) -> DataFrame:
     def lowest_of_bin(h: Column, at: Column) -> Column:
         return (at == 0) | (bin_of(h) != bin_of(F.get(hashes, at - 1)))
 
-    def lender(bin_: Column) -> Column:
-        # Its own value comes first, then those of the other bins in an order of this bin's own.
-        order = F.transform(
-            kept, lambda h: F.when(bin_of(h) == bin_, F.lit(-1).cast("long")).otherwise(
-                F.hash(bin_, bin_of(h)).cast("long") + (1 << 31)
-            ) * 256 + F.pmod(h, F.lit(256))
-        )
-        return F.lpad(F.hex(F.pmod(F.array_min(order), F.lit(256))), 2, "0")
+    def digits(bin_: Column) -> Column:
+        # An empty bin takes the value that comes first in an order of this bin's own.
+        order = F.transform(kept, lambda h: F.hash(bin_, bin_of(h)).cast("long") * 256 + F.pmod(h, F.lit(256)))
+        place = F.array_position(filled, bin_)
+        value = F.when(place > 0, F.get(kept, place.cast("int") - 1)).otherwise(F.array_min(order))
+        return F.lpad(F.hex(F.pmod(value, F.lit(256))), 2, "0")
 
     count = F.size(words)
     places = F.when(count > 0, F.sequence(F.lit(1), F.greatest(count - WIDTH + 1, F.lit(1)))).otherwise(F.array().cast("array<int>"))
@@ -51,13 +49,14 @@ def with_fingerprint(df: DataFrame, text: str, fingerprint: str) -> DataFrame:
         df.withColumn(words, F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), ""))
         .withColumn(hashes, F.sort_array(F.transform(places, shingle)))
         .withColumn(kept, F.filter(hashes, lowest_of_bin))
+        .withColumn(filled, F.transform(kept, bin_of))
         .withColumn(
             fingerprint,
             F.when(F.size(kept) == 0, "").otherwise(
-                F.array_join(F.transform(F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long")), lender), "")
+                F.array_join(F.transform(F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long")), digits), "")
             ),
         )
-        .drop(words, hashes, kept)
+        .drop(words, hashes, kept, filled)
     )
 
 
