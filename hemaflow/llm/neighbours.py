@@ -21,7 +21,7 @@ from hemaflow.session import cut_lineage
 
 #: Vectors that the centroids are fitted on at most, vectors on a list about, and centroids at most.
 SAMPLE = 20_000
-LIST = 100
+LIST = 400
 CENTROIDS = 4_096
 #: Lists that one vector is on at most, and how much farther than the nearest their centroids may be.
 COPIES = 2
