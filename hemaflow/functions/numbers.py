@@ -29,3 +29,17 @@ def two_decimal_text(x: str | Column) -> Column:
     ``60.0`` stays ``60.0``, ``33.30`` becomes ``33.3`` and ``12.34`` stays ``12.34``.
     """
     return F.regexp_replace(F.format_string("%.2f", col(x)), r"(\.[0-9])0$", "$1")
+
+
+def one_decimal_text(part: str | Column, whole: str | Column, scale: int = 1) -> Column:
+    """``part / whole * scale`` with exactly one decimal, exact ties to even; null when ``whole`` is zero.
+
+    Both are whole numbers, so the quotient is rounded without a binary fraction in between.
+    """
+    part, whole = col(part).cast("bigint"), F.nullif(col(whole).cast("bigint"), F.lit(0).cast("bigint"))
+    tenths = F.abs(part) * (10 * scale)
+    down = F.call_function("div", tenths, whole)
+    rest = 2 * (tenths - down * whole)
+    rounded = down + F.when((rest > whole) | ((rest == whole) & (down % 2 == 1)), 1).otherwise(0)
+    sign = F.when((part < 0) & (rounded > 0), "-").otherwise("")
+    return F.concat(sign, F.call_function("div", rounded, F.lit(10)).cast("string"), F.lit("."), (rounded % 10).cast("string"))

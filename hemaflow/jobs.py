@@ -1,15 +1,29 @@
 """Report jobs over a folder of stored tables.
 
 Each job takes a session and the folder holding ``facility_daily``,
-``facility_region``, ``region_shapes`` and ``donor_visits`` (one Parquet
-dataset each) and returns the report as a lazy DataFrame.
+``facility_region``, ``region_shapes``, ``donor_visits`` and
+``region_population`` (one Parquet dataset each) and returns the report as a lazy DataFrame.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemaflow.plans import facility, flows, forecast, geography, profiles, propensity, regions, report, retention, trends
+from hemaflow.plans import (
+    comparisons,
+    donor_trends,
+    facility,
+    flows,
+    forecast,
+    geography,
+    labels,
+    profiles,
+    propensity,
+    regions,
+    report,
+    retention,
+    trends,
+)
 from hemaflow.session import output_folder, shared_folder
 from hemaflow.sources import tables
 
@@ -281,6 +295,38 @@ def donor_visits_profile(spark, base_dir):
     return profiles.donor_visits_profile(_visits(spark, base_dir))
 
 
+def retention_trend(spark, base_dir):
+    return donor_trends.retention_trend(_visits(spark, base_dir))
+
+
+def new_donor_age_trend(spark, base_dir):
+    return donor_trends.new_donor_age_trend(_visits(spark, base_dir))
+
+
+# --- comparisons --------------------------------------------------------------
+
+def region_donation_rates(spark, base_dir):
+    return comparisons.region_donation_rates(
+        _facts(spark, base_dir), _lookup(spark, base_dir), tables.region_population(spark, base_dir)
+    )
+
+
+def region_returning_share(spark, base_dir):
+    return comparisons.region_returning_share(_facts(spark, base_dir), _lookup(spark, base_dir))
+
+
+def source_reconciliation(spark, base_dir):
+    return comparisons.source_reconciliation(_facts(spark, base_dir), _visits(spark, base_dir))
+
+
+def count_completeness(spark, base_dir):
+    return comparisons.count_completeness(_facts(spark, base_dir))
+
+
+def chart_texts(spark, base_dir):
+    return labels.chart_texts(_facts(spark, base_dir), _visits(spark, base_dir))
+
+
 # --- daily report -------------------------------------------------------------
 
 def daily_report(spark, base_dir):

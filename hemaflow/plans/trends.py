@@ -47,18 +47,20 @@ def _month_start(day):
     return day.replace(day=1)
 
 
-def monthly_daily_average(raw: DataFrame, months: int = TREND_MONTHS) -> DataFrame:
-    """Mean of daily national sums per month, over days present, for the last ``months`` months.
+AVERAGED_MEASURES = ("blood_a", "blood_b", "blood_ab", "blood_o", "daily")
+
+
+def recent_monthly_sums(raw: DataFrame, months: int = TREND_MONTHS) -> DataFrame:
+    """National sums per month and the ``dates`` present, for the last ``months`` months.
 
     Months run from the later of the oldest month and ``months - 1`` months
-    before the newest one; months without days keep null means. Only the
+    before the newest one; months without days have nulls. Only the
     days of that span are read and deduplicated.
     """
     spark = raw.sparkSession
     newest, oldest = newest_day(raw), oldest_day(raw)
-    order = ("blood_a", "blood_b", "blood_ab", "blood_o", "daily")
     if newest is None:
-        return empty_like(spark, "month_end date, " + ", ".join(f"{c} double" for c in order))
+        return empty_like(spark, "month_end date, dates bigint, " + ", ".join(f"{c} bigint" for c in AVERAGED_MEASURES))
     last = _month_start(newest)
     y, m = divmod(last.year * 12 + last.month - 1 - (months - 1), 12)
     first = max(_month_start(oldest), last.replace(year=y, month=m + 1))
@@ -66,9 +68,16 @@ def monthly_daily_average(raw: DataFrame, months: int = TREND_MONTHS) -> DataFra
         *[add0(c).alias(c) for c in REPORT_MEASURES]
     )
     per_month = per_day.groupBy(F.last_day("date").alias("month_end")).agg(
-        *[F.avg(c).alias(c) for c in order]
+        F.count(F.lit(1)).alias("dates"), *[F.sum(c).alias(c) for c in AVERAGED_MEASURES]
+    )
+    return month_spine(spark, first, last).join(per_month, "month_end", "left")
+
+
+def monthly_daily_average(raw: DataFrame, months: int = TREND_MONTHS) -> DataFrame:
+    """Mean of daily national sums per month, over days present, for the last ``months`` months."""
+    return recent_monthly_sums(raw, months).select(
+        "month_end", *[(F.col(c) / F.col("dates")).alias(c) for c in AVERAGED_MEASURES]
     )
-    return month_spine(spark, first, last).join(per_month, "month_end", "left").select("month_end", *order)
 
 
 def month_over_month_change(raw: DataFrame) -> DataFrame:

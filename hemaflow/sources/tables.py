@@ -25,12 +25,14 @@ FACILITY_DAILY_COLUMNS = ("date", "hospital", *FACILITY_MEASURES, "loaded_at")
 FACILITY_REGION_COLUMNS = ("hospital", "state")
 REGION_SHAPES_COLUMNS = ("feature_pos", "id", "name", "density", "path", "geometry")
 DONOR_VISITS_COLUMNS = ("donor_id", "visit_date", "birth_date", "recorded_at")
+REGION_POPULATION_COLUMNS = ("estimate_id", "state", "year", "population")
 
 TABLE_COLUMNS = {
     "facility_daily": FACILITY_DAILY_COLUMNS,
     "facility_region": FACILITY_REGION_COLUMNS,
     "region_shapes": REGION_SHAPES_COLUMNS,
     "donor_visits": DONOR_VISITS_COLUMNS,
+    "region_population": REGION_POPULATION_COLUMNS,
 }
 
 
@@ -64,3 +66,7 @@ def region_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def donor_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "donor_visits")
+
+
+def region_population(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "region_population")

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("facility_daily", "facility_region", "region_shapes", "donor_visits")
+TABLES = ("facility_daily", "facility_region", "region_shapes", "donor_visits", "region_population")
 
 
 def duck(folder: str):
