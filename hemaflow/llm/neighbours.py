@@ -3,14 +3,15 @@
 Centroids are fitted on a bounded sample and kept about equally popular. Every vector is then put on
 the list of its nearest centroid, and a vector near a boundary on several lists. A search walks the
 graph of neighbouring centroids in memory, and visits the lists whose centroid is at most a certain
-ratio farther away than the nearest one. The ratio is the smallest that finds the sample's own
+ratio farther away than the nearest one. It starts at centroids that link to all others, so that no
+cluster is out of reach. The ratio is the smallest tried with which searches find the sample's own
 neighbours. Lists are read in chunks of bounded size, so a popular list is many tasks' work.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ CHUNK = 20_000
 class Centroids:
     points: np.ndarray
     links: np.ndarray
+    starts: np.ndarray
     ratio: float
 
     def distances(self, vectors: np.ndarray) -> np.ndarray:
@@ -61,21 +63,29 @@ class Centroids:
         at, k = np.nonzero(chosen)
         return at, order[at, k]
 
-    def search(self, vector: np.ndarray) -> list[int]:
+    def search(self, vector: np.ndarray) -> np.ndarray:
         """Lists to visit for a vector, found from centroid to neighbouring centroid."""
-        seen, far = np.zeros(len(self.points), bool), {}
-        front, best = np.arange(0, len(self.points), max(1, len(self.points) // LINKS)), np.inf
+        far, front = np.full(len(self.points), np.inf), self.starts
         while len(front):
-            seen[front] = True
-            distance = np.sqrt(np.maximum(2 - 2 * self.points[front] @ vector, 0))
-            far.update(zip(front.tolist(), distance.tolist(), strict=True))
-            nearer = distance.min() < best
-            best = min(best, distance.min())
-            # Walk on from every centroid that is to be visited, and from the nearest while it gets nearer.
-            open_ = front[(distance <= self.ratio * best) | (nearer & (distance == distance.min()))]
-            front = np.unique(self.links[open_])
-            front = front[~seen[front]]
-        return [c for c, d in far.items() if d <= self.ratio * best]
+            far[front] = np.sqrt(np.maximum(2 - 2 * self.points[front] @ vector, 0))
+            # Walk on from every centroid that is to be visited, and from the nearest ones so far.
+            nearest = np.partition(far, LINKS)[LINKS] if len(far) > LINKS else np.inf
+            front = np.unique(self.links[front[far[front] <= max(self._reach(far), nearest)]])
+            front = front[np.isinf(far[front])]
+        return np.flatnonzero(np.isfinite(far) & (far <= self._reach(far)))
+
+    def _reach(self, far: np.ndarray) -> float:
+        return self.ratio * max(far.min(), 1e-9)
+
+
+def starting_points(links: np.ndarray) -> np.ndarray:
+    """Centroids from which every other one is a single link away."""
+    reached, starts = np.zeros(len(links), bool), []
+    for c, near in enumerate(links):
+        if not reached[c]:
+            starts.append(c)
+            reached[c] = reached[near] = True
+    return np.array(starts)
 
 
 def fit_centroids(sample: np.ndarray, total: int, found: float = FOUND) -> Centroids:
@@ -94,7 +104,7 @@ def fit_centroids(sample: np.ndarray, total: int, found: float = FOUND) -> Centr
         norms = np.linalg.norm(sums, axis=1)
         points = np.where(norms[:, None] > 1e-9, sums / np.maximum(norms, 1e-9)[:, None], points)
     links = np.argsort(-(points @ points.T), axis=1, kind="stable")[:, : LINKS + 1]
-    draft = Centroids(points, links, 1.0)
+    draft = Centroids(points, links, starting_points(links), 1.0)
 
     # How far out the list of each true neighbour is, relative to the nearest list.
     asked = sample[: min(500, len(sample))]
@@ -112,7 +122,15 @@ def fit_centroids(sample: np.ndarray, total: int, found: float = FOUND) -> Centr
     needed = [
         min(far[row, c] for c in least[n] if c >= 0) for row, near in enumerate(neighbours) for n in near
     ]
-    return Centroids(points, links, float(np.quantile(needed, found)) if needed else 1.0)
+    if not needed:
+        return draft
+    # A walk may miss lists within the ratio, so what counts is what searches find. Without a limit they find all.
+    for ratio in [*np.quantile(needed, np.linspace(found, 1, 7)).tolist(), np.inf]:
+        tried = replace(draft, ratio=ratio)
+        hits = [np.isin(least[near], tried.search(v)).any(axis=1) for v, near in zip(asked, neighbours, strict=True)]
+        if np.mean(hits) >= found:
+            break
+    return tried
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:

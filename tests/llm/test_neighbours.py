@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from hemaflow.llm.neighbours import nearest_neighbours
+from hemaflow.llm.neighbours import fit_centroids, nearest_neighbours
 
 
 def brute_force(rows, count=5):
@@ -46,3 +46,18 @@ def test_equal_vectors_and_invalid_rows(spark):
     assert got == {q: [i for i, _ in near] for q, near in brute_force(rows).items()}
     assert nearest_neighbours(df.limit(0), "true").collect() == []
     assert nearest_neighbours(df.where("vec_id = 0"), "true").collect() == []
+
+
+def test_searches_reach_every_cluster():
+    rnd = np.random.default_rng(1)
+    middles = np.repeat(rnd.normal(size=(40, 48)), 125, axis=0)
+    vectors = rnd.permutation(middles + 0.7 * rnd.normal(size=middles.shape))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    centroids = fit_centroids(vectors, 400_000)
+    assert len(centroids.points) == 1_000
+    at, lists = centroids.lists_of(vectors)
+    asked = range(1_000, 1_400)
+    alike = vectors[asked] @ vectors.T
+    alike[np.arange(len(asked)), asked] = -2
+    found = [np.isin(lists[at == near], centroids.search(vectors[q])).any() for q, near in zip(asked, alike.argmax(axis=1), strict=True)]
+    assert np.mean(found) >= 0.9
