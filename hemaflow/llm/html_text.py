@@ -1,9 +1,10 @@
 """The main text of web pages.
 
 The parser's events are streamed into blocks: runs of text between block-level tags. A page's menus,
-adverts and the like are known by their tags and names. Of what is left, each block has the ratio of
-its text to its tags; smoothed with a Gaussian over the page, the ratio is high where people write
-for readers. Regions that reach the page's threshold are the main text, short blocks in them included.
+adverts and the like are known by their tags and names. Of what is left, each block has the ratio of its text
+to its tags; smoothed with a Gaussian, the ratio is high where people write for readers. Regions that
+reach the page's threshold are the main text, short blocks in them included. An article is one region,
+and is judged like any other.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ BLOCK = frozenset(
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements that never hold main text.
-NEVER = frozenset(
-    "aside button canvas dialog footer form head iframe nav noscript object script select style svg template textarea title".split()
-)
+#: Elements whose text is not shown as part of the page.
+UNSEEN = frozenset("button canvas dialog head iframe noscript object script select style svg template textarea title".split())
+#: Elements beside the main text; so is a header outside an article.
+BESIDE = frozenset("aside footer form nav".split())
+#: Elements that are regions of their own.
+REGION = frozenset("article main".split())
 #: Names (class, id, role) of parts that hold no main text.
 NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|login"
@@ -43,44 +46,75 @@ class Block:
     text: str
     tags: int
     region: int
-    in_article: bool
+    stretch: int  # what the ratio is smoothed over
+    part: int
+    article: int
+
+
+@dataclass
+class Element:
+    tag: str
+    unseen: bool = False
+    part: int = 0  # the innermost part around it that may be left out
+    region: int = 0  # of the innermost article around it
+    article: int = 0  # the innermost article or main element around it
+
+
+@dataclass
+class Part:
+    """An element that is left out."""
+
+    parent: int
 
 
 class Blocks(HTMLParser):
-    """Collects the text blocks of a page that may be main text; every part left out starts a new region."""
+    """Collects the text blocks of a page, with the region and the part that each is in."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[Block] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, whether left out, whether in an article
-        self.parts: list[str] = []
-        self.tags = self.region = 0
-
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+        self.page_parts = [Part(0)]  # the first is the page itself
+        self.article_parts = [0]  # the part that each article is in
+        self.open = [Element("")]
+        self.texts: list[str] = []
+        self.tags = self.region = self.stretch = 0
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self.parts).split()):
-            self.found.append(Block(text, self.tags, self.region, self._state()[1]))
-        self.parts, self.tags = [], 0
+        if text := " ".join("".join(self.texts).split()):
+            at = self.open[-1]
+            self.found.append(Block(text, self.tags, at.region or self.region, self.stretch, at.part, at.article))
+        self.texts, self.tags = [], 0
+
+    def _new_region(self, new_stretch: bool) -> None:
+        self._end_block()
+        self.region += 1
+        self.stretch += new_stretch
 
     def handle_starttag(self, tag, attrs):
-        if tag == "p" and any(t == "p" for t, _, _ in self.open[-3:]):
+        if tag == "p" and any(e.tag == "p" for e in self.open[-3:]):
             self.handle_endtag("p")
         if tag in BLOCK:
             self._end_block()
-        left_out, in_article = self._state()
         if tag in VOID:
-            self.parts.append(" " if tag == "br" else "")
+            self.texts.append(" " if tag == "br" else "")
             self.tags += 1
             return
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        hidden = tag in NEVER or (tag == "header" and not in_article)
-        if not left_out and tag not in ("html", "body", "article", "main") and (hidden or NAMES.search(names)):
-            left_out = True
-            self._end_block()
-            self.region += 1
-        self.open.append((tag, left_out, in_article or tag in ("article", "main")))
+        around = self.open[-1]
+        new = Element(tag, around.unseen or tag in UNSEEN, around.part, around.region, around.article)
+        beside = tag in BESIDE or (tag == "header" and not around.article)
+        nameless = tag in ("html", "body", "article", "main")
+        names = "" if nameless else " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        if not new.unseen and (beside or NAMES.search(names)):
+            self._new_region(tag in REGION)
+            self.page_parts.append(Part(around.part))
+            new.part = len(self.page_parts) - 1
+        elif tag in REGION or (tag in UNSEEN and not around.unseen):
+            self._new_region(tag in REGION)
+        if tag in ("article", "main"):
+            self.article_parts.append(new.part)
+            new.article = len(self.article_parts) - 1
+            new.region = self.region if tag == "article" else around.region
+        self.open.append(new)
         self.tags += 1
 
     def handle_startendtag(self, tag, attrs):
@@ -89,41 +123,52 @@ class Blocks(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
+        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag), None)
         if at is None:
             return
-        if any(t in BLOCK for t, _, _ in self.open[at:]):
+        closed = self.open[at:]
+        ends_region = any(e.tag in REGION for e in closed)
+        if ends_region or closed[-1].part != self.open[at - 1].part:
+            self._new_region(ends_region)
+        elif any(e.tag in BLOCK for e in closed):
             self._end_block()
         del self.open[at:]
 
     def handle_data(self, data):
-        if not self._state()[0]:
-            self.parts.append(data)
+        if not self.open[-1].unseen:
+            self.texts.append(data)
 
     def close(self):
         super().close()
         self._end_block()
 
+    def kept(self) -> list[Block]:
+        """The blocks that are in no part left out."""
+        return [b for b in self.found if not b.part]
+
+
+def smoothed(ratios: np.ndarray) -> np.ndarray:
+    reach = np.arange(-3, 4)
+    kernel = np.exp(-(reach**2) / (2 * SIGMA**2))
+    return np.convolve(np.pad(ratios, 3, mode="edge"), kernel / kernel.sum(), mode="valid")
+
 
 def main_text(html: str) -> str:
     """The main text of a page: its blocks in order, one a line, with single spaces inside them."""
     parser = Blocks()
     parser.feed(html)
     parser.close()
-    blocks = parser.found
-    if any(b.in_article for b in blocks):
-        blocks = [b for b in blocks if b.in_article]
+    blocks = parser.kept()
     if not blocks:
         return ""
     ratios = np.array([len(b.text) / (1 + b.tags) for b in blocks])
-    reach = np.arange(-3, 4)
-    kernel = np.exp(-(reach**2) / (2 * SIGMA**2))
-    smooth = np.convolve(np.pad(ratios, 3, mode="edge"), kernel / kernel.sum(), mode="valid")
+    borders = np.flatnonzero(np.diff([b.stretch for b in blocks])) + 1
+    smooth = np.concatenate([smoothed(part) for part in np.split(ratios, borders)])
     best: dict[int, float] = {}
     for block, value in zip(blocks, smooth.tolist(), strict=True):
         best[block.region] = max(value, best.get(block.region, 0.0))
     threshold = min(float(smooth.std()), max(best.values()))
-    return "\n".join(b.text for b in blocks if b.in_article or best[b.region] >= threshold)
+    return "\n".join(b.text for b in blocks if best[b.region] >= threshold)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -16,6 +16,16 @@ def test_main_text_without_what_surrounds_it():
     assert main_text("") == main_text("<p> </p>") == main_text("<nav>menu</nav>") == ""
 
 
+LONG = ("A long paragraph that people read in full, with several parts and hardly any markup in it. " * 3).strip()
+
+
+def test_ratios_choose_between_articles_and_other_text():
+    text = f"<div id=content><h1>Title</h1><p>{LONG}</p><p>Short.</p><p>{LONG}</p></div>"
+    cards = "<article><h3><a href=x>Card</a></h3><p>Read <a href=x>more</a></p></article>" * 4
+    for page in (text + cards, cards + text, f"{text}<aside>{cards}</aside>"):
+        assert main_text(page) == f"Title\n{LONG}\nShort.\n{LONG}"
+
+
 def test_pages_with_odd_rows(spark):
     rows = [(1, None, None, 1), (1, "u", "", 1), (None, "u", "plain", 1), (2, "u", "<p>" * 3000 + "deep", 1)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
