@@ -1,7 +1,8 @@
 """The main text of web pages.
 
 The parser's events are streamed into blocks: runs of text between block-level tags. A page's menus,
-adverts and the like are known by their tags and names. Of what is left, each block has the ratio of its text
+adverts and the like are known by their tags and names, unless they hold the article or most of the
+text, as wrappers named after their layout do. Of what is left, each block has the ratio of its text
 to its tags; smoothed with a Gaussian, the ratio is high where people write for readers. Regions that
 reach the page's threshold are the main text, short blocks in them included. An article is one region,
 and is judged like any other.
@@ -28,9 +29,10 @@ BLOCK = frozenset(
 #: Elements whose text is not shown as part of the page.
 UNSEEN = frozenset("button canvas dialog head iframe noscript object script select style svg template textarea title".split())
 #: Elements beside the main text; so is a header outside an article.
-BESIDE = frozenset("aside footer form nav".split())
+BESIDE = frozenset("aside footer nav".split())
 #: Elements that are regions of their own.
-REGION = frozenset("article main".split())
+REGION = frozenset("article form main".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Names (class, id, role) of parts that hold no main text.
 NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|login"
@@ -62,9 +64,11 @@ class Element:
 
 @dataclass
 class Part:
-    """An element that is left out."""
+    """An element that is left out, unless it holds the article or, when only its name speaks against it, most of the text."""
 
     parent: int
+    named: bool
+    size: int = 0
 
 
 class Blocks(HTMLParser):
@@ -73,7 +77,7 @@ class Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[Block] = []
-        self.page_parts = [Part(0)]  # the first is the page itself
+        self.page_parts = [Part(0, False)]  # the first is the page itself
         self.article_parts = [0]  # the part that each article is in
         self.open = [Element("")]
         self.texts: list[str] = []
@@ -102,11 +106,11 @@ class Blocks(HTMLParser):
         around = self.open[-1]
         new = Element(tag, around.unseen or tag in UNSEEN, around.part, around.region, around.article)
         beside = tag in BESIDE or (tag == "header" and not around.article)
-        nameless = tag in ("html", "body", "article", "main")
+        nameless = tag in ("html", "body", "article", "main") or tag in HEADINGS or (tag == "section" and around.article)
         names = "" if nameless else " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         if not new.unseen and (beside or NAMES.search(names)):
             self._new_region(tag in REGION)
-            self.page_parts.append(Part(around.part))
+            self.page_parts.append(Part(around.part, not beside))
             new.part = len(self.page_parts) - 1
         elif tag in REGION or (tag in UNSEEN and not around.unseen):
             self._new_region(tag in REGION)
@@ -144,7 +148,20 @@ class Blocks(HTMLParser):
 
     def kept(self) -> list[Block]:
         """The blocks that are in no part left out."""
-        return [b for b in self.found if not b.part]
+        parts, articles = self.page_parts, [0] * len(self.article_parts)
+        for block in self.found:
+            parts[block.part].size += len(block.text)
+            articles[block.article] += len(block.text) if block.article else 0
+        for part in reversed(parts[1:]):
+            parts[part.parent].size += part.size
+        around_article, at = set(), self.article_parts[articles.index(max(articles))]
+        while at:
+            around_article.add(at)
+            at = parts[at].parent
+        keep = [True]
+        for i, part in enumerate(parts[1:], 1):
+            keep.append(keep[part.parent] and (i in around_article or (part.named and 2 * part.size > parts[0].size)))
+        return [b for b in self.found if keep[b.part]]
 
 
 def smoothed(ratios: np.ndarray) -> np.ndarray:

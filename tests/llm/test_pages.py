@@ -26,6 +26,18 @@ def test_ratios_choose_between_articles_and_other_text():
         assert main_text(page) == f"Title\n{LONG}\nShort.\n{LONG}"
 
 
+def test_names_and_forms_do_not_hide_the_main_text():
+    article = f"<h1>Title</h1><p>{LONG}</p>"
+    for page in (
+        f'<div class="content has-sidebar"><article>{article}</article><div class="sidebar">Side</div></div>',
+        f'<div class="content has-sidebar">{article}<div class="sidebar">Side</div></div>',
+        f"<body><form id=page><div>{article}</div><input></form></body>",
+    ):
+        assert main_text(page) == f"Title\n{LONG}"
+    parts = f'<h2 id="related-work">Related</h2><p>x</p><section id="search-methods"><p>{LONG}</p></section>'
+    assert main_text(f"<article>{article}{parts}</article>") == f"Title\n{LONG}\nRelated\nx\n{LONG}"
+
+
 def test_pages_with_odd_rows(spark):
     rows = [(1, None, None, 1), (1, "u", "", 1), (None, "u", "plain", 1), (2, "u", "<p>" * 3000 + "deep", 1)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
