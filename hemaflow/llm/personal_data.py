@@ -5,7 +5,8 @@ that format gives its pseudonym. Equal values get equal pseudonyms in every docu
 values different ones, and a pseudonym looks like the value did: a card number keeps a valid check
 digit, a date stays a date. Without the key nobody can tell which value it was.
 
-Replaced: e-mail addresses, phone numbers, payment card and account numbers with valid check digits,
+Replaced: e-mail addresses, phone numbers (international ones after their country code, and ten
+digits written in groups of three, three and four), payment card and account numbers with valid check digits,
 social security numbers, IPv4 addresses, days from 1900 through 2099, and quoted hexadecimal secrets.
 """
 
@@ -41,6 +42,14 @@ PHONE = re.compile(
     r"[+(0-9](?<![\w+][+(0-9])(?:(?<=\+)[0-9]{1,3}[^\w\n]{1,6}(?P<area>[0-9]{3})|(?<=\()[0-9]{3}|(?<=[0-9])[0-9]{2})"
     r"\)?[^\w\n]{1,6}[0-9]{3}[-. ][0-9]{4}(?![0-9])"
 )
+# After a plus sign: 11 digits with the country code 1, else 8 to 15, in any groups.
+GAP = r"(?:[ \u00a0\u202f]?[-\u2010-\u2013/()]{0,2}[ \u00a0\u202f]?|\.)"
+INTERNATIONAL = re.compile(
+    rf"\+(?<![\w+]\+)\(?(?P<number>1(?:{GAP}[0-9]){{10}}(?![0-9])|[0-9](?:{GAP}[0-9]){{7,14}}(?![0-9]))"
+)
+COUNTRY = re.compile(
+    r"(?:[0-9]{1,3}(?![0-9])|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})[^0-9]*"
+)
 DOMAIN = re.compile(r"@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 LOCAL = re.compile(r"[\w.%+-]+\Z")
 ACCOUNT = re.compile(r"[A-Z]{2}(?<![\w][A-Z]{2})[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
@@ -167,12 +176,20 @@ def found_values(text: str) -> Iterator[tuple[int, int, str]]:
             yield m.start(), m.end(), kind
     for m in PHONE.finditer(text):
         yield m.start("area") if m["area"] else m.start(), m.end(), "phone"
+    for m in INTERNATIONAL.finditer(text):
+        yield COUNTRY.match(text, m.start("number")).end(), m.end(), "phone"
     for m in DOMAIN.finditer(text):
         if local := LOCAL.search(text, max(0, m.start() - 64), m.start()):
             yield local.start(), m.start(), "mail"
-    for m in ACCOUNT.finditer(text):
-        if _account_fits(m.group()):
-            yield m.start(), m.end(), "account"
+    at = 0
+    while m := ACCOUNT.search(text, at):
+        # Words in capitals may follow the number, so shorter values from the same start count too.
+        end = m.end()
+        while end > m.start() and not _account_fits(text[m.start() : end]):
+            end = text.rfind(" ", m.start(), end)
+        if end > m.start():
+            yield m.start(), end, "account"
+        at = max(end, m.start() + 1)
     for m in SECRET.finditer(text):
         yield m.start(1), m.end(1), "secret"
 

@@ -22,6 +22,30 @@ def test_every_kind_is_replaced_in_its_format():
     assert _account_fits(re.search(r"account (DE[\d ]+\d)", new)[1])
 
 
+def test_international_phone_numbers_in_any_groups():
+    numbers = {
+        "+49 30 1234567": "+49 ", "+33 1 23 45 67 89": "+33 ", "+34 912 345 678": "+34 ", "+4930123456": "+49", "+1 212 555 0123": "+1 ",
+        "+49 (0)30 / 123 45-67": "+49 (", "+353.1.234.5678": "+353.", "+35312345678": "+353", "+12125550123": "+1",
+    }
+    for number, code in numbers.items():
+        new, found = pseudonymised(f"Call {number}, 12 to 14 h.", P)
+        assert found == 1 and new.startswith(f"Call {code}") and new.endswith(", 12 to 14 h.")
+        assert number not in new and len(new) == len(f"Call {number}, 12 to 14 h.")
+    for text in ("+1234567", "a+49301234567", "+1234567890123456"):
+        assert pseudonymised(text, P) == (text, 0)
+
+
+def test_account_numbers_next_to_words_in_capitals():
+    for before, account, after in (
+        ("", "ES91 2100 0418 4502 0005 1332", " BIC"),
+        ("", "ES91 2100 0418 4502 0005 1332", " BIC ABCD EF"),
+        ("AB12 CODE ", "DE89 3704 0044 0532 0130 00", " SWIFT"),
+    ):
+        new, found = pseudonymised(before + account + after, P)
+        assert found == 1 and new.startswith(before + account[:2]) and new.endswith(after)
+        assert account not in new and _account_fits(new[len(before) : len(before + account)])
+
+
 def test_what_is_not_valid_stays():
     text = "Version 1.2.3.4.5 of 31.02.2000, 300.1.1.1, 4111111111111112, 000-12-3456, page 12-13, 12345678 @ home"
     assert pseudonymised(text, P) == (text, 0)
