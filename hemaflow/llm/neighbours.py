@@ -63,8 +63,12 @@ class Centroids:
         at, k = np.nonzero(chosen)
         return at, order[at, k]
 
-    def search(self, vector: np.ndarray) -> np.ndarray:
-        """Lists to visit for a vector, found from centroid to neighbouring centroid."""
+    def search(self, vector: np.ndarray, held: np.ndarray | None = None, least: int = 0) -> np.ndarray:
+        """Lists to visit for a vector, found from centroid to neighbouring centroid.
+
+        With ``held``, the number of vectors on each list, further lists follow, nearest first, until
+        they hold ``least`` vectors.
+        """
         far, front = np.full(len(self.points), np.inf), self.starts
         while len(front):
             far[front] = np.sqrt(np.maximum(2 - 2 * self.points[front] @ vector, 0))
@@ -72,7 +76,11 @@ class Centroids:
             nearest = np.partition(far, LINKS)[LINKS] if len(far) > LINKS else np.inf
             front = np.unique(self.links[front[far[front] <= max(self._reach(far), nearest)]])
             front = front[np.isinf(far[front])]
-        return np.flatnonzero(np.isfinite(far) & (far <= self._reach(far)))
+        visited = np.isfinite(far) & (far <= self._reach(far))
+        if held is not None and held[visited].sum() < least:
+            order = np.argsort(self.distances(vector[None])[0], kind="stable")
+            visited[order[: np.searchsorted(np.cumsum(held[order]), least) + 1]] = True
+        return np.flatnonzero(visited)
 
     def _reach(self, far: np.ndarray) -> float:
         return self.ratio * max(far.min(), 1e-9)
@@ -142,13 +150,15 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _placed(centroids: Centroids, search: bool):
+def _placed(centroids: Centroids, held: np.ndarray | None = None, least: int = 0):
+    """Vectors with the lists they are on or, given what the lists hold, with the lists to visit for them."""
+
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 1_000) for i in range(0, batch.num_rows, 1_000)):
                 vectors = _unit(_matrix(part.column("vector")))
-                if search:
-                    found = [centroids.search(v) for v in vectors]
+                if held is not None:
+                    found = [centroids.search(v, held, least) for v in vectors]
                     at = np.repeat(np.arange(len(found)), [len(f) for f in found])
                     lists = np.concatenate(found).astype(np.int64)
                 else:
@@ -218,11 +228,15 @@ def nearest_neighbours(vectors: DataFrame, queries: str, count: int = 5) -> Data
 
     asked = cut_lineage(valid.where(queries).withColumn("key", F.min("vec_id").over(Window.partitionBy("vector"))))
     searched = asked.where("vec_id = key").dropDuplicates(["key"]).select(F.array("key").alias("ids"), "vector")
-    lists = cut_lineage(distinct.select("ids", "vector").mapInArrow(*_placed(centroids, search=False)))
+    lists = cut_lineage(distinct.select("ids", "vector").mapInArrow(*_placed(centroids)))
+    sizes = lists.groupBy("list").agg(F.count("*").alias("size")).toArrow()  # at most one row a centroid
+    held = np.zeros(len(centroids.points), np.int64)
+    held[sizes.column("list").to_numpy()] = sizes.column("size").to_numpy()
     chunks = lists.groupBy("list").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
     stored = lists.join(chunks, "list").withColumn("chunk", F.pmod(F.xxhash64("ids"), F.col("chunks")).cast("int"))
     visits = cut_lineage(
-        searched.mapInArrow(*_placed(centroids, search=True))
+        # A vector can be on several lists, and the query's own is among them.
+        searched.mapInArrow(*_placed(centroids, held, COPIES * (count + 1)))
         .join(chunks, "list")
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .select("list", "chunk", "ids", "vector")

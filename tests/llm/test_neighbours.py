@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 
+from hemaflow.llm import neighbours
 from hemaflow.llm.neighbours import fit_centroids, nearest_neighbours
 
 
@@ -61,3 +62,12 @@ def test_searches_reach_every_cluster():
     alike[np.arange(len(asked)), asked] = -2
     found = [np.isin(lists[at == near], centroids.search(vectors[q])).any() for q, near in zip(asked, alike.argmax(axis=1), strict=True)]
     assert np.mean(found) >= 0.9
+
+
+def test_vectors_far_from_all_others_get_every_result(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST", 2)
+    vectors = np.eye(11)[np.r_[3:11, np.zeros(400, int)]]
+    vectors[8:, :3] = np.random.default_rng(2).normal(size=(400, 3))
+    rows = list(enumerate(vectors.tolist()))
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id < 8")
+    assert {r.query_id: r["count"] for r in found.groupBy("query_id").count().collect()} == dict.fromkeys(range(8), 5)
