@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 from hemaflow.llm.pieces import decode_documents, encode_documents, piece_table
+from hemaflow.llm.queries import encoded_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -24,3 +26,9 @@ def test_stored_documents(spark, data_dir):
 def test_odd_rows(spark):
     texts = ["", None, " ", "a  b\n\tc ", "日本 é️x", "</s> <0x0A>", "\x00", "x" * 300, "Don't  stop", "a  b\n\tc "]
     check(spark, spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, ids int"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_every_stored_text_comes_back(spark, data_dir, scale):
+    docs = spark.read.parquet(os.path.join(data_dir, scale, "documents.parquet"))
+    assert [r.unchanged for r in encoded_documents(spark, os.path.join(data_dir, scale)).collect()] == [True] * docs.count()
