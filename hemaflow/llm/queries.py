@@ -18,6 +18,7 @@ from hemaflow.llm.pieces import decode_documents, encode_documents, piece_table
 from hemaflow.llm.quality import THRESHOLD, QualityModel, score_quality, train_quality
 from hemaflow.llm.url_filter import ALLOWED, BLOCKED, RULES, judge_urls, train_url_model
 from hemaflow.llm.warc import read_archive, write_archive
+from hemaflow.llm.word_ids import decode_ids, encode_texts
 from hemaflow.session import cut_lineage, new_work_folder
 from hemaflow.sources.tables import table_path
 
@@ -116,3 +117,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as its record in a web archive says, after writing the archive and reading it back."""
     archive = new_work_folder(spark, "archive")
     return read_archive(write_archive(stored(spark, folder, "pages"), archive), archive)
+
+
+def word_level_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of word-level tokens, with checksums of its ids and of the text that they decode to."""
+    encoded = encode_texts(stored(spark, folder, "documents"), tokenizer_file())
+    return decode_ids(encoded, tokenizer_file()).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+    )
