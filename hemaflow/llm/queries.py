@@ -18,6 +18,7 @@ from hemaflow.llm.pieces import decode_documents, encode_documents, piece_table
 from hemaflow.llm.quality import THRESHOLD, QualityModel, score_quality, train_quality
 from hemaflow.llm.url_filter import ALLOWED, BLOCKED, RULES, judge_urls, train_url_model
 from hemaflow.llm.warc import read_archive, write_archive
+from hemaflow.llm.whitening import whiten
 from hemaflow.llm.word_ids import decode_ids, encode_texts
 from hemaflow.session import cut_lineage, new_work_folder
 from hemaflow.sources.tables import table_path
@@ -128,3 +129,8 @@ def word_level_ids(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the sixteen strongest principal components, in units of their spread."""
+    return whiten(stored(spark, folder, "embeddings"))
