@@ -16,6 +16,7 @@ from hemaflow.llm.packing import pack_documents
 from hemaflow.llm.personal_data import replace_personal_data
 from hemaflow.llm.pieces import decode_documents, encode_documents, piece_table
 from hemaflow.llm.quality import THRESHOLD, QualityModel, score_quality, train_quality
+from hemaflow.llm.token_alignment import align_tokens
 from hemaflow.llm.url_filter import ALLOWED, BLOCKED, RULES, judge_urls, train_url_model
 from hemaflow.llm.warc import read_archive, write_archive
 from hemaflow.llm.whitening import whiten
@@ -134,3 +135,11 @@ def word_level_ids(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector along the sixteen strongest principal components, in units of their spread."""
     return whiten(stored(spark, folder, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document: its groups and links, and a checksum of the groups."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = align_tokens(stored(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.encode("groups", "UTF-8"), 256))
+    return aligned.select(*aligned.columns[:-1], digest.alias("groups_sha256"))
