@@ -12,12 +12,13 @@ The work is dealt out by blocks: texts of one task that share their word numbers
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,27 +27,24 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from hemaflow.llm.tokens import UNITS
+from hemaflow.llm.words import text_slices
 
 BLOCK_WORDS = 500_000
 BLOCK_CHARS = 1 << 25
 #: Texts whose word numbers are compressed together, in characters.
 SLICE_CHARS = 1 << 20
+#: Runs of text whose words a task remembers.
+REMEMBERED = 500_000
 
 #: Characters of a text whose words cannot be told apart here: those that the tokenizer may compose, and special tokens.
-OTHER = regex.compile(r"[^\t\n\r\x20-\x7e¡-¬®-įı-ɏ]|<\|")
+OTHER = re.compile(r"[^\t\n\r\x20-\x7e¡-¬®-įı-ɏ]|<\|")
 
 
-def words_of(text: str) -> list[str]:
-    """The words of a text in order; a run without spaces stays whole where it holds unusual characters."""
-    if not OTHER.search(text):
-        return UNITS.findall(text.lower())
-    words = []
-    for run in text.replace("\n", " ").split(" "):
-        if OTHER.search(run):
-            words.append(run)
-        else:
-            words += UNITS.findall(run.lower())
-    return words
+def words_of(run: str) -> list[str]:
+    """The words in a run of text without spaces; it stays whole where it holds unusual characters."""
+    if OTHER.search(run):
+        return [run]
+    return [run.lower()] if run.isalpha() else UNITS.findall(run.lower())
 
 
 class Block:
@@ -54,23 +52,37 @@ class Block:
 
     def __init__(self, name: int):
         self.name, self.chars, self.numbers = name, 0, {}
-
-    def places(self, texts: list[str]) -> tuple[list[int], np.ndarray]:
+        self.runs: dict[str, bytes] = {}
+
+    def _learn(self, runs: list[str]) -> None:
+        if len(self.runs) > REMEMBERED:
+            self.runs.clear()
+        numbers = self.numbers
+        for run in runs:
+            if run not in self.runs:
+                found = [numbers.setdefault(w, len(numbers)) for w in words_of(run)]
+                self.runs[run] = struct.pack(f"<{len(found)}I", *found)
+
+    def places(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """How many words each text has, and the numbers of all their words."""
-        numbers, sizes, places = self.numbers, [], []
+        parts = []
         for text in texts:
-            words = words_of(text)
-            sizes.append(len(words))
-            places += [numbers.setdefault(w, len(numbers)) for w in words]
+            runs = text.replace("\n", " ").split(" ")
+            try:
+                found = [self.runs[r] for r in runs]
+            except KeyError:
+                self._learn(runs)
+                found = [self.runs[r] for r in runs]
+            parts.append(b"".join(found))
             self.chars += len(text)
-        return sizes, np.array(places, "<u4")
+        return np.array([len(p) // 4 for p in parts], np.int32), np.frombuffer(b"".join(parts), "<u4")
 
     @property
     def full(self) -> bool:
         return len(self.numbers) >= BLOCK_WORDS or self.chars >= BLOCK_CHARS
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, pa.Array, list[int], np.ndarray]]:
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, pa.Array, np.ndarray, np.ndarray]]:
     """Slices of the texts with their block: ids of the texts, words in each, and the word numbers."""
     name = TaskContext.get().partitionId() << 32
     block = Block(name)
@@ -117,7 +129,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([block.name]),
                 pa.array([len(block.numbers)], pa.int32()),
                 pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
-                pa.array([sizes], pa.list_(pa.int32())),
+                pa.ListArray.from_arrays(pa.array([0, len(sizes)], pa.int32()), sizes),
                 pa.array([packed(places)], pa.binary()),
             ],
             ["block", "known", "docs", "sizes", "places"],
@@ -228,11 +240,10 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         spaced = pa.array([f"{p} ".encode() if p is not None else b"" for p in pieces.to_pylist()], pa.binary())
         letters, starts = _binaries(spaced)
         for batch in batches:
-            ids, offsets = _binaries(batch.column("ids").fill_null(b""))
-            known = np.minimum(ids[offsets[0] : offsets[-1]].view("<u4"), len(pieces) - 1).astype(np.int64)
-            found, ends = copied(letters, starts, known)
-            texts = _binary_column(found, np.r_[0, ends][(offsets[1:] - offsets[0]) // 4])
-            yield pa.record_batch([*batch.columns, pc.binary_slice(texts, 0, -1).cast(pa.string())], [*batch.schema.names, "decoded"])
+            for first, data, offsets in text_slices(batch.column("ids")):
+                found, ends = copied(letters, starts, np.minimum(data.view("<u4"), len(pieces) - 1).astype(np.int64))
+                texts = pc.binary_slice(_binary_column(found, np.r_[0, ends][offsets[1:] // 4]), 0, -1).cast(pa.string())
+                yield pa.record_batch([*batch.slice(first, len(texts)).columns, texts], [*batch.schema.names, "decoded"])
 
     rows = encoded.drop("decoded")
     return rows.mapInArrow(decoded, StructType([*rows.schema.fields, StructField("decoded", StringType())]))

@@ -45,7 +45,7 @@ def test_blocks_end_when_they_are_full(monkeypatch):
     monkeypatch.setattr(word_ids, "BLOCK_WORDS", 5)
     block = word_ids.Block(0)
     sizes, places = block.places(["one two three " * 10, "three four"])
-    assert sizes == [30, 2] and places[-2:].tolist() == [2, 3] and not block.full
+    assert sizes.tolist() == [30, 2] and places[-2:].tolist() == [2, 3] and not block.full
     assert word_ids.unpacked(word_ids.packed(places)).tolist() == places.tolist()
     block.places(["five"])
     assert block.full
