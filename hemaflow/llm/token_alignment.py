@@ -5,15 +5,17 @@ groups hold one token of each with the same bytes. A table from the first vocabu
 knows these pairs beforehand, so they are counted in vectors as long as the vocabulary. Only the
 tokens of all other groups are linked pair by pair, and only those pairs are shuffled.
 
-Texts are read twice. The first time, every block of texts names its distinct pairs with the number
-of documents that hold them; summed over the blocks, these are the counts of the corpus. The second
-time, each block's texts meet the counts of the block's own pairs, so no task holds those of the corpus.
+Every task encodes each distinct word of its block of texts once. It stores the texts as word numbers
+with the words' tokens, and the block's distinct pairs with the number of texts that hold them. Summed
+over the blocks, these are the counts of the corpus. Each block's texts then meet the counts of the
+block's own pairs, so no task holds those of the corpus.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +25,54 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from hemaflow.llm.word_ids import copied, packed, unpacked
 from hemaflow.session import new_work_folder
 
-#: Texts of a task that share one list of pairs, in characters, and texts aligned at a time.
-BLOCK_CHARS = 1 << 25
+#: A block of texts ends at so many characters or distinct words.
+BLOCK_CHARS, BLOCK_WORDS = 1 << 25, 400_000
+#: Texts aligned at a time, in characters.
 SLICE_CHARS = 1 << 20
-#: Distinct words whose tokens a task remembers, and the longest one remembered.
-REMEMBERED, LONGEST = 500_000, 200
+
+COLUMNS = ["block", "pair", "texts", "slice", "docs", "sizes", "places", "a", "b"]
 
 #: Neither tokenizer joins what stands before such a space with what follows.
 BREAK = re.compile(r"(?<=\S) ")
 
 
+def _joined(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all pieces, and where each begins (and the last ends)."""
+    return np.frombuffer(b"".join(pieces), np.uint8), np.cumsum([0, *map(len, pieces)])
+
+
+class Tokens:
+    """The token ids of some words, one after another, and where each word begins (and the last ends)."""
+
+    def __init__(self, ids: np.ndarray, starts: np.ndarray):
+        self.ids, self.starts = ids, starts
+
+    @classmethod
+    def of(cls, lists: list[list[int]]) -> Tokens:
+        starts = np.cumsum([0, *map(len, lists)])
+        return cls(np.fromiter(chain.from_iterable(lists), np.int64, starts[-1]), starts)
+
+    @classmethod
+    def unpacked(cls, data: bytes) -> Tokens:
+        numbers = unpacked(data).astype(np.int64)
+        return cls(numbers[numbers[0] + 1 :], np.r_[0, np.cumsum(numbers[1 : numbers[0] + 1])])
+
+    def packed(self) -> bytes:
+        """Number of words, the number of tokens of each, and the ids."""
+        return packed(np.r_[len(self.starts) - 1, np.diff(self.starts), self.ids])
+
+    def with_(self, more: Tokens) -> Tokens:
+        return Tokens(np.r_[self.ids, more.ids], np.r_[self.starts, more.starts[1:] + self.starts[-1]])
+
+    def at(self, places: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at some places, and the number of ids of each text of so many words."""
+        ids, ends = copied(self.ids, self.starts, places)
+        return ids, np.diff(np.r_[0, ends][np.r_[0, np.cumsum(sizes)]])
+
+
 class Tokenizers:
     """A byte-level tokenizer (A) and a SentencePiece model (B), with the bytes of their tokens."""
 
@@ -62,46 +100,68 @@ class Tokenizers:
         #: For each token of A the token of B with the same bytes, or -1.
         self.same = np.array([ids.get(piece, -1) for piece in self.a_bytes])
         self.splits = not any("▁" in self.b.id_to_piece(i).lstrip("▁") for i in range(self.b.vocab_size()))
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def _encoded(self, words: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
-        """The ids of " " and each word; None where a tokenizer changes its bytes."""
-        found = self.a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)
-        for word, a, b in zip(words, found, self.b.encode(words, num_threads=1), strict=True):
-            b = b or [self.b.piece_to_id("▁")]  # the model puts no space before nothing
-            whole = f" {word}".encode()
-            fits = b"".join([self.b_bytes[i] for i in b]) == whole == b"".join([self.a_bytes[i] for i in a.ids])
-            yield (np.array(a.ids, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if fits else None
-
-    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        """Both tokenizers' ids of " " and each text; none for texts that are empty or whose bytes change."""
-        known = self.known
-        split = [(BREAK.split(t) if re.search(r"^ |\s ", t) else t.split(" ")) if self.splits else [t] for t in texts]
-        new = list({w for words in split for w in words if w not in known})
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list({w for words in split for w in words})
-        known.update(zip(new, self._encoded(new), strict=True))
-        ids = []
-        for text, words in zip(texts, split, strict=True):
-            parts = [known[w] for w in words]
-            ids.append((b"", b"") if not text or None in parts else (b"".join([p[0] for p in parts]), b"".join([p[1] for p in parts])))
-        for word in new:
-            if len(word) > LONGEST:
-                del known[word]
-        return ids
+        self.a_letters, self.b_letters = _joined(self.a_bytes), _joined(self.b_bytes)
+
+    def words(self, text: str) -> list[str]:
+        """The text cut before spaces, which are left out, where no token of either kind reaches across."""
+        if not text:
+            return []
+        if not self.splits:
+            return [text]
+        return BREAK.split(text) if re.search(r"^ |\s ", text) else text.split(" ")
+
+    def encode(self, words: list[str]) -> tuple[Tokens, Tokens, np.ndarray]:
+        """Both tokenizers' ids of " " and each word, and whether both keep the word's bytes."""
+        spaced = [f" {w}" for w in words]
+        a = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
+        # The model puts its own space before a text, but not before nothing.
+        b = [ids or [self.b.piece_to_id("▁")] for ids in self.b.encode(words, num_threads=1)]
+        whole, fits, tokens = [w.encode() for w in spaced], np.ones(len(words), bool), []
+        ends = np.cumsum([len(w) for w in whole])
+        for lists, (letters, starts) in ((a, self.a_letters), (b, self.b_letters)):
+            found = Tokens.of(lists)
+            data, token_ends = copied(letters, starts, found.ids)
+            data, word_ends = data.tobytes(), np.r_[0, token_ends][found.starts]
+            if data != b"".join(whole) or (word_ends[1:] != ends).any():
+                fits &= [data[i:j] == w for i, j, w in zip(word_ends[:-1].tolist(), word_ends[1:].tolist(), whole, strict=True)]
+            tokens.append(found)
+        return *tokens, fits
+
+
+class Block:
+    """Texts of one task with common word numbers, and the tokens of their words."""
+
+    def __init__(self, tokenizers: Tokenizers, name: int):
+        self.tokenizers, self.name, self.chars, self.numbers, self.slices = tokenizers, name, 0, {}, 0
+        self.a, self.b, self.fits = Tokens.of([]), Tokens.of([]), np.zeros(0, bool)
+
+    def add(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, Tokens, Tokens]:
+        """Words in each text, the numbers of all of them, and the tokens of the words not seen before.
+
+        Texts with a word whose bytes change have no words.
+        """
+        numbers, known = self.numbers, len(self.numbers)
+        places = [np.array([numbers.setdefault(w, len(numbers)) for w in self.tokenizers.words(t)], "<u4") for t in texts]
+        a, b, fits = self.tokenizers.encode(list(islice(numbers, known, None)))
+        self.a, self.b, self.fits = self.a.with_(a), self.b.with_(b), np.r_[self.fits, fits]
+        places = [p if self.fits[p].all() else p[:0] for p in places]
+        self.chars += sum(map(len, texts))
+        self.slices += 1
+        return np.array([len(p) for p in places], np.int32), np.concatenate(places), a, b
+
+    @property
+    def full(self) -> bool:
+        return len(self.numbers) >= BLOCK_WORDS or self.chars >= BLOCK_CHARS
 
 
 class Aligned:
-    """The groups and links of some texts, text by text.
+    """The groups and links of some texts, text by text, from the tokens of their words.
 
     ``pairs`` names each link that is not one of equal tokens by A's id times 2^32 plus B's.
     """
 
-    def __init__(self, tokenizers: Tokenizers, texts: list[str]):
-        ids = tokenizers.encode(texts)
-        self.a, self.b = (np.frombuffer(b"".join([i[k] for i in ids]), "<u4").astype(np.int64) for k in (0, 1))
-        self.n_a, self.n_b = (np.array([len(i[k]) // 4 for i in ids], np.int64) for k in (0, 1))
+    def __init__(self, tokenizers: Tokenizers, sizes: np.ndarray, places: np.ndarray, a: Tokens, b: Tokens):
+        (self.a, self.n_a), (self.b, self.n_b) = a.at(places, sizes), b.at(places, sizes)
         a_size, b_size = tokenizers.a_size[self.a], tokenizers.b_size[self.b]
         a_end, b_end = np.cumsum(a_size), np.cumsum(b_size)
         a_begin, b_begin = a_end - a_size, b_end - b_size
@@ -109,8 +169,8 @@ class Aligned:
         self.a_closes = b_end[meets] == a_end
         self.b_closes = np.zeros(len(self.b), bool)
         self.b_closes[meets[self.a_closes]] = True
-        text = np.repeat(np.arange(len(texts)), self.n_a)
-        self.n_groups = np.bincount(text[self.a_closes], minlength=len(texts))
+        text = np.repeat(np.arange(len(sizes)), self.n_a)
+        self.n_groups = np.bincount(text[self.a_closes], minlength=len(sizes))
 
         equal = self.a_closes & (b_begin[meets] == a_begin) & (tokenizers.same[self.a] == self.b[meets])
         rest = np.flatnonzero(~equal)
@@ -155,6 +215,12 @@ def _slices(texts: Iterator[str | None]) -> Iterator[list[str]]:
         yield slice_
 
 
+def _summed(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys with the sums of their counts."""
+    keys, which = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+    return keys, np.bincount(which, np.concatenate([f[1] for f in found]), len(keys)).astype(np.int64)
+
+
 def _per_text(keys: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, and in how many texts each is."""
     order = np.lexsort((texts, keys))
@@ -163,48 +229,56 @@ def _per_text(keys: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.unique(keys[new], return_counts=True)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The batches of a task with the block that each belongs to."""
-    block, chars = TaskContext.get().partitionId() << 32, 0
-    for batch in batches:
-        for at in range(0, len(batch), 1000):
-            part = batch.slice(at, 1000)
-            yield block, part
-            chars += part.column("text").nbytes
-            if chars >= BLOCK_CHARS:
-                block, chars = block + 1, 0
-
+def _aligned_blocks(byte_level_file: str, model_file: str):
+    def rows(doc: pa.DataType, count: int, **columns: object) -> pa.RecordBatch:
+        """``count`` rows with these columns and nothing in the others."""
+        types = [pa.int64()] * 3 + [pa.int32(), pa.list_(doc), pa.list_(pa.int32())] + [pa.binary()] * 3
+        schema = pa.schema(zip(COLUMNS, types, strict=True))
+        return pa.record_batch([columns.get(f.name, pa.nulls(count, f.type)) for f in schema], schema=schema)
 
-def _pairs(byte_level_file: str, model_file: str):
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = Tokenizers(byte_level_file, model_file)
         vector = np.zeros(len(tokenizers.same), np.int64)
-        block, found = None, []
+        block, found = Block(tokenizers, TaskContext.get().partitionId() << 32), []
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            keys, which = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-            return keys, np.bincount(which, np.concatenate([f[1] for f in found]), len(keys)).astype(np.int64)
+        def pairs() -> pa.RecordBatch:
+            keys, texts = _summed(found)
+            return rows(doc, len(keys), block=np.full(len(keys), block.name), pair=keys, texts=texts)
 
-        def rows(block: int | None, keys: np.ndarray, texts: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch([pa.array([block] * len(keys), pa.int64()), keys, texts], ["block", "pair", "texts"])
-
-        for current, batch in _blocks(batches):
-            if current != block and found:
-                yield rows(block, *merged())
-                found = []
-            block = current
+        doc = None
+        for batch in batches:
+            doc, row = batch.column("doc").type, 0
             for texts in _slices(t.as_py() for t in batch.column("text")):
-                aligned = Aligned(tokenizers, texts)
+                sizes, places, a, b = block.add(texts)
+                aligned = Aligned(tokenizers, sizes, places, block.a, block.b)
                 ids, count = _per_text(aligned.equal, aligned.equal_text)
                 vector[ids] += count
                 found.append(_per_text(aligned.pairs, aligned.pair_text))
-            if len(found) > 20:
-                found = [merged()]
+                if len(found) > 20:
+                    found = [_summed(found)]
+                docs = batch.column("doc").slice(row, len(texts))
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), column) for column in (docs, pa.array(sizes))]
+                data = {"places": packed(places), "a": a.packed(), "b": b.packed()}
+                yield rows(
+                    doc,
+                    1,
+                    block=pa.array([block.name]),
+                    slice=pa.array([block.slices], pa.int32()),
+                    docs=lists[0],
+                    sizes=lists[1],
+                    **{name: pa.array([value]) for name, value in data.items()},
+                )
+                row += len(texts)
+                if block.full:
+                    yield pairs()
+                    block, found = Block(tokenizers, block.name + 1), []
         if found:
-            yield rows(block, *merged())
-        yield rows(None, np.flatnonzero(vector), vector[vector > 0])
+            yield pairs()
+        if vector.any():
+            # Pairs of equal tokens belong to no block: one count for each token of A.
+            yield rows(doc, np.count_nonzero(vector), pair=np.flatnonzero(vector), texts=vector[vector > 0])
 
-    return pairs
+    return blocks
 
 
 def _measured(byte_level_file: str, model_file: str, equal_counts: np.ndarray, highest: np.ndarray):
@@ -214,19 +288,18 @@ def _measured(byte_level_file: str, model_file: str, equal_counts: np.ndarray, h
         tokenizers = Tokenizers(byte_level_file, model_file)
         order = np.argsort(pairs := counts.column("pair").to_numpy())
         pairs, counts = np.r_[pairs[order], -1], np.r_[counts.column("count").to_numpy()[order], 0]
-        batches, row = [], 0
-        for slice_ in _slices(t.as_py() for t in texts.column("text")):
-            aligned, size = Aligned(tokenizers, slice_), len(slice_)
-            at = np.searchsorted(pairs[:-1], aligned.pairs)
-            if (pairs[at] != aligned.pairs).any():
-                raise RuntimeError("the documents came in another order when they were read again; store them first")
+        a, b, batches = Tokens.of([]), Tokens.of([]), []
+        for row in np.argsort(texts.column("slice").to_numpy()).tolist():
+            docs, sizes, places, new_a, new_b = (texts.column(c)[row] for c in ("docs", "sizes", "places", "a", "b"))
+            a, b = a.with_(Tokens.unpacked(new_a.as_py())), b.with_(Tokens.unpacked(new_b.as_py()))
+            aligned = Aligned(tokenizers, sizes.values.to_numpy(), unpacked(places.as_py()).astype(np.int64), a, b)
             ids = np.r_[aligned.equal, aligned.pairs >> 32]
-            count = np.r_[equal_counts[aligned.equal], counts[at]]
-            text = np.r_[aligned.equal_text, aligned.pair_text]
+            count = np.r_[equal_counts[aligned.equal], counts[np.searchsorted(pairs[:-1], aligned.pairs)]]
+            text, size = np.r_[aligned.equal_text, aligned.pair_text], len(docs.values)
             sums = np.zeros(size, np.int64)
             np.add.at(sums, text, count)
             columns = [
-                texts.column("doc").slice(row, size).combine_chunks(),
+                docs.values,
                 aligned.n_a,
                 aligned.n_b,
                 aligned.n_groups,
@@ -236,7 +309,6 @@ def _measured(byte_level_file: str, model_file: str, equal_counts: np.ndarray, h
                 pa.array(aligned.groups(), pa.string()),
             ]
             batches.append(pa.record_batch(columns, ["doc", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]))
-            row += size
         return pa.Table.from_batches(batches)
 
     return measured
@@ -254,20 +326,21 @@ def align_tokens(
 
     Texts that are null or empty or whose bytes a tokenizer changes have no tokens: zeros and an empty
     ``groups``. Repeated rows count as documents each. Other columns are ignored, an empty table gives no
-    rows. The documents are read twice, so they must come from stored files or a checkpoint.
+    rows.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(f"`{id_column}`").alias("doc"), F.col(f"`{text_column}`").cast("string").alias("text"))
     id_type = texts.schema["doc"].dataType.simpleString()
-    folder = new_work_folder(spark, "token-pairs")
-    texts.mapInArrow(_pairs(byte_level_file, model_file), "block long, pair long, texts long").write.parquet(folder)
-    pairs = spark.read.schema("block long, pair long, texts long").parquet(folder)
+    schema = f"block long, pair long, texts long, slice int, docs array<{id_type}>, sizes array<int>, places binary, a binary, b binary"
+    folder = new_work_folder(spark, "aligned-blocks")
+    texts.mapInArrow(_aligned_blocks(byte_level_file, model_file), schema).write.parquet(folder)
+    blocks = spark.read.schema(schema).parquet(folder)
 
     size = Tokenizer.from_file(byte_level_file).get_vocab_size(with_added_tokens=True)
     equal_counts = np.zeros(size, np.int64)
-    for pair, count in pairs.where("block is null").groupBy("pair").agg(F.sum("texts")).collect():  # the vocabulary at most
+    for pair, count in blocks.where("block is null").groupBy("pair").agg(F.sum("texts")).collect():  # the vocabulary at most
         equal_counts[pair] = count
-    irregular = pairs.where("block is not null")
+    irregular = blocks.where("block is not null and pair is not null")
     highest = equal_counts.copy()
     sums = irregular.groupBy("pair").agg(F.sum("texts").alias("count"))
     for a, count in sums.groupBy(F.shiftright("pair", 32)).agg(F.max("count")).collect():  # the vocabulary at most
@@ -275,12 +348,8 @@ def align_tokens(
 
     counted = irregular.select("block", "pair", F.sum("texts").over(Window.partitionBy("pair")).alias("count"))
 
-    def with_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, part in _blocks(batches):
-            yield pa.record_batch([pa.array(np.full(len(part), block)), *part.columns], ["block", "doc", "text"])
-
-    dealt = texts.mapInArrow(with_block, f"block long, doc {id_type}, text string")
-    found = dealt.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+    numbered = blocks.where("slice is not null").drop("pair", "texts")
+    found = numbered.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
         _measured(byte_level_file, model_file, equal_counts, highest),
         f"doc {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string",
     )
