@@ -20,7 +20,7 @@ from hemaflow.llm.token_alignment import align_tokens
 from hemaflow.llm.url_filter import ALLOWED, BLOCKED, RULES, judge_urls, train_url_model
 from hemaflow.llm.warc import read_archive, write_archive
 from hemaflow.llm.whitening import whiten
-from hemaflow.llm.word_ids import decode_ids, encode_texts
+from hemaflow.llm.word_ids import encode_texts
 from hemaflow.session import cut_lineage, new_work_folder
 from hemaflow.sources.tables import table_path
 
@@ -123,8 +123,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_level_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of word-level tokens, with checksums of its ids and of the text that they decode to."""
-    encoded = encode_texts(stored(spark, folder, "documents"), tokenizer_file())
-    return decode_ids(encoded, tokenizer_file()).select(
+    return encode_texts(stored(spark, folder, "documents"), tokenizer_file()).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

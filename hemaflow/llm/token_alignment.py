@@ -29,9 +29,9 @@ from hemaflow.llm.word_ids import copied, packed, unpacked
 from hemaflow.session import new_work_folder
 
 #: A block of texts ends at so many characters or distinct words.
-BLOCK_CHARS, BLOCK_WORDS = 1 << 25, 400_000
+BLOCK_CHARS, BLOCK_WORDS = 1 << 25, 200_000
 #: Texts aligned at a time, in characters.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 
 COLUMNS = ["block", "pair", "texts", "slice", "docs", "sizes", "places", "a", "b"]
 

@@ -34,7 +34,7 @@ BLOCK_CHARS = 1 << 25
 #: Texts whose word numbers are compressed together, in characters.
 SLICE_CHARS = 1 << 20
 #: Runs of text whose words a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 #: Characters of a text whose words cannot be told apart here: those that the tokenizer may compose, and special tokens.
 OTHER = re.compile(r"[^\t\n\r\x20-\x7e¡-¬®-įı-ɏ]|<\|")
@@ -187,26 +187,46 @@ def _binary_column(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
 
 
-def _joined(texts: pa.Table, words: pa.Table) -> pa.Table:
-    """The texts of a block with the ids of every word put in its places."""
-    if max(texts.column("known").to_pylist(), default=0) != len(words):
-        raise RuntimeError("the documents came in another order when they were read again; store them first")
-    words = words.take(np.argsort(words.column("number").to_numpy()))
-    ids, offsets = _binaries(words.column("ids").combine_chunks())
-    ids, offsets = ids.view("<u4"), offsets // 4
-    schema = pa.schema([("doc", texts.schema.field("docs").type.value_type), ("ids", pa.binary())])
-    batches = []
-    for row in range(len(texts)):
-        docs, sizes, places = (texts.column(c)[row] for c in ("docs", "sizes", "places"))
-        found, ends = copied(ids, offsets, unpacked(places.as_py()).astype(np.int64))
-        ends = np.r_[0, ends][np.cumsum(sizes.values.to_numpy())] * 4
-        batches.append(pa.record_batch([docs.values, _binary_column(found, ends)], schema=schema))
-    return pa.Table.from_batches(batches, schema)
+class Vocabulary:
+    """The tokenizer's pieces by id, special tokens too, for decoding. Ids without a piece decode to nothing."""
+
+    def __init__(self, tokenizer_file: str):
+        ids = Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=True)
+        pieces = [b""] * (max(ids.values()) + 2)
+        for piece, i in ids.items():
+            pieces[i] = f"{piece} ".encode()
+        self.letters, self.starts = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum([0, *map(len, pieces)])
+
+    def decoded(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts of ids that end at ``ends``: each id is joined with its piece, one space stands between pieces."""
+        found, piece_ends = copied(self.letters, self.starts, np.minimum(ids, len(self.starts) - 2).astype(np.int64))
+        return pc.binary_slice(_binary_column(found, np.r_[0, piece_ends][ends]), 0, -1).cast(pa.string())
+
+
+def _joined(vocabulary: Vocabulary):
+    def joined(texts: pa.Table, words: pa.Table) -> pa.Table:
+        """The texts of a block with the ids of every word put in its places, and what the ids decode to."""
+        if max(texts.column("known").to_pylist(), default=0) != len(words):
+            raise RuntimeError("the documents came in another order when they were read again; store them first")
+        words = words.take(np.argsort(words.column("number").to_numpy()))
+        ids, offsets = _binaries(words.column("ids").combine_chunks())
+        ids, offsets = ids.view("<u4"), offsets // 4
+        schema = pa.schema([("doc", texts.schema.field("docs").type.value_type), ("ids", pa.binary()), ("decoded", pa.string())])
+        batches = []
+        for row in range(len(texts)):
+            docs, sizes, places = (texts.column(c)[row] for c in ("docs", "sizes", "places"))
+            found, ends = copied(ids, offsets, unpacked(places.as_py()).astype(np.int64))
+            ends = np.r_[0, ends][np.cumsum(sizes.values.to_numpy())]
+            batches.append(pa.record_batch([docs.values, _binary_column(found, ends * 4), vocabulary.decoded(found, ends)], schema=schema))
+        return pa.Table.from_batches(batches, schema)
+
+    return joined
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per document its token ids as little-endian 32-bit numbers: (``id_column``, ids).
+    """Per document (``id_column``, ids, decoded): its token ids, and the text that they decode to.
 
+    ``ids`` holds little-endian 32-bit numbers; ``decode_ids`` tells how they are decoded.
     No special tokens are put around a text; those written in it count. A null text is empty and has no
     ids. Repeated rows and rows with a null id are encoded each; other columns are ignored; an empty
     table gives no rows. The documents are read twice, so they must come from stored files or a
@@ -216,17 +236,12 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
     id_type = texts.schema["doc"].dataType.simpleString()
     words = word_table(texts.mapInArrow(_dictionary, "block long, number int, word string"), tokenizer_file)
     numbered = texts.mapInArrow(_texts, f"block long, known int, docs array<{id_type}>, sizes array<int>, places binary")
-    found = numbered.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_joined, f"doc {id_type}, ids binary")
+    found = numbered.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
+        _joined(Vocabulary(tokenizer_file)), f"doc {id_type}, ids binary, decoded string"
+    )
     return found.withColumnRenamed("doc", id_column)
 
 
-def vocabulary(tokenizer_file: str) -> pa.Array:
-    """The tokenizer's pieces by id, special tokens too; null where no piece has the id, as at the very end."""
-    ids = Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=True)
-    by_id = {i: piece for piece, i in ids.items()}
-    return pa.array([by_id.get(i) for i in range(max(by_id) + 2)], pa.string())
-
-
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """The text of each row's ``ids`` as a new column ``decoded``, in place of any column of that name.
 
@@ -234,15 +249,12 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     order with one space between them, which is how a tokenizer without a decoder of its own decodes.
     Ids without a piece are left out. Null or empty ids give an empty text.
     """
-    pieces = vocabulary(tokenizer_file)
+    vocabulary = Vocabulary(tokenizer_file)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spaced = pa.array([f"{p} ".encode() if p is not None else b"" for p in pieces.to_pylist()], pa.binary())
-        letters, starts = _binaries(spaced)
         for batch in batches:
             for first, data, offsets in text_slices(batch.column("ids")):
-                found, ends = copied(letters, starts, np.minimum(data.view("<u4"), len(pieces) - 1).astype(np.int64))
-                texts = pc.binary_slice(_binary_column(found, np.r_[0, ends][offsets[1:] // 4]), 0, -1).cast(pa.string())
+                texts = vocabulary.decoded(data.view("<u4"), offsets[1:] // 4)
                 yield pa.record_batch([*batch.slice(first, len(texts)).columns, texts], [*batch.schema.names, "decoded"])
 
     rows = encoded.drop("decoded")

@@ -17,7 +17,9 @@ def check(docs, id_column="doc_id"):
     for r in docs.select(id_column, "text").collect():
         ids = tokenizer.encode(r.text or "", add_special_tokens=False).ids
         expected.append((r[0], ids, tokenizer.decode(ids, skip_special_tokens=False)))
-    found = decode_ids(encode_texts(docs, FILE, id_column), FILE).collect()
+    encoded = encode_texts(docs, FILE, id_column)
+    found = encoded.collect()
+    assert sorted(map(str, decode_ids(encoded.drop("decoded"), FILE).collect())) == sorted(map(str, found))
     assert sorted(map(str, expected)) == sorted(str((r[0], np.frombuffer(r.ids, "<u4").tolist(), r.decoded)) for r in found)
 
 
