@@ -350,3 +350,19 @@ def monthly_donation_forecast(spark, base_dir):
 
 def donor_return_propensity(spark, base_dir):
     return propensity.donor_return_propensity(_visits(spark, base_dir))
+
+
+def forecast_backtest(spark, base_dir):
+    return forecast.forecast_backtest(_facts(spark, base_dir), _lookup(spark, base_dir))
+
+
+def forecast_errors(spark, base_dir):
+    return forecast.forecast_errors(forecast_backtest(spark, base_dir))
+
+
+def return_score_backtest(spark, base_dir):
+    return propensity.return_score_backtest(_visits(spark, base_dir))
+
+
+def return_score_quality(spark, base_dir):
+    return propensity.return_score_quality(return_score_backtest(spark, base_dir))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from hemaflow.operators.frames import empty_like
 from hemaflow.operators.lookup import attach_region
 from hemaflow.plans.facility import add0, current_rows, newest_day
+from hemaflow.session import cut_lineage
 
 FORECAST_SCHEMA = (
     "series_type string, series string, month_end date, horizon int, forecast double, "
@@ -120,3 +121,54 @@ def monthly_donation_forecast(
         "trend",
         "seasonal_index",
     )
+
+
+BACKTEST_SCHEMA = "state string, month_end date, actual bigint, last_year bigint, forecast double"
+
+
+def forecast_backtest(raw: DataFrame, lookup: DataFrame, months: int = 12) -> DataFrame:
+    """The forecast of the newest complete months, made without them, beside the counts and those a year earlier.
+
+    One row per series and month, for the nation (null ``state``) and every region with counts before
+    those months. Months without counts are 0, and so is the forecast of a region long silent.
+    """
+    spark = raw.sparkSession
+    newest = newest_day(raw)
+    if newest is None:
+        return empty_like(spark, BACKTEST_SCHEMA)
+    complete = (newest + dt.timedelta(days=1)).replace(day=1)  # the day after the newest complete month
+    first = complete.year * 12 + complete.month - 1 - months
+    history_end = dt.date(first // 12, first % 12 + 1, 1) - dt.timedelta(days=1)
+
+    sums = cut_lineage(monthly_series(raw, lookup).withColumnRenamed("series", "state"))
+    series = sums.where(F.col("month_index") < first).select("series_type", "state").distinct()
+    held_out = series.withColumn("month_index", F.explode(F.sequence(F.lit(first), F.lit(first + months - 1))))
+    predicted = monthly_donation_forecast(raw, lookup, months, history_end).select(
+        "series_type", F.col("series").alias("state"), (F.lit(first - 1) + F.col("horizon")).alias("month_index"), "forecast"
+    )
+
+    def counted(months_later: int, name: str) -> DataFrame:
+        return sums.select("series_type", "state", (F.col("month_index") + months_later).alias("month_index"), F.col("donations").alias(name))
+
+    rows = held_out
+    for part in (counted(0, "actual"), counted(12, "last_year"), predicted):
+        part = part.withColumnsRenamed({"series_type": "_type", "state": "_state", "month_index": "_month"})
+        same = (F.col("series_type") == F.col("_type")) & (F.col("month_index") == F.col("_month")) & F.col("state").eqNullSafe(F.col("_state"))
+        rows = rows.join(part, same, "left").drop("_type", "_state", "_month")
+    month_start = F.make_date((F.col("month_index") / 12).cast("int"), (F.col("month_index") % 12 + 1).cast("int"), F.lit(1))
+    return rows.select(
+        "state",
+        F.last_day(month_start).alias("month_end"),
+        F.coalesce("actual", F.lit(0)).cast("bigint").alias("actual"),
+        F.coalesce("last_year", F.lit(0)).cast("bigint").alias("last_year"),
+        F.coalesce("forecast", F.lit(0.0)).alias("forecast"),
+    )
+
+
+def forecast_errors(backtest: DataFrame) -> DataFrame:
+    """Per series the summed absolute errors of the forecast and of last year's counts, and the counts themselves."""
+    return backtest.groupBy("state").agg(
+        F.sum("actual").alias("actual"),
+        F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("forecast_error"),
+        F.sum(F.abs(F.col("last_year") - F.col("actual"))).cast("bigint").alias("last_year_error"),
+    )

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from hemaflow.functions.donors import PLACEHOLDER_DONOR
 from hemaflow.operators.frames import empty_like
+from hemaflow.operators.ranking import ranking_quality
 from hemaflow.plans.retention import eligible_visits, newest_eligible_day
 from hemaflow.session import cut_lineage
 
@@ -141,9 +142,16 @@ def donor_return_propensity(visits: DataFrame, horizon_months: int = 12, active_
     histories = cut_lineage(
         donor_histories(_eligible_people(visits), {"train": cutoff, "now": newest}, (cutoff, newest))
     )
-    # Every optimiser iteration passes over the training set: keep it for the fit.
-    train = features_at(histories, "train", cutoff, active_months).persist(StorageLevel.MEMORY_AND_DISK)
     current = features_at(histories.drop("label"), "now", newest, active_months)
+    return scored_by_history(features_at(histories, "train", cutoff, active_months), current).select(
+        "donor_id", "last_visit", "recency_days", "visits_12m", "visits_36m", "visits", "propensity"
+    )
+
+
+def scored_by_history(train: DataFrame, current: DataFrame) -> DataFrame:
+    """``current`` donors with the ``propensity`` that a model of the labelled ``train`` donors gives them."""
+    # Every optimiser iteration passes over the training set: keep it for the fit.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         seen = train.agg(F.count("*").alias("donors"), F.coalesce(F.sum("label"), F.lit(0)).alias("returned")).first()
         if 0 < seen["returned"] < seen["donors"]:
@@ -153,6 +161,47 @@ def donor_return_propensity(visits: DataFrame, horizon_months: int = 12, active_
             scored = current.withColumn("propensity", F.lit((seen["returned"] + 1) / (seen["donors"] + 2)))
     finally:
         train.unpersist()
-    return scored.select(
-        "donor_id", "last_visit", "recency_days", "visits_12m", "visits_36m", "visits", "propensity"
+    return scored
+
+
+def return_score_backtest(visits: DataFrame, horizon_months: int = 12) -> DataFrame:
+    """The score as it would have been a year ago, beside who really came back since.
+
+    One row per donor with an eligible visit in the ``horizon_months`` up to the cutoff, which lies as
+    many months before the newest eligible day: ``donor_id``, ``days_since`` the last visit up to the cutoff, ``returned``
+    and ``score``. Training and scoring only see visits up to the cutoff. The placeholder donor is
+    scored like any donor, but the model doesn't learn from it.
+    """
+    newest = newest_eligible_day(visits)
+    if newest is None:
+        return empty_like(visits.sparkSession, "donor_id string, days_since int, returned boolean, score double")
+    cutoff = add_months(newest, -horizon_months)
+    earlier = add_months(cutoff, -horizon_months)
+    eligible = eligible_visits(visits)
+    past = eligible.where(F.col("visit_date") <= F.lit(cutoff))
+    histories = cut_lineage(donor_histories(past, {"train": earlier, "now": cutoff}, (earlier, cutoff)))
+    train = features_at(histories.where(F.col("donor_id") != PLACEHOLDER_DONOR), "train", earlier)
+    current = features_at(histories.drop("label"), "now", cutoff).where(F.col("last_visit") >= F.lit(earlier))
+    back = eligible.where(F.col("visit_date") > F.lit(cutoff)).select("donor_id", F.lit(True).alias("back")).distinct()
+    return (
+        scored_by_history(train, current)
+        .join(back, "donor_id", "left")
+        .select(
+            "donor_id",
+            F.col("recency_days").alias("days_since"),
+            F.coalesce("back", F.lit(False)).alias("returned"),
+            # Sums in another order change the last digits, which say nothing.
+            F.round("propensity", 9).alias("score"),
+        )
     )
+
+
+def return_score_quality(backtest: DataFrame) -> DataFrame:
+    """How well the score, and the days since the last visit alone, rank the donors who returned: one row each.
+
+    ``quality`` is the chance that a returned donor ranks above another one; more recent visits rank higher.
+    """
+    backtest = cut_lineage(backtest)
+    rankings = {"score": F.col("score"), "days_since": -F.col("days_since")}
+    rows = [(name, ranking_quality(backtest, ranking, "returned")) for name, ranking in rankings.items()]
+    return backtest.sparkSession.createDataFrame(rows, "ranking string, quality double")

@@ -15,23 +15,22 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemaflow.operators.frames import empty_like
-from hemaflow.plans.facility import newest_day
-from hemaflow.plans.geography import map_table_from_totals
-from hemaflow.plans.regions import trailing_region_totals
+from hemaflow.operators.scalars import scalar
+from hemaflow.plans.facility import REPORT_MEASURES, current_rows, newest_day
+from hemaflow.plans.geography import region_map_table
 from hemaflow.plans.retention import (
     LATEST_CROSSTAB_SCHEMA,
-    donor_day_summary,
+    donor_day_summary_of,
+    eligible_visits,
     latest_day_crosstab_from,
-    newest_eligible_day,
     retention_from_counts,
-    visits_per_donor,
 )
 from hemaflow.plans.trends import monthly_daily_average
+from hemaflow.session import cut_lineage
 from hemaflow.streaming.changelog import path_has_files
 
 LOG = logging.getLogger(__name__)
@@ -70,25 +69,21 @@ def daily_report(
     run_id = now.strftime("%Y%m%dT%H%M%S%f")
     run_dir = f"{out_dir.rstrip('/')}/runs/{run_id}"
 
-    facility_day = newest_day(facts)
-    visit_day = newest_eligible_day(visits)
+    # The snapshot: each input is read once, and all four reports work on what was stored of it.
+    current = cut_lineage(current_rows(facts, REPORT_MEASURES))
+    donors = cut_lineage(eligible_visits(visits).groupBy("donor_id", "visit_date", "donor_age").agg(F.count("*").alias("visits")))
+    regions, boundaries = cut_lineage(lookup), cut_lineage(shapes)
+    facility_day, visit_day = newest_day(current), scalar(donors, F.max("visit_date"))
 
-    # A report whose input has no current rows (or no eligible visits) is published empty.
-    map_table = map_table_from_totals(trailing_region_totals(facts, lookup), shapes)
+    lifetimes = donors.groupBy("donor_id").agg(F.sum("visits").alias("donation_count"))
     tables: dict[str, DataFrame] = {
-        "region_map_table": map_table if facility_day is not None else map_table.limit(0),
-        "monthly_daily_average": monthly_daily_average(facts),
+        "region_map_table": region_map_table(current, regions, boundaries),
+        "monthly_daily_average": monthly_daily_average(current),
+        "retention_breakdown": retention_from_counts(lifetimes),
+        "latest_day_crosstab": empty_like(spark, LATEST_CROSSTAB_SCHEMA)
+        if visit_day is None
+        else latest_day_crosstab_from(donor_day_summary_of(donors, visit_day), visit_day),
     }
-    summary_table = None
-    if visit_day is not None:
-        # Shared by both visit reports: one pass over the visits, kept for the run.
-        summary_table = donor_day_summary(visits, visit_day).persist(StorageLevel.MEMORY_AND_DISK)
-        counts = summary_table.select("donor_id", F.col("lifetime").alias("donation_count"))
-        tables["retention_breakdown"] = retention_from_counts(counts)
-        tables["latest_day_crosstab"] = latest_day_crosstab_from(summary_table, visit_day)
-    else:
-        tables["retention_breakdown"] = retention_from_counts(visits_per_donor(visits)).limit(0)
-        tables["latest_day_crosstab"] = empty_like(spark, LATEST_CROSSTAB_SCHEMA)
 
     data_dates = {
         "region_map_table": facility_day,
@@ -96,16 +91,10 @@ def daily_report(
         "retention_breakdown": visit_day,
         "latest_day_crosstab": visit_day,
     }
-    try:
-        if summary_table is not None:
-            summary_table.count()
-        # The four tables are independent: submit their jobs together so Spark can overlap them.
-        with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
-            counts = dict(zip(REPORTS, pool.map(lambda n: _write(tables[n], f"{run_dir}/{n}"), REPORTS)))
-        rows = [(name, data_dates[name], counts[name]) for name in REPORTS]
-    finally:
-        if summary_table is not None:
-            summary_table.unpersist()
+    # The four tables are independent: submit their jobs together so Spark can overlap them.
+    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+        counts = dict(zip(REPORTS, pool.map(lambda n: _write(tables[n], f"{run_dir}/{n}"), REPORTS), strict=True))
+    rows = [(name, data_dates[name], counts[name]) for name in REPORTS]
 
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/commits/{run_id}")

@@ -129,13 +129,15 @@ def _per_donor_band_counts(eligible: DataFrame, on_day: dt.date | None = None) -
 
     The age band is computed once per row in a projection, so the nine
     per-band counts compare a small integer instead of re-evaluating the band.
+    A row stands for one visit, or for as many as its column ``visits`` says.
     """
     band = AGE_BANDS.ordinal("donor_age")
     if on_day is not None:
         band = F.when(F.col("visit_date") == F.lit(on_day), band)
-    banded = eligible.select("donor_id", band.alias("_band"))
-    aggs = [F.count(F.lit(1)).alias("lifetime")]
-    aggs += [F.count_if(F.col("_band") == i).alias(f"age{i}") for i in range(1, len(AGE_BANDS.labels) + 1)]
+    visits = F.col("visits") if "visits" in eligible.columns else F.lit(1)
+    banded = eligible.select("donor_id", band.alias("_band"), visits.cast("bigint").alias("_visits"))
+    aggs = [F.sum("_visits").alias("lifetime")]
+    aggs += [F.sum(F.when(F.col("_band") == i, F.col("_visits")).otherwise(0)).alias(f"age{i}") for i in range(1, len(AGE_BANDS.labels) + 1)]
     return banded.groupBy("donor_id").agg(*aggs)
 
 
@@ -163,6 +165,11 @@ def donor_day_summary(visits: DataFrame, day: dt.date) -> DataFrame:
     return _per_donor_band_counts(eligible_visits(visits), on_day=day)
 
 
+def donor_day_summary_of(counted: DataFrame, day: dt.date) -> DataFrame:
+    """The same from eligible visits already counted: ``donor_id``, ``visit_date``, ``donor_age`` and ``visits``."""
+    return _per_donor_band_counts(counted, on_day=day)
+
+
 def latest_day_crosstab_from(summary: DataFrame, day: dt.date) -> DataFrame:
     """The cross-tab of ``day`` from a :func:`donor_day_summary` table."""
     spark = summary.sparkSession
@@ -420,7 +427,7 @@ def distinct_donor_count(visits: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_if(is_eligible("donor_age")).alias("eligible_rows")
     )
     return per_donor.agg(
-        F.sum("rows").cast("bigint").alias("rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("donors"),
         F.coalesce(F.sum("eligible_rows"), F.lit(0)).cast("bigint").alias("eligible_rows"),
         F.count_if(F.col("eligible_rows") > 0).alias("eligible_donors"),

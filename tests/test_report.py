@@ -47,14 +47,43 @@ def test_uncommitted_run_is_not_read(spark, tmp_path):
     assert report.latest_committed_run(spark, out) is None
 
 
-def test_report_over_empty_inputs(spark, tmp_path):
-    from tests.fixtures import FACILITY_SCHEMA, SHAPES_SCHEMA, VISITS_SCHEMA
-
-    facts = spark.createDataFrame([], FACILITY_SCHEMA)
-    visits = spark.createDataFrame([], VISITS_SCHEMA)
-    lookup = spark.createDataFrame([], "hospital string, state string")
-    shapes = spark.createDataFrame([], SHAPES_SCHEMA)
-    run = report.daily_report(spark, facts, visits, lookup, shapes, str(tmp_path / "r"))
+def test_report_over_empty_facts_and_visits_keeps_its_fixed_rows(spark, data_dir, tmp_path):
+    base = os.path.join(data_dir, "sf0.01")
+    facts, visits = tables.facility_daily(spark, base).limit(0), tables.donor_visits(spark, base).limit(0)
+    lookup, shapes = tables.facility_region(spark, base), tables.region_shapes(spark, base)
+    out = str(tmp_path / "r")
+    run = report.daily_report(spark, facts, visits, lookup, shapes, out)
     rows = {r.report: r for r in run.manifest.collect()}
     assert all(r.data_date is None for r in rows.values())
-    assert all(r.row_count == 0 for r in rows.values())
+    boundaries = geography.map_boundaries(shapes).count()
+    assert {name: r.row_count for name, r in rows.items()} == {
+        "region_map_table": boundaries,
+        "monthly_daily_average": 0,
+        "retention_breakdown": 4,
+        "latest_day_crosstab": 0,
+    }
+    assert {r.donors for r in report.read_report(spark, out, "retention_breakdown").collect()} == {0}
+
+
+def test_report_reads_each_input_once(spark, data_dir, tmp_path):
+    base = os.path.join(data_dir, "sf0.001")
+    reads = {name: spark.sparkContext.accumulator(0) for name in ("facts", "visits", "lookup", "shapes")}
+
+    def counted(df, name):
+        def each(batches, seen=reads[name]):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        return df.mapInArrow(each, df.schema)
+
+    inputs = [tables.facility_daily(spark, base), tables.donor_visits(spark, base)]
+    inputs += [tables.facility_region(spark, base), tables.region_shapes(spark, base)]
+    report.daily_report(spark, *(counted(df, name) for df, name in zip(inputs, reads, strict=True)), str(tmp_path / "r"))
+    assert {name: seen.value for name, seen in reads.items()} == {n: df.count() for n, df in zip(reads, inputs, strict=True)}
+
+
+def test_no_visits_are_zero_donors(spark):
+    from tests.fixtures import VISITS_SCHEMA
+
+    assert tuple(retention.distinct_donor_count(spark.createDataFrame([], VISITS_SCHEMA)).first()) == (0, 0, 0, 0)
