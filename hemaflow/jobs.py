@@ -17,11 +17,15 @@ from hemaflow.plans import (
     forecast,
     geography,
     labels,
+    name_matches,
+    neighbours,
+    outliers,
     profiles,
     propensity,
     regions,
     report,
     retention,
+    returns,
     trends,
 )
 from hemaflow.session import output_folder, shared_folder
@@ -366,3 +370,27 @@ def return_score_backtest(spark, base_dir):
 
 def return_score_quality(spark, base_dir):
     return propensity.return_score_quality(return_score_backtest(spark, base_dir))
+
+
+# --- further analyses -----------------------------------------------------------
+
+def time_to_next_donation(spark, base_dir):
+    return returns.time_to_next_donation(_visits(spark, base_dir))
+
+
+def distinct_donors_by_span(spark, base_dir):
+    """Write the daily donor summary to shared storage and answer every span of months from it."""
+    daily = returns.write_daily_donors(_visits(spark, base_dir), output_folder(spark, "daily-donors"))
+    return returns.distinct_donors_by_span(daily)
+
+
+def unusual_daily_counts(spark, base_dir):
+    return outliers.unusual_daily_counts(_facts(spark, base_dir))
+
+
+def facility_region_suggestions(spark, base_dir):
+    return name_matches.facility_region_suggestions(_facts(spark, base_dir), _lookup(spark, base_dir))
+
+
+def neighbouring_regions(spark, base_dir):
+    return neighbours.neighbouring_regions(_shapes(spark, base_dir))

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from hemaflow import jobs
-from hemaflow.plans import comparisons, donor_trends, facility, flows, geography, profiles, regions, retention, trends
+from hemaflow.plans import comparisons, donor_trends, facility, flows, geography, outliers, profiles, regions, retention, returns, trends
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -60,6 +60,8 @@ CASES = {
     "repeated_visit_rows": retention.REPEATED_VISIT_ROWS_SQL,
     "same_day_repeat_visits": retention.SAME_DAY_REPEAT_VISITS_SQL,
     "birth_year_conflicts": retention.BIRTH_YEAR_CONFLICTS_SQL,
+    "time_to_next_donation": returns.TIME_TO_NEXT_DONATION_SQL,
+    "unusual_daily_counts": outliers.UNUSUAL_DAILY_COUNTS_SQL,
     "region_donation_rates": comparisons.REGION_DONATION_RATES_SQL,
     "region_returning_share": comparisons.REGION_RETURNING_SHARE_SQL,
     "source_reconciliation": comparisons.SOURCE_RECONCILIATION_SQL,
