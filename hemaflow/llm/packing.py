@@ -6,6 +6,7 @@ is a multiset of lengths that fits into one sequence. The linear program over co
 for the fewest sequences that hold every piece. Multiplicative weights solve it: a knapsack table
 prices the configurations, the lengths that they hold too seldom gain weight, those held too often
 lose it. The average solution is rounded down to whole sequences, and best fit packs the rest.
+The prices also prove how many sequences are needed at least, which tells when to stop.
 Spark then numbers the pieces of each length and looks up their places.
 """
 
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 from hemaflow.llm.tokens import WordTokens
 from hemaflow.session import cut_lineage
 
-#: Rounds of multiplicative weights, how strongly they correct the prices, and lengths served between corrections.
-ROUNDS = 6
-RATE = 0.02
+#: Most rounds of multiplicative weights, how strongly they correct the prices, and lengths served between corrections.
+ROUNDS = 48
+RATE = 0.2
 PRICED = 24
+#: A plan is good enough within this share of the fewest sequences possible; a doubling of rounds must gain as much.
+GAP = 0.001
 #: Pieces that are numbered in one task, about.
 NUMBERED = 500_000
 
@@ -85,20 +88,24 @@ def _configurations(first: np.ndarray, lengths: np.ndarray) -> list[tuple[int, .
     return found
 
 
-def fractional_packing(counts: np.ndarray, rounds: int = ROUNDS, rate: float = RATE) -> dict[tuple[int, ...], float]:
-    """How often each configuration is used in an approximate solution of the linear program.
+def fractional_packings(counts: np.ndarray, rounds: int = ROUNDS, rate: float = RATE) -> Iterator[tuple[dict[tuple[int, ...], float], float]]:
+    """Ever better solutions of the linear program, after 3, 6, 12 rounds and so on up to ``rounds``.
 
-    ``counts[l]`` is the number of pieces of length ``l``. A length's weight is the share of a
-    sequence that it fills, times an exponential of how far it is held beyond its count so far.
+    Each says how often to use every configuration, and comes with the fewest sequences that the prices so
+    far prove necessary. ``counts[l]`` is the number of pieces of length ``l``. A length's weight is the share
+    of a sequence that it fills, times an exponential of how far it is held beyond its count so far.
     """
     lengths = np.flatnonzero(counts)[::-1]
     share = np.arange(len(counts)) / (len(counts) - 1)
     uses: dict[tuple[int, ...], float] = {}
-    held = np.zeros(len(counts))
+    held, needed, check = np.zeros(len(counts)), 0.0, 3
     for done in range(1, rounds + 1):
         for batch in np.array_split(lengths, len(lengths) // PRICED + 1):
             surplus = held / np.maximum(done * counts, 1) - 1
-            _, first = knapsack(np.where(counts > 0, share * np.exp(-rate * np.clip(surplus, -1, 20)), 0))
+            prices = np.where(counts > 0, share * np.exp(-rate * np.clip(surplus, -1, 20)), 0)
+            best, first = knapsack(prices)
+            # No sequence is worth more than the dearest configuration.
+            needed = max(needed, float(counts @ prices / best[-1]))
             for config in _configurations(first, batch):
                 # The length asks for what it lacks so far; the others in its configuration come along.
                 times = (done * counts[config[0]] - held[config[0]]) / config.count(config[0])
@@ -107,14 +114,13 @@ def fractional_packing(counts: np.ndarray, rounds: int = ROUNDS, rate: float = R
                     uses[name] = uses.get(name, 0) + times
                     for length in config:
                         held[length] += times
-    return {config: times / rounds for config, times in uses.items()}
+        if done == check or done == rounds:
+            check *= 2
+            yield {config: times / done for config, times in uses.items()}, needed
 
 
-def plan_packing(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
-    """Whole sequences that hold every piece once: (lengths in a sequence, number of such sequences).
-
-    ``counts[l]`` is the number of pieces of length ``l``, for lengths from 0 (unused) to the capacity.
-    """
+def round_packing(counts: np.ndarray, fractional: dict[tuple[int, ...], float]) -> list[tuple[tuple[int, ...], int]]:
+    """Whole sequences from a fractional solution, rounded down, with the pieces left over packed by best fit."""
     left, plan = counts.astype(np.int64).copy(), []
 
     def use(config: tuple[int, ...], most: int) -> None:
@@ -125,13 +131,13 @@ def plan_packing(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
             plan.append((config, times))
 
     capacity = len(counts) - 1
-    for config, times in sorted(fractional_packing(counts).items(), key=lambda x: (sum(x[0]), x[1], x[0]), reverse=True):
-        if sum(config) == capacity:
+    for config, times in sorted(fractional.items(), key=lambda x: (sum(x[0]), x[1], x[0]), reverse=True):
+        if sum(config) == capacity and times >= 1:
             use(config, int(times))
     present = sorted(np.flatnonzero(left).tolist())
     while present:
         # Best fit: the longest piece left, then again and again the longest that still fits.
-        config, room, taken = [], capacity, {}
+        config, room = [], capacity
         at = len(present) - 1
         while at >= 0:
             length = present[at]
@@ -145,6 +151,27 @@ def plan_packing(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     return plan
 
 
+def plan_packing(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """Whole sequences that hold every piece once: (lengths in a sequence, number of such sequences).
+
+    ``counts[l]`` is the number of pieces of length ``l``, for lengths from 0 (unused) to the capacity. The
+    program is solved further until a plan is close to the fewest sequences possible or gains
+    no more. No plan has more sequences than best fit alone.
+    """
+    plan = round_packing(counts, {})
+    fewest = sum(times for _, times in plan)
+    if not fewest:
+        return plan
+    for fractional, needed in fractional_packings(counts):
+        before = fewest
+        found = round_packing(counts, fractional)
+        if (size := sum(times for _, times in found)) < fewest:
+            plan, fewest = found, size
+        if fewest <= np.ceil(needed - 1e-6) * (1 + GAP) or (before - fewest < GAP * before and size < (1 + GAP) * before):
+            break
+    return plan
+
+
 class Places:
     """Where the pieces of each length go, looked up by length and number among the pieces of that length."""
 

@@ -57,6 +57,35 @@ def test_words_get_the_ids_of_the_tokenizer():
         assert np.frombuffer(tokens.encode(word), "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
 
 
+def fewest_possible(counts):
+    """A lower bound on the sequences needed (Martello and Toth's L2).
+
+    The tokens alone would allow fewer, but no two pieces over half a sequence go together: the random
+    histogram below holds 3,224 sequences' worth of tokens and needs at least 3,296.
+    """
+    capacity, lengths, bound = len(counts) - 1, np.arange(len(counts)), 0
+    for least in range(capacity // 2 + 1):
+        alone, half = lengths > capacity - least, (lengths > capacity / 2) & (lengths <= capacity - least)
+        small = (lengths >= least) & (lengths <= capacity / 2)
+        room = int((counts * (capacity - lengths))[half].sum())
+        more = -(-(int((counts * lengths)[small].sum()) - room) // capacity)
+        bound = max(bound, counts[alone | half].sum() + max(0, more))
+    return bound
+
+
+def test_plans_need_no_more_than_best_fit():
+    rnd = np.random.default_rng(1)
+    for lengths in (rnd.integers(80, 140, 5000), rnd.integers(1, 257, 300), rnd.integers(40, 90, 2000)):
+        left, used = sorted(lengths.tolist(), reverse=True), []
+        for length in left:
+            fits = [i for i, room in enumerate(used) if room >= length]
+            if fits:
+                used[min(fits, key=lambda i: used[i])] -= length
+            else:
+                used.append(256 - length)
+        assert sum(t for _, t in plan_packing(np.bincount(lengths, minlength=257))) <= len(used)
+
+
 def test_plans_hold_every_piece_and_waste_little():
     rnd = np.random.default_rng(5)
     for counts in (rnd.integers(0, 50, 257), np.r_[0, rnd.integers(0, 2, 256)], np.bincount([256 // 3 + 1] * 100, minlength=257)):
@@ -68,4 +97,4 @@ def test_plans_hold_every_piece_and_waste_little():
                 held[length] += times
         assert (held == counts).all()
         if counts.sum() > 200:
-            assert sum(t for _, t in plan) <= 1.01 * (counts * np.arange(257)).sum() / 256 + 1
+            assert sum(t for _, t in plan) <= 1.005 * fewest_possible(counts) + 1
