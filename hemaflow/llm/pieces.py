@@ -1,21 +1,28 @@
 """SentencePiece encoding and decoding as joins with the piece table.
 
-A text is cut into units at white space, which no piece spans. Each distinct unit is encoded once:
-its substrings up to the longest piece's length are joined to the piece table, and the pieces found
-are the edges of the unit's lattice. A fold over the lattice finds the path: as the pieces come from
-byte-pair merges, it starts at single characters and takes the edge with the best score that joins
-two neighbours, until none is left. Characters without a piece become their UTF-8 bytes.
+A text is cut into words where no piece reaches across: before spaces, and between letters and other
+characters. Each distinct word is encoded once. Its substrings up to the longest piece's length are joined to the
+piece table, and the pieces found are the edges of the word's lattice. A fold over the edges finds the path: as the
+pieces come from byte-pair merges, it starts at single characters and takes the edge with the best
+score that joins two neighbours, until none is left. Characters without a piece become their UTF-8 bytes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+
+import numpy as np
+import pyarrow as pa
+import regex
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from hemaflow.llm.word_ids import _binary_column, copied, encode_by_words
+
 SPACE = "▁"
-#: A span of a unit is named by its begin times this, plus its end.
-SPAN = 1 << 32
 
 
 def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
@@ -29,77 +36,137 @@ def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
     return spark.createDataFrame(rows, "id int, piece string, score double, byte string")
 
 
-def _merged(bounds: Column) -> Column:
-    """Where the pieces of a unit begin (and the last ends) after one more merge; unchanged when none is possible."""
-    spans = F.transform(
-        F.sequence(F.lit(1), F.size(bounds) - 2),
-        lambda i: F.struct(
-            F.try_element_at("edges", F.element_at(bounds, i) * F.lit(SPAN) + F.element_at(bounds, i + 2))["score"].alias("score"),
-            (-i).alias("place"),
-        ),
-    )
-    best = F.array_max(F.filter(spans, lambda s: s["score"].isNotNull()))
-    cut = F.element_at(bounds, 1 - best["place"])
-    return F.when(F.size(bounds) < 3, bounds).otherwise(F.coalesce(F.array_remove(bounds, cut), bounds))
+class Pieces:
+    """The piece table in a task: how texts are cut, and the bytes of every id."""
+
+    BREAK = re.compile(f"(?<=[^ {SPACE}]) ")
+
+    def __init__(self, pieces: DataFrame):
+        rows = pieces.collect()  # the vocabulary
+        known = [r.piece for r in rows if r.piece is not None]
+        mixed = any(a != SPACE and a.isalpha() != b.isalpha() for p in known for a, b in zip(p, p[1:], strict=False))
+        self.pattern = f"{SPACE}*[^{SPACE}]+|{SPACE}+" if mixed else rf"{SPACE}*\p{{L}}+|{SPACE}*[^\p{{L}}{SPACE}]+|{SPACE}+"
+        self.first_byte = next((r.id for r in rows if r.byte == "00"), 0)
+        octets = [b""] * (max(r.id for r in rows) + 1)
+        for r in rows:
+            octets[r.id] = bytes.fromhex(r.byte) if r.piece is None else r.piece.replace(SPACE, " ").encode()
+        self.letters, self.starts = np.frombuffer(b"".join(octets), np.uint8), np.cumsum([0, *map(len, octets)])
 
+    def runs(self, text: str) -> list[str]:
+        """The text cut at spaces that follow other characters; these spaces are left out."""
+        if not text:
+            return []
+        return self.BREAK.split(text) if re.search(f"^ |[ {SPACE}] ", text) else text.split(" ")
 
-def encode_units(units: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The piece ids of each distinct ``unit``: (unit, ids)."""
+    def words(self, run: str) -> list[str]:
+        return regex.findall(self.pattern, SPACE + run.replace(" ", SPACE))
+
+    def decoded(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts of ids that end at ``ends``, without the space that the encoder put first."""
+        found, piece_ends = copied(self.letters, self.starts, ids.astype(np.int64))
+        ends = np.r_[0, piece_ends][ends]
+        begins = np.r_[0, ends[:-1]]
+        filled = ends > begins
+        return _binary_column(np.delete(found, begins[filled]), ends - np.cumsum(filled)).cast(pa.string())
+
+
+def merge_path(size: int, edges: dict[tuple[int, int], tuple[float, int]]) -> list[tuple[int, int]]:
+    """The pieces of a word of ``size`` characters, as begin and end: the best edge joins two neighbours first, the
+    leftmost of equal ones. ``edges`` gives each edge's negative score and id. The time grows with the edges only.
+    """
+    ends, begins = list(range(1, size + 1)), list(range(-1, size))  # of each piece by its begin; of the piece before
+    waiting = [(edges[i, i + 2][0], i, i + 1, i + 2) for i in range(size - 1) if (i, i + 2) in edges]
+    heapify(waiting)
+    while waiting:
+        _, begin, middle, end = heappop(waiting)
+        if ends[begin] != middle or ends[middle] != end:
+            continue
+        ends[begin], ends[middle] = end, -1
+        if end < size:
+            begins[end] = begin
+            if (begin, ends[end]) in edges:
+                heappush(waiting, (edges[begin, ends[end]][0], begin, end, ends[end]))
+        if begin and (begins[begin], end) in edges:
+            heappush(waiting, (edges[begins[begin], end][0], begins[begin], begin, end))
+    path, at = [], 0
+    while at < size:
+        path.append((at, ends[at]))
+        at = ends[at]
+    return path
+
+
+def _folded(first_byte: int):
+    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges, unknown, size, ids, places = {}, {}, 0, b"", []
+
+        def word_ids() -> bytes:
+            found = []
+            for edge in merge_path(size, edges):
+                found += [edges[edge][1]] if edge in edges else [first_byte + b for b in unknown[edge[0]].encode()]
+            return np.array(found, "<u4").tobytes()
+
+        def rows(found: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+            columns = zip(*found, strict=True) if found else ([], [], [])
+            types = (pa.int64(), pa.int32(), pa.binary())
+            return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["block", "number", "ids"])
+
+        found = []
+        for batch in batches:
+            # Whole numbers and scores come out of numpy faster than out of Arrow.
+            columns = [batch.column(c).fill_null(-1).to_numpy().tolist() for c in ("block", "number", "begin", "end", "id", "score")]
+            for block, number, begin, end, i, score, letter in zip(*columns, batch.column("letter").to_pylist(), strict=True):
+                if begin <= 0 and end <= 1:
+                    # Another word begins, or the same word in another block, which has no edges of its own.
+                    if size:
+                        ids = word_ids()
+                        edges, unknown, size = {}, {}, 0
+                    found += [(*place, ids) for place in places]
+                    places = [(block, number)]
+                if begin >= 0:
+                    size = max(size, end)
+                    if i >= 0:
+                        edges[begin, end] = (-score, i)
+                    else:
+                        unknown[begin] = letter
+            yield rows(found)
+            found = []
+        if size:
+            ids = word_ids()
+        yield rows([(*place, ids) for place in places])
+
+    return folded
+
+
+def encode_words(words: DataFrame, pieces: DataFrame, first_byte: int) -> DataFrame:
+    """The piece ids of each word of (block, number, word), as little-endian 32-bit numbers: (block, number, ids).
+
+    Rows of one word are dealt to one task and follow each other. The first one is exploded into the word's lattice.
+    """
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    known = F.broadcast(pieces.where("piece is not null"))  # bounded by the vocabulary
-    length = F.length("unit")
-    spans = units.select("unit", F.explode(F.sequence(F.lit(0), length - 1)).alias("begin")).select(
-        "unit", "begin", F.explode(F.sequence(F.col("begin") + 1, F.least(F.col("begin") + longest, length))).alias("end")
-    )
-    edges = (
-        spans.withColumn("piece", F.substring("unit", F.col("begin") + 1, F.col("end") - F.col("begin")))
-        .join(known, "piece", "left")
-        .where("id is not null or end = begin + 1")
-        .groupBy("unit")
-        .agg(
-            F.map_from_entries(
-                F.collect_list(F.struct(F.col("begin") * F.lit(SPAN) + F.col("end"), F.struct("id", "score")))
-            ).alias("edges")
-        )
-    )
-    path = F.aggregate(F.sequence(F.lit(1), length), F.sequence(F.lit(0), length), lambda bounds, _: _merged(bounds))
-    first_byte = pieces.where("byte = '00'").select("id").first()
-
-    def ids(i: Column) -> Column:
-        begin, end = F.get("path", i), F.get("path", i + 1)
-        id_ = F.element_at("edges", begin * F.lit(SPAN) + end)["id"]
-        octets = F.hex(F.encode(F.substring("unit", begin + 1, F.lit(1)), "UTF-8"))
-        fallback = F.transform(
-            F.sequence(F.lit(1), F.length(octets), F.lit(2)),
-            lambda k: F.conv(F.substring(octets, k, F.lit(2)), 16, 10).cast("int") + (first_byte["id"] if first_byte else 0),
-        )
-        return F.when(id_.isNotNull(), F.array(id_)).otherwise(fallback)
-
-    return edges.withColumn("path", path).select(
-        "unit", F.flatten(F.transform(F.sequence(F.lit(0), F.size("path") - 2), ids)).alias("ids")
-    )
+    known = F.broadcast(pieces.where("piece is not null").select("id", "piece", "score"))  # bounded by the vocabulary
+    row = F.row_number().over(Window.partitionBy("word").orderBy("block"))
+    begins = F.when(row == 1, F.sequence(F.lit(0), F.length("word") - 1)).otherwise(F.array(F.lit(-1)))
+    spans = words.select("block", "number", "word", begins.alias("begins")).select("block", "number", "word", F.explode("begins").alias("begin"))
+    ahead = F.when(F.col("begin") >= 0, F.substr("word", F.col("begin") + 1, F.lit(longest))).otherwise(" ")
+    spans = spans.select("block", "number", "begin", ahead.alias("ahead"))
+    sizes = spans.select("*", F.explode(F.sequence(F.lit(1), F.length("ahead"))).alias("size"))
+    edges = sizes.withColumn("piece", F.substr("ahead", F.lit(1), F.col("size"))).join(known, "piece", "left").where("id is not null or size = 1")
+    letter = F.when(F.col("id").isNull() & (F.col("begin") >= 0), F.col("piece"))
+    return edges.select(
+        "block", "number", "begin", (F.col("begin") + F.col("size")).alias("end"), "id", "score", letter.alias("letter")
+    ).mapInArrow(_folded(first_byte), "block long, number int, ids binary")
 
 
 def encode_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Per document (doc_id, n_ids, ids) the ids of its whole text.
+    """Per document its piece ids and the text that they decode to: (doc_id, n_ids, ids, decoded).
 
-    An empty or null text has no ids. Repeated rows are encoded each; other columns are ignored.
+    An empty or null text has no ids. Repeated rows are encoded each; other columns are ignored. The
+    documents are read twice, so they must come from stored files or a checkpoint, whose order is fixed.
     """
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn(
-        "row", F.xxhash64("doc_id", "text")
-    )
-    marked = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(
-        F.split(F.concat(F.lit(SPACE), F.translate("text", " ", SPACE)), f"(?<=[^{SPACE}])(?={SPACE})")
-    )
-    places = texts.dropDuplicates(["row"]).select("row", F.posexplode(marked).alias("at", "unit"))
-    encoded = encode_units(places.select("unit").distinct(), pieces)
-    found = (
-        places.join(encoded, "unit")
-        .groupBy("row")
-        .agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("at", "ids"))), lambda x: x["ids"])).alias("ids"))
-    )
-    ids = F.coalesce("ids", F.array().cast("array<int>"))
-    return texts.select("doc_id", "row").join(found, "row", "left").select("doc_id", F.size(ids).alias("n_ids"), ids.alias("ids"))
+    cut = Pieces(pieces)
+    texts = docs.select(F.col("doc_id").alias("doc"), F.col("text").cast("string").alias("text"))
+    found = encode_by_words(texts, cut, lambda words: encode_words(words, pieces, cut.first_byte), cut, lists=True)
+    return found.select(F.col("doc").alias("doc_id"), F.size("ids").alias("n_ids"), "ids", "decoded")
 
 
 def decode_documents(encoded: DataFrame, pieces: DataFrame) -> DataFrame:

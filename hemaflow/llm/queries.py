@@ -14,14 +14,14 @@ from hemaflow.llm.jaccard import similarity_classes
 from hemaflow.llm.neighbours import nearest_neighbours
 from hemaflow.llm.packing import pack_documents
 from hemaflow.llm.personal_data import replace_personal_data
-from hemaflow.llm.pieces import decode_documents, encode_documents, piece_table
+from hemaflow.llm.pieces import encode_documents, piece_table
 from hemaflow.llm.quality import THRESHOLD, QualityModel, score_quality, train_quality
 from hemaflow.llm.token_alignment import align_tokens
 from hemaflow.llm.url_filter import ALLOWED, BLOCKED, RULES, judge_urls, train_url_model
 from hemaflow.llm.warc import read_archive, write_archive
 from hemaflow.llm.whitening import whiten
 from hemaflow.llm.word_ids import encode_texts
-from hemaflow.session import cut_lineage, new_work_folder
+from hemaflow.session import new_work_folder
 from hemaflow.sources.tables import table_path
 
 #: The session setting that holds the key of pseudonyms, as text.
@@ -97,11 +97,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     named = F.struct("doc_id", F.xxhash64(text).alias("hash")).alias("doc_id")
-    encoded = cut_lineage(encode_documents(stored(spark, folder, "documents").select(named, "text"), pieces))
-    encoded = encoded.select("doc_id.*", "n_ids", "ids")
-    decoded = decode_documents(encoded.select(F.col("hash").alias("doc_id"), "ids").dropDuplicates(["doc_id"]), pieces)
-    checked = decoded.select(F.col("doc_id").alias("hash"), (F.xxhash64("text") == F.col("doc_id")).alias("unchanged"))
-    return encoded.join(checked, "hash").select("doc_id", "n_ids", "ids", "unchanged")
+    encoded = encode_documents(stored(spark, folder, "documents").select(named, "text"), pieces)
+    return encoded.select("doc_id.doc_id", "n_ids", "ids", (F.xxhash64("decoded") == F.col("doc_id.hash")).alias("unchanged"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,18 +41,24 @@ REMEMBERED = 200_000
 OTHER = re.compile(r"[^\t\n\r\x20-\x7e¡-¬®-įı-ɏ]|<\|")
 
 
-def words_of(run: str) -> list[str]:
-    """The words in a run of text without spaces; it stays whole where it holds unusual characters."""
-    if OTHER.search(run):
-        return [run]
-    return [run.lower()] if run.isalpha() else UNITS.findall(run.lower())
+class LowerCaseWords:
+    """Cuts a text into the words that the tokenizer encodes one by one."""
+
+    def runs(self, text: str) -> list[str]:
+        return text.replace("\n", " ").split(" ")
+
+    def words(self, run: str) -> list[str]:
+        """The words in a run of text without spaces; it stays whole where it holds unusual characters."""
+        if OTHER.search(run):
+            return [run]
+        return [run.lower()] if run.isalpha() else UNITS.findall(run.lower())
 
 
 class Block:
     """Texts of one task with common word numbers."""
 
-    def __init__(self, name: int):
-        self.name, self.chars, self.numbers = name, 0, {}
+    def __init__(self, name: int, cut=LowerCaseWords()):
+        self.name, self.cut, self.chars, self.numbers = name, cut, 0, {}
         self.runs: dict[str, bytes] = {}
 
     def _learn(self, runs: list[str]) -> None:
@@ -60,14 +67,14 @@ class Block:
         numbers = self.numbers
         for run in runs:
             if run not in self.runs:
-                found = [numbers.setdefault(w, len(numbers)) for w in words_of(run)]
+                found = [numbers.setdefault(w, len(numbers)) for w in self.cut.words(run)]
                 self.runs[run] = struct.pack(f"<{len(found)}I", *found)
 
     def places(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """How many words each text has, and the numbers of all their words."""
         parts = []
         for text in texts:
-            runs = text.replace("\n", " ").split(" ")
+            runs = self.cut.runs(text)
             try:
                 found = [self.runs[r] for r in runs]
             except KeyError:
@@ -82,10 +89,10 @@ class Block:
         return len(self.numbers) >= BLOCK_WORDS or self.chars >= BLOCK_CHARS
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, pa.Array, np.ndarray, np.ndarray]]:
+def _numbered(batches: Iterator[pa.RecordBatch], cut) -> Iterator[tuple[Block, pa.Array, np.ndarray, np.ndarray]]:
     """Slices of the texts with their block: ids of the texts, words in each, and the word numbers."""
     name = TaskContext.get().partitionId() << 32
-    block = Block(name)
+    block = Block(name, cut)
     for batch in batches:
         docs, texts = batch.column("doc"), batch.column("text")
         first, slice_, chars = 0, [], 0
@@ -96,19 +103,22 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, pa.Arr
                 yield block, docs[first : row + 1], *block.places(slice_)
                 first, slice_, chars = row + 1, [], 0
                 if block.full:
-                    block = Block(block.name + 1)
+                    block = Block(block.name + 1, cut)
 
 
-def _dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of every block: (block, number, word)."""
-    block, sent = None, 0
-    for current, *_ in _numbered(batches):
-        if current is not block:
-            block, sent = current, 0
-        words = list(block.numbers)[sent:] if len(block.numbers) > sent else []
-        numbers = np.arange(sent, sent + len(words), dtype=np.int32)
-        sent += len(words)
-        yield pa.record_batch([pa.array(np.full(len(words), block.name)), numbers, pa.array(words, pa.string())], ["block", "number", "word"])
+def _dictionary(cut):
+    def dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct words of every block: (block, number, word)."""
+        block, sent = None, 0
+        for current, *_ in _numbered(batches, cut):
+            if current is not block:
+                block, sent = current, 0
+            words = list(islice(block.numbers, sent, None))
+            numbers = np.arange(sent, sent + len(words), dtype=np.int32)
+            sent += len(words)
+            yield pa.record_batch([pa.array(np.full(len(words), block.name)), numbers, pa.array(words, pa.string())], ["block", "number", "word"])
+
+    return dictionary
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -121,19 +131,22 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as word numbers: (block, known, docs, sizes, places); ``known`` is how many numbers were given so far."""
-    for block, docs, sizes, places in _numbered(batches):
-        yield pa.record_batch(
-            [
-                pa.array([block.name]),
-                pa.array([len(block.numbers)], pa.int32()),
-                pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
-                pa.ListArray.from_arrays(pa.array([0, len(sizes)], pa.int32()), sizes),
-                pa.array([packed(places)], pa.binary()),
-            ],
-            ["block", "known", "docs", "sizes", "places"],
-        )
+def _texts(cut):
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts as word numbers: (block, known, docs, sizes, places); ``known`` is how many numbers were given so far."""
+        for block, docs, sizes, places in _numbered(batches, cut):
+            yield pa.record_batch(
+                [
+                    pa.array([block.name]),
+                    pa.array([len(block.numbers)], pa.int32()),
+                    pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
+                    pa.ListArray.from_arrays(pa.array([0, len(sizes)], pa.int32()), sizes),
+                    pa.array([packed(places)], pa.binary()),
+                ],
+                ["block", "known", "docs", "sizes", "places"],
+            )
+
+    return texts
 
 
 def copied(values: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +216,7 @@ class Vocabulary:
         return pc.binary_slice(_binary_column(found, np.r_[0, piece_ends][ends]), 0, -1).cast(pa.string())
 
 
-def _joined(vocabulary: Vocabulary):
+def _joined(vocabulary, lists: bool):
     def joined(texts: pa.Table, words: pa.Table) -> pa.Table:
         """The texts of a block with the ids of every word put in its places, and what the ids decode to."""
         if max(texts.column("known").to_pylist(), default=0) != len(words):
@@ -211,18 +224,36 @@ def _joined(vocabulary: Vocabulary):
         words = words.take(np.argsort(words.column("number").to_numpy()))
         ids, offsets = _binaries(words.column("ids").combine_chunks())
         ids, offsets = ids.view("<u4"), offsets // 4
-        schema = pa.schema([("doc", texts.schema.field("docs").type.value_type), ("ids", pa.binary()), ("decoded", pa.string())])
+        schema = pa.schema([("doc", texts.schema.field("docs").type.value_type), ("ids", pa.list_(pa.int32()) if lists else pa.binary()), ("decoded", pa.string())])
         batches = []
         for row in range(len(texts)):
             docs, sizes, places = (texts.column(c)[row] for c in ("docs", "sizes", "places"))
             found, ends = copied(ids, offsets, unpacked(places.as_py()).astype(np.int64))
             ends = np.r_[0, ends][np.cumsum(sizes.values.to_numpy())]
-            batches.append(pa.record_batch([docs.values, _binary_column(found, ends * 4), vocabulary.decoded(found, ends)], schema=schema))
+            if lists:
+                column = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(found, pa.int32()))
+            else:
+                column = _binary_column(found, ends * 4)
+            batches.append(pa.record_batch([docs.values, column, vocabulary.decoded(found, ends)], schema=schema))
         return pa.Table.from_batches(batches, schema)
 
     return joined
 
 
+def encode_by_words(texts: DataFrame, cut, word_table: Callable[[DataFrame], DataFrame], vocabulary, lists: bool = False) -> DataFrame:
+    """Per row of (doc, text) the ids of its words and what they decode to: (doc, ids, decoded).
+
+    ``cut`` cuts texts into words, ``word_table`` turns (block, number, word) into (block, number, ids), and
+    ``vocabulary`` decodes ids. Ids are little-endian 32-bit numbers, or lists of numbers if ``lists`` is set.
+    """
+    id_type = texts.schema["doc"].dataType.simpleString()
+    words = word_table(texts.mapInArrow(_dictionary(cut), "block long, number int, word string"))
+    numbered = texts.mapInArrow(_texts(cut), f"block long, known int, docs array<{id_type}>, sizes array<int>, places binary")
+    return numbered.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
+        _joined(vocabulary, lists), f"doc {id_type}, ids {'array<int>' if lists else 'binary'}, decoded string"
+    )
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document (``id_column``, ids, decoded): its token ids, and the text that they decode to.
 
@@ -233,12 +264,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
     checkpoint, whose order is fixed.
     """
     texts = docs.select(F.col(f"`{id_column}`").alias("doc"), F.col(f"`{text_column}`").cast("string").alias("text"))
-    id_type = texts.schema["doc"].dataType.simpleString()
-    words = word_table(texts.mapInArrow(_dictionary, "block long, number int, word string"), tokenizer_file)
-    numbered = texts.mapInArrow(_texts, f"block long, known int, docs array<{id_type}>, sizes array<int>, places binary")
-    found = numbered.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
-        _joined(Vocabulary(tokenizer_file)), f"doc {id_type}, ids binary, decoded string"
-    )
+    found = encode_by_words(texts, LowerCaseWords(), lambda words: word_table(words, tokenizer_file), Vocabulary(tokenizer_file))
     return found.withColumnRenamed("doc", id_column)
 
 

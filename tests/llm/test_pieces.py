@@ -1,6 +1,7 @@
 """Encoding by joins gives the library's ids, and decoding gives the text back."""
 
 import os
+import random
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -16,6 +17,7 @@ def check(spark, docs):
     encoded = encode_documents(docs, pieces).cache()
     texts = {r.doc_id: r.text or "" for r in docs.select("doc_id", "text").collect()}
     assert {r.doc_id: r.ids for r in encoded.collect()} == {d: model.encode(t) for d, t in texts.items()}
+    assert {r.doc_id: r.decoded for r in encoded.collect()} == texts
     assert {r.doc_id: r.text for r in decode_documents(encoded, pieces).collect()} == texts
 
 
@@ -28,6 +30,12 @@ def test_odd_rows(spark):
     check(spark, spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, ids int"))
 
 
+def test_texts_without_spaces(spark):
+    rnd = random.Random(8)
+    texts = ["".join(rnd.choice(letters) for _ in range(20_000)) for letters in ("ab", "日本語の文字列", "qwertzuiopasdfgh")]
+    check(spark, spark.createDataFrame(list(enumerate([*texts, "a" * 20_000])), "doc_id long, text string"))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_every_stored_text_comes_back(spark, data_dir, scale):
     docs = spark.read.parquet(os.path.join(data_dir, scale, "documents.parquet"))
