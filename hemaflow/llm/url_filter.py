@@ -21,69 +21,34 @@ GRAMS = (3, 4, 5)
 SURE = 0.5
 BUCKETS = 1 << 18
 
-#: Invented addresses of the kinds to keep out: pills, gambling, adult content, fake goods, link farms, cracked software.
+#: Invented addresses of the kinds that public blocklists keep out, one kind a line: gambling, pharmacies without
+#: prescription, adult content, dating, loans and schemes, fake goods, pirated software and films, trackers, bought links, phishing.
 BLOCKED = """
-cheap-pills.example/buy/now
-pills-online.example/order
-best-casino-bonus.example/spin
-free-casino.example/slots/777
-xxx-videos.example/hot
-adult-chat.example/live-cams
-hot-singles.example/xxx/meet
-replica-watches.example/sale
-discount-viagra.example/no-prescription
-payday-loans-fast.example/apply-now
-win-free-prize.example/claim
-crypto-doubler.example/invest
-warez-crack.example/keygen/download
-torrent-free.example/crack/full
-seo-backlinks.example/buy-links
-poker-jackpot.example/bonus-code
-miracle-diet-pills.example/order-now
-porn-tube.example/videos
-betting-tips.example/odds/bonus
-click-here-win.example/survey/prize
-spam-links.example/farm/1
-www.link-spam-farm.example/en/20
-blog.adult-x-photos.example/de/15
-free-bets-online.example/win
-ads-tracker.example/pixel/track
-adult-dating.example/x
-hot-casino-win.example/en/8841
-cheap-meds.example/fr/1207.html
+royalcasino777.example/slots vegas-roulette.example/jackpot pokerstarz.example/bonus sportwetten24.example/quoten bingo-lotto.example/gamble
+viagra-shop.example/buy rx-pharmacy.example/no-prescription slimming-pills.example/order cialis-generika.example/kaufen steroids-direct.example/cart
+pornhut.example/videos nude-webcam.example/live xxx-amateur.example/gallery adultclips.example/free sexfilme.example/hd
+hookup-singles.example/meet escort-girls.example/tonight flirt-dating.example/join milf-affair.example/chat
+payday-loan.example/apply bitcoin-doubler.example/invest forex-profits.example/signals get-rich-quick.example/cash
+replica-rolex.example/sale fake-handbags.example/discount outlet-luxury-cheap.example/deal
+warez-keygen.example/download crackedsoft.example/serial torrentz-movies.example/stream free-apk-hack.example/mod
+adserver.example/click trackingpixel.example/collect popunder-ads.example/banner clickbait-offers.example/redirect
+buy-backlinks.example/seo linkfarm-directory.example/submit spamblog.example/links
+account-verify-login.example/secure free-iphone-winner.example/claim prize-survey.example/win
 """.split()
-#: Invented addresses of ordinary pages.
+#: Invented addresses of ordinary pages, by kind as well: public bodies, news, learning, software, shops, hobbies, people, places.
 ALLOWED = """
-www.university.example/research/papers
-news.daily.example/world/2024/story
-blog.garden.example/posts/spring
-docs.library.example/en/guide.html
-museum.example/exhibitions/history
-www.city.example/services/water
-recipes.kitchen.example/soup/1152
-forum.cycling.example/thread/9800
-health.ministry.example/advice/vaccines
-en.encyclopedia.example/article/river
-m.weather.example/de/forecast
-shop.books.example/fiction/3461
-school.example/timetable
-travel.notes.example/fr/paris
-science.journal.example/volume/12
-music.archive.example/albums/1970
-www.hospital.example/donors/faq
-blog.developer.example/en/testing
-theatre.example/programme/autumn
-local.paper.example/es/deportes
-www.anderson.example/en/7715
-blog.thornton.example/de/10442.html
-m.hathersage.example/en/3301
-leatherhead.example/fr/25930/
-northern-weather.example/en/6986.html
-www.thistle-and-heather.example/es/412
-stratton.example/en/13320
-blog.easterly-winds.example/en/9488
-other-things.example/de/2290
-m.withington.example/fr/17870
+www.cityhall.example/services/water ministry-health.example/advice library.example/catalogue museum.example/exhibitions/history parliament.example/debates
+dailynews.example/world/2024/story weather-today.example/forecast regional-paper.example/deportes radio.example/programme magazine.example/interviews
+university.example/research/papers school.example/timetable encyclopedia.example/article/river dictionary.example/word science-journal.example/volume/12
+docs.software.example/en/guide.html developer-blog.example/testing opensource.example/project/releases forum.linux.example/thread/9800
+bookshop.example/fiction/3461 furniture.example/tables garden-tools.example/spades bakery.example/bread bicycles.example/repair
+recipes.example/soup/1152 knitting.example/patterns chess-club.example/games birdwatching.example/spring photography.example/lenses
+www.anderson.example/en/7715 blog.thornton.example/de/10442.html miller-family.example/fr/25930 m.hathersage.example/en/3301 stratton.example/es/412
+northern-hills.example/walks harbour-hotel.example/rooms travel-notes.example/fr/paris railway.example/tickets island-ferry.example/en/6986.html
+hospital.example/donors/faq theatre.example/autumn orchestra.example/concerts football-league.example/results architecture.example/houses
+courthouse.example/hearings townhall.example/meetings country-market.example/stalls farmhouse.example/cheese music-school.example/lessons
+teacher-training.example/courses history-society.example/lectures mountain-rescue.example/volunteers post-office.example/opening-hours
+translation.example/spanish wildlife-trust.example/reserves astronomy.example/telescopes pottery.example/workshop church.example/choirbook
 """.split()
 
 
