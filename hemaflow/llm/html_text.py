@@ -11,6 +11,7 @@ and is judged like any other.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -34,11 +35,15 @@ BESIDE = frozenset("aside footer nav".split())
 REGION = frozenset("article form main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Names (class, id, role) of parts that hold no main text.
-NAMES = re.compile(
+PARTS = (
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|login"
     r"|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|search|shar(?:e|ing)|sidebar|signup"
-    r"|social|sponsor\w*|subscri\w*|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"|social|sponsor\w*|subscri\w*|toolbar|widget)"
+)
+NAMES = re.compile(rf"{PARTS}(?:$|[\s_-])", re.IGNORECASE)
+#: Within an article such a word must be what the name is about: "reader-comments" and "ad-box" are, "share-price" is not.
+NAMES_IN_ARTICLE = re.compile(
+    rf"{PARTS}(?:[_-](?:area|bar|block|box|buttons?|container|inner|items?|links?|list|section|slot|unit|wrap(?:per)?|\d+))*(?:$|\s)", re.IGNORECASE
 )
 SIGMA = 1.0
 
@@ -80,6 +85,7 @@ class Blocks(HTMLParser):
         self.page_parts = [Part(0, False)]  # the first is the page itself
         self.article_parts = [0]  # the part that each article is in
         self.open = [Element("")]
+        self.open_tags: Counter[str] = Counter()
         self.texts: list[str] = []
         self.tags = self.region = self.stretch = 0
 
@@ -108,7 +114,8 @@ class Blocks(HTMLParser):
         beside = tag in BESIDE or (tag == "header" and not around.article)
         nameless = tag in ("html", "body", "article", "main") or tag in HEADINGS or (tag == "section" and around.article)
         names = "" if nameless else " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        if not new.unseen and (beside or NAMES.search(names)):
+        named = tag in BLOCK and (NAMES_IN_ARTICLE if around.article else NAMES).search(names)
+        if not new.unseen and (beside or named):
             self._new_region(tag in REGION)
             self.page_parts.append(Part(around.part, not beside))
             new.part = len(self.page_parts) - 1
@@ -119,6 +126,7 @@ class Blocks(HTMLParser):
             new.article = len(self.article_parts) - 1
             new.region = self.region if tag == "article" else around.region
         self.open.append(new)
+        self.open_tags[tag] += 1
         self.tags += 1
 
     def handle_startendtag(self, tag, attrs):
@@ -127,15 +135,16 @@ class Blocks(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag), None)
-        if at is None:
+        if not self.open_tags[tag]:
             return
+        at = next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag)
         closed = self.open[at:]
         ends_region = any(e.tag in REGION for e in closed)
         if ends_region or closed[-1].part != self.open[at - 1].part:
             self._new_region(ends_region)
         elif any(e.tag in BLOCK for e in closed):
             self._end_block()
+        self.open_tags.subtract(e.tag for e in closed)
         del self.open[at:]
 
     def handle_data(self, data):

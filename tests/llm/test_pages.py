@@ -1,8 +1,13 @@
 """Main texts and verdicts of web pages. All pages are made up for the tests."""
 
+import re
+import time
+
+import pyarrow as pa
+
 from hemaflow.llm.html_text import extract_main_text, main_text
 from hemaflow.llm.queries import judged_urls
-from hemaflow.llm.url_filter import ALLOWED, BLOCKED, RULES, block_odds, judge_urls, train_url_model
+from hemaflow.llm.url_filter import ALLOWED, BLOCKED, RULES, SURE, block_odds, judge_urls, train_url_model
 
 
 def test_main_text_without_what_surrounds_it():
@@ -38,6 +43,22 @@ def test_names_and_forms_do_not_hide_the_main_text():
     assert main_text(f"<article>{article}{parts}</article>") == f"Title\n{LONG}\nRelated\nx\n{LONG}"
 
 
+def test_names_inside_an_article_and_on_inline_elements_keep_its_text():
+    body = f'<p>The <span class="search-term">word</span> stays.</p><div class="share-price">Shares rose.</div><p>{LONG}</p>'
+    asides = '<div class="reader-comments">Nice!</div><div class="ad-box">Buy</div><div id="related">More</div>'
+    assert main_text(f"<article>{body}{asides}</article>") == f"The word stays.\nShares rose.\n{LONG}"
+
+
+def test_long_pages_take_time_in_proportion():
+    def seconds(n):
+        start = time.process_time()
+        assert main_text("<li>x" * n + "</b>" * n + "</i></li>" * 5).startswith("x\nx")
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 12 * seconds(8_000)
+
+
 def test_pages_with_odd_rows(spark):
     rows = [(1, None, None, 1), (1, "u", "", 1), (None, "u", "plain", 1), (2, "u", "<p>" * 3000 + "deep", 1)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
@@ -63,13 +84,21 @@ def test_rules(spark):
         assert r.verdict == verdict or verdict is None and r.verdict in ("allow", "block")
 
 
-def test_the_model_on_addresses_it_has_not_seen():
-    import pyarrow as pa
-
+def test_the_model_on_addresses_with_other_names():
     weights = train_url_model([*BLOCKED, *ALLOWED], [True] * len(BLOCKED) + [False] * len(ALLOWED))
-    bad = ["www.cheap-pills-now.example/en/buy", "casino-bonus.example/slots", "hot-xxx-videos.example/"]
-    good = ["www.library.example/en/guide", "news.paper.example/world/story.html", "blog.cycling.example/posts/12"]
-    assert min(block_odds(pa.array(bad), weights)) > max(block_odds(pa.array(good), weights))
+    bad = """casinos-online.example/roulettes pharma-rx24.example/pill gamblers.example/pokern pornos.example/video
+        adults-only.example/sexy cracks.example/torrents datingsite.example/flirts loans4u.example/quickcash
+        banners.example/tracker wins.example/prizes lottoland.example/wetten erotik.example/nudes""".split()
+    good = """kindergarten.example/parents brewery.example/tours geology.example/maps novels.example/authors carpentry.example/wood
+        choir.example/songs insurance.example/contact mathematics.example/proofs village.example/council tennis.example/courts
+        llanberis.example/99 whitby.example/1034 oconnor.example/77 tea-house.example/drinks""".split()
+
+    def names(urls):
+        return set(re.findall(r"[a-z]{3,}", " ".join(urls))) - {"example"}
+
+    assert not names(bad + good) & names(BLOCKED + ALLOWED)
+    caught, wrong = ((block_odds(pa.array(urls), weights) > SURE).mean() for urls in (bad, good))
+    assert caught >= 0.6 and wrong <= 0.25
 
 
 def test_stored_pages(spark, data_dir):
