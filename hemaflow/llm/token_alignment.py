@@ -13,8 +13,10 @@ block's own pairs, so no task holds those of the corpus.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain, islice
 
 import numpy as np
@@ -29,9 +31,9 @@ from hemaflow.llm.word_ids import copied, packed, unpacked
 from hemaflow.session import new_work_folder
 
 #: A block of texts ends at so many characters or distinct words.
-BLOCK_CHARS, BLOCK_WORDS = 1 << 25, 200_000
+BLOCK_CHARS, BLOCK_WORDS = 1 << 25, 400_000
 #: Texts aligned at a time, in characters.
-SLICE_CHARS = 1 << 18
+SLICE_CHARS = 1 << 19
 
 COLUMNS = ["block", "pair", "texts", "slice", "docs", "sizes", "places", "a", "b"]
 
@@ -77,6 +79,7 @@ class Tokenizers:
     """A byte-level tokenizer (A) and a SentencePiece model (B), with the bytes of their tokens."""
 
     def __init__(self, byte_level_file: str, model_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.a = Tokenizer.from_file(byte_level_file)
         self.a.no_truncation()
         self.a.no_padding()
@@ -128,6 +131,12 @@ class Tokenizers:
         return *tokens, fits
 
 
+@cache
+def loaded(byte_level_file: str, model_file: str) -> Tokenizers:
+    """The tokenizers, loaded once by each Python worker."""
+    return Tokenizers(byte_level_file, model_file)
+
+
 class Block:
     """Texts of one task with common word numbers, and the tokens of their words."""
 
@@ -237,7 +246,7 @@ def _aligned_blocks(byte_level_file: str, model_file: str):
         return pa.record_batch([columns.get(f.name, pa.nulls(count, f.type)) for f in schema], schema=schema)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = Tokenizers(byte_level_file, model_file)
+        tokenizers = loaded(byte_level_file, model_file)
         vector = np.zeros(len(tokenizers.same), np.int64)
         block, found = Block(tokenizers, TaskContext.get().partitionId() << 32), []
 
@@ -285,7 +294,7 @@ def _measured(byte_level_file: str, model_file: str, equal_counts: np.ndarray, h
     """Per text of a block its groups and what its links count, from the counts of the block's pairs."""
 
     def measured(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        tokenizers = Tokenizers(byte_level_file, model_file)
+        tokenizers = loaded(byte_level_file, model_file)
         order = np.argsort(pairs := counts.column("pair").to_numpy())
         pairs, counts = np.r_[pairs[order], -1], np.r_[counts.column("count").to_numpy()[order], 0]
         a, b, batches = Tokens.of([]), Tokens.of([]), []

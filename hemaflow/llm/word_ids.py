@@ -12,6 +12,7 @@ The work is dealt out by blocks: texts of one task that share their word numbers
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 from collections.abc import Callable, Iterator
@@ -30,12 +31,12 @@ from tokenizers import Tokenizer
 from hemaflow.llm.tokens import UNITS
 from hemaflow.llm.words import text_slices
 
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 300_000
 BLOCK_CHARS = 1 << 25
 #: Texts whose word numbers are compressed together, in characters.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 19
 #: Runs of text whose words a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 
 #: Characters of a text whose words cannot be told apart here: those that the tokenizer may compose, and special tokens.
 OTHER = re.compile(r"[^\t\n\r\x20-\x7e¡-¬®-įı-ɏ]|<\|")
@@ -160,6 +161,7 @@ def copied(values: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> tuple
 
 def _encoded(tokenizer_file: str):
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
