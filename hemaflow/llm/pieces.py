@@ -59,6 +59,8 @@ class Pieces:
         return self.BREAK.split(text) if re.search(f"^ |[ {SPACE}] ", text) else text.split(" ")
 
     def words(self, run: str) -> list[str]:
+        if run.isalpha():
+            return [SPACE + run]
         return regex.findall(self.pattern, SPACE + run.replace(" ", SPACE))
 
     def decoded(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
