@@ -1,6 +1,7 @@
 """Recall and scores of the neighbour search against comparing all vectors."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -64,6 +65,17 @@ def test_searches_reach_every_cluster():
     assert np.mean(found) >= 0.9
 
 
+def test_fitting_never_holds_all_distances():
+    vectors = np.random.default_rng(3).normal(size=(10_000, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    tracemalloc.start()
+    centroids = fit_centroids(vectors, 2_000_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(centroids.points) == 4_096
+    assert peak < 8 * len(vectors) * len(centroids.points)
+
+
 def test_vectors_far_from_all_others_get_every_result(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LIST", 2)
     vectors = np.eye(11)[np.r_[3:11, np.zeros(400, int)]]
