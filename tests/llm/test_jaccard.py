@@ -78,6 +78,14 @@ def test_a_group_larger_than_a_tile_of_the_product(spark):
     assert classes(spark, rows) == brute_force(rows)
 
 
+def test_long_regular_words_are_told_apart(spark):
+    # Two made-up words of 2,048 letters: the second has a and b swapped.
+    first = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    second = first.translate(str.maketrans("ab", "ba"))
+    rows = [(1, f"{first} w x y z {second} w x y z"), (2, f"{first} w x y z"), (3, f"{second} w x y z"), (4, first), (5, second)]
+    assert classes(spark, rows) == brute_force(rows)
+
+
 def test_odd_rows(spark):
     text = "the same words stand in this text again"
     docs = spark.createDataFrame(
