@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,6 +10,18 @@ from pyspark.sql import functions as F
 
 from hemaflow.session import cut_lineage
 
+#: Rows that one task groups, about, when they were dealt out to ``parts_for`` parts.
+GROUPED_ROWS = 500_000
+
+
+def parts_for(df: DataFrame) -> int:
+    """How many parts to deal ``df`` out to before it is grouped by a key with few rows each.
+
+    Such groups hardly shrink before the shuffle, so a task that groups what it reads needs memory for
+    all of it. Dealt out by the key first, no task groups more rows as the table grows.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / GROUPED_ROWS))
+
 
 def empty_like(spark: SparkSession, schema: str) -> DataFrame:
     """An empty result with the given DDL schema."""

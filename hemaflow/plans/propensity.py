@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemaflow.functions.donors import PLACEHOLDER_DONOR
-from hemaflow.operators.frames import empty_like
+from hemaflow.operators.frames import empty_like, parts_for
 from hemaflow.operators.ranking import ranking_quality
 from hemaflow.plans.retention import eligible_visits, newest_eligible_day
 from hemaflow.session import cut_lineage
@@ -47,14 +47,19 @@ def add_months(day: dt.date, months: int) -> dt.date:
 def donor_histories(eligible: DataFrame, cutoffs: dict[str, dt.date], label_window=None) -> DataFrame:
     """One row per donor with history features as of each named cutoff, from one pass over the visits.
 
-    Visits are first counted per donor and day (copies collapse map-side);
-    every feature is then a conditional aggregate relative to its cutoff
-    literal, so any number of cutoffs costs the same two shuffles. With
+    Visits are first counted per donor and day, so that copies and busy donors
+    shrink; every feature is then a conditional aggregate relative to its cutoff
+    literal, so any number of cutoffs costs the same two shuffles. Both deal the
+    rows out to parts of bounded size before grouping them. With
     ``label_window=(start, end)``, ``label`` is 1.0 when the donor has a visit
     after ``start`` and on or before ``end``.
     """
-    days = eligible.groupBy("donor_id", "visit_date").agg(
-        F.count(F.lit(1)).alias("n"), F.max("birth_date").alias("birth_year")
+    parts = parts_for(eligible)
+    days = (
+        eligible.select("donor_id", "visit_date", "birth_date")
+        .repartition(parts, "donor_id", "visit_date")
+        .groupBy("donor_id", "visit_date")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("birth_date").alias("birth_year"))
     )
     d = F.col("visit_date")
     aggs = []
@@ -74,7 +79,7 @@ def donor_histories(eligible: DataFrame, cutoffs: dict[str, dt.date], label_wind
         start, end = label_window
         back = (d > F.lit(start)) & (d <= F.lit(end))
         aggs.append(F.when(F.count_if(back) > 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"))
-    return days.groupBy("donor_id").agg(*aggs)
+    return days.repartition(parts, "donor_id").groupBy("donor_id").agg(*aggs)
 
 
 def features_at(histories: DataFrame, name: str, cutoff: dt.date, active_months: int = 24) -> DataFrame:

@@ -1,12 +1,35 @@
 """Results that must not depend on how much data there is."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from hemaflow.operators import frames
 from hemaflow.operators.frames import dense_ordinal
+from hemaflow.plans import propensity, retention
 from hemaflow.streaming import changelog
+from tests.fixtures import visits
+
+
+def donor_log(spark):
+    """400 donors with a visit every 90 to 700 days."""
+    start = dt.date(2019, 1, 1)
+    return visits(
+        spark, [(f"d{i}", 1960 + i % 40, start + dt.timedelta(d)) for i in range(400) for d in range(i % 90, 1800, 90 + i * 37 % 610)]
+    )
+
+
+def largest_part(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_no_task_groups_the_histories_of_many_donors(spark, monkeypatch):
+    monkeypatch.setattr(frames, "GROUPED_ROWS", 50)
+    log = retention.eligible_visits(donor_log(spark))
+    histories = propensity.donor_histories(log, {"now": dt.date(2023, 1, 1)})
+    assert histories.count() == 400 and largest_part(histories) < 50
 
 
 def test_ordinals_of_many_large_rows_are_complete_and_unique(spark):
