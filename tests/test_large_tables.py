@@ -32,6 +32,16 @@ def test_no_task_groups_the_histories_of_many_donors(spark, monkeypatch):
     assert histories.count() == 400 and largest_part(histories) < 50
 
 
+def test_back_test_is_the_same_from_smaller_parts(spark, monkeypatch):
+    log = donor_log(spark)
+    whole = {r.donor_id: r for r in propensity.return_score_backtest(log).collect()}
+    monkeypatch.setattr(frames, "GROUPED_ROWS", 50)
+    parts = {r.donor_id: r for r in propensity.return_score_backtest(log).collect()}
+    assert parts.keys() == whole.keys() and len(whole) > 100
+    assert all((r.days_since, r.returned) == (parts[d].days_since, parts[d].returned) for d, r in whole.items())
+    assert all(abs(r.score - parts[d].score) < 1e-8 for d, r in whole.items())
+
+
 def test_ordinals_of_many_large_rows_are_complete_and_unique(spark):
     rows = spark.range(2000, numPartitions=16).select(
         F.concat(*(F.sha2(F.concat("id", F.lit(f"-{i}")), 512) for i in range(150))).alias("geometry"),
