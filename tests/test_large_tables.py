@@ -42,6 +42,16 @@ def test_back_test_is_the_same_from_smaller_parts(spark, monkeypatch):
     assert all(abs(r.score - parts[d].score) < 1e-8 for d, r in whole.items())
 
 
+def test_rankings_are_judged_from_smaller_parts(spark, monkeypatch):
+    monkeypatch.setattr(frames, "GROUPED_ROWS", 50)
+    backtest = propensity.return_score_backtest(donor_log(spark))
+    rows = backtest.collect()
+    came, others = ([r for r in rows if r.returned == back] for back in (True, False))
+    wins = sum((a.days_since < b.days_since) + (a.days_since == b.days_since) / 2 for a in came for b in others)
+    quality = {r.ranking: r.quality for r in propensity.return_score_quality(backtest).collect()}
+    assert abs(quality["days_since"] - wins / len(came) / len(others)) < 1e-9
+
+
 def test_ordinals_of_many_large_rows_are_complete_and_unique(spark):
     rows = spark.range(2000, numPartitions=16).select(
         F.concat(*(F.sha2(F.concat("id", F.lit(f"-{i}")), 512) for i in range(150))).alias("geometry"),
