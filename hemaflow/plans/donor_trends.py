@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hemaflow.functions.bands import AGE_BANDS, FREQUENCY_BANDS, FREQUENCY_COLUMNS
 from hemaflow.functions.numbers import percent
-from hemaflow.operators.frames import empty_like
+from hemaflow.operators.frames import empty_like, parts_for
 from hemaflow.plans.retention import ELIGIBLE_SQL, eligible_visits
 from hemaflow.plans.trends import month_spine
 
@@ -48,13 +48,22 @@ def retention_trend(visits: DataFrame) -> DataFrame:
     )
 
 
+def first_visits(visits: DataFrame) -> DataFrame:
+    """Per donor the ``day`` of the first eligible visit and the smallest ``age`` recorded on it."""
+    eligible = eligible_visits(visits).select("donor_id", "visit_date", "donor_age")
+    parts = parts_for(eligible)
+    by_day = eligible.repartition(parts, "donor_id", "visit_date")
+    # Copies and busy donors shrink to one row per day before the first day is picked.
+    days = by_day.groupBy("donor_id", "visit_date").agg(F.min("donor_age").alias("age"))
+    by_donor = days.repartition(parts, "donor_id").groupBy("donor_id")
+    return by_donor.agg(F.min("visit_date").alias("day"), F.min_by("age", "visit_date").alias("age"))
+
+
 def new_donor_age_trend(visits: DataFrame) -> DataFrame:
     """First-time donors per calendar year and age band, by their age at the first eligible visit."""
-    # Copies and busy donors shrink to one row per day before the first day is picked.
-    days = eligible_visits(visits).groupBy("donor_id", "visit_date").agg(F.min("donor_age").alias("age"))
-    first = days.groupBy("donor_id").agg(F.min("visit_date").alias("day"), F.min_by("age", "visit_date").alias("age"))
     counts = (
-        first.select(F.year("day").alias("year"), AGE_BANDS.ordinal("age").alias("age_order"))
+        first_visits(visits)
+        .select(F.year("day").alias("year"), AGE_BANDS.ordinal("age").alias("age_order"))
         .where("age_order is not null")
         .groupBy("year", "age_order")
         .agg(F.count(F.lit(1)).alias("new_donors"))

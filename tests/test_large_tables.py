@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hemaflow.operators import frames
 from hemaflow.operators.frames import dense_ordinal
-from hemaflow.plans import propensity, retention
+from hemaflow.plans import donor_trends, propensity, retention
 from hemaflow.streaming import changelog
 from tests.fixtures import visits
 
@@ -32,6 +32,12 @@ def test_no_task_groups_the_histories_of_many_donors(spark, monkeypatch):
     assert histories.count() == 400 and largest_part(histories) < 50
 
 
+def test_no_task_groups_the_first_visits_of_many_donors(spark, monkeypatch):
+    monkeypatch.setattr(frames, "GROUPED_ROWS", 50)
+    first = donor_trends.first_visits(donor_log(spark))
+    assert first.count() == 400 and largest_part(first) < 50
+
+
 def test_back_test_is_the_same_from_smaller_parts(spark, monkeypatch):
     log = donor_log(spark)
     whole = {r.donor_id: r for r in propensity.return_score_backtest(log).collect()}
