@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from hemaflow.llm.packing import pack_documents, plan_packing
-from hemaflow.llm.tokens import WordTokens
+from hemaflow.llm.tokens import WordTokens, word_tokens
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -98,3 +98,13 @@ def test_plans_hold_every_piece_and_waste_little():
         assert (held == counts).all()
         if counts.sum() > 200:
             assert sum(t for _, t in plan) <= 1.005 * fewest_possible(counts) + 1
+
+
+def test_known_words_and_units_are_not_tokenized_again():
+    tokens = word_tokens(FILE)
+    tokens.encode("sevenfold 12")
+    known = set(tokens.units)
+    assert word_tokens(FILE) is tokens and {"sevenfold", "1", "2"} <= known
+    expected = Tokenizer.from_file(FILE).encode("Sevenfold21 12sevenfold", add_special_tokens=False).ids
+    assert np.frombuffer(tokens.encode("Sevenfold21 12sevenfold"), "<u4").tolist() == expected
+    assert set(tokens.units) == known
