@@ -2,11 +2,14 @@
 
 import os
 import random
+from itertools import pairwise
 
+import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from hemaflow.llm.pieces import decode_documents, encode_documents, piece_table
+from hemaflow.llm.pieces import Pieces, decode_documents, encode_documents, encode_words, ids_of_words, piece_table
 from hemaflow.llm.queries import encoded_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -36,6 +39,19 @@ def test_texts_without_spaces(spark):
     check(spark, spark.createDataFrame(list(enumerate([*texts, "a" * 20_000])), "doc_id long, text string"))
 
 
+def test_words_go_back_to_their_blocks_in_few_rows(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
+    pieces = piece_table(spark, FILE)
+    words = docs.select(F.explode(F.split("text", " ")).alias("word")).where("word != ''").distinct().limit(2000).collect()
+    rows = [(block, number, f" {r.word}") for block in (3, 8) for number, r in enumerate(words)]
+    sent = encode_words(spark.createDataFrame(rows, "block long, number int, word string"), pieces, Pieces(pieces).first_byte)
+    model, found = SentencePieceProcessor(model_file=FILE), sent.toArrow()
+    assert found.num_rows <= 2 * 8  # blocks, and tasks at most
+    for block in (3, 8):
+        ids, offsets = ids_of_words(found.filter(pc.equal(found["block"], block)))
+        assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [model.encode(r.word) for r in words]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_every_stored_text_comes_back(spark, data_dir, scale):
     docs = spark.read.parquet(os.path.join(data_dir, scale, "documents.parquet"))
