@@ -44,7 +44,7 @@ def add_months(day: dt.date, months: int) -> dt.date:
     return dt.date(y, m + 1, min(day.day, last[m]))
 
 
-def donor_histories(eligible: DataFrame, cutoffs: dict[str, dt.date], label_window=None) -> DataFrame:
+def donor_histories(eligible: DataFrame, cutoffs: dict[str, dt.date], label_window=None, back_after: dt.date | None = None) -> DataFrame:
     """One row per donor with history features as of each named cutoff, from one pass over the visits.
 
     Visits are first counted per donor and day, so that copies and busy donors
@@ -52,7 +52,8 @@ def donor_histories(eligible: DataFrame, cutoffs: dict[str, dt.date], label_wind
     literal, so any number of cutoffs costs the same two shuffles. Both deal the
     rows out to parts of bounded size before grouping them. With
     ``label_window=(start, end)``, ``label`` is 1.0 when the donor has a visit
-    after ``start`` and on or before ``end``.
+    after ``start`` and on or before ``end``. With ``back_after``, ``back`` tells whether
+    the donor has a visit after that day; visits without a donor's id are nobody's return.
     """
     parts = parts_for(eligible)
     days = (
@@ -79,6 +80,8 @@ def donor_histories(eligible: DataFrame, cutoffs: dict[str, dt.date], label_wind
         start, end = label_window
         back = (d > F.lit(start)) & (d <= F.lit(end))
         aggs.append(F.when(F.count_if(back) > 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"))
+    if back_after is not None:
+        aggs.append((F.count_if((d > F.lit(back_after)) & F.col("donor_id").isNotNull()) > 0).alias("back"))
     return days.repartition(parts, "donor_id").groupBy("donor_id").agg(*aggs)
 
 
@@ -88,7 +91,7 @@ def features_at(histories: DataFrame, name: str, cutoff: dt.date, active_months:
     def col(field: str):
         return F.col(f"{name}_{field}")
 
-    keep = ["label"] if "label" in histories.columns else []
+    keep = [field for field in ("label", "back") if field in histories.columns]
     return histories.where(col("last_visit") > F.add_months(c, -active_months)).select(
         "donor_id",
         col("last_visit").alias("last_visit"),
@@ -182,22 +185,16 @@ def return_score_backtest(visits: DataFrame, horizon_months: int = 12) -> DataFr
         return empty_like(visits.sparkSession, "donor_id string, days_since int, returned boolean, score double")
     cutoff = add_months(newest, -horizon_months)
     earlier = add_months(cutoff, -horizon_months)
-    eligible = eligible_visits(visits)
-    past = eligible.where(F.col("visit_date") <= F.lit(cutoff))
-    histories = cut_lineage(donor_histories(past, {"train": earlier, "now": cutoff}, (earlier, cutoff)))
-    train = features_at(histories.where(F.col("donor_id") != PLACEHOLDER_DONOR), "train", earlier)
+    # Who came back is counted with the histories: a join of all donors would sort them in ever larger tasks.
+    histories = cut_lineage(donor_histories(eligible_visits(visits), {"train": earlier, "now": cutoff}, (earlier, cutoff), cutoff))
+    train = features_at(histories.drop("back").where(F.col("donor_id") != PLACEHOLDER_DONOR), "train", earlier)
     current = features_at(histories.drop("label"), "now", cutoff).where(F.col("last_visit") >= F.lit(earlier))
-    back = eligible.where(F.col("visit_date") > F.lit(cutoff)).select("donor_id", F.lit(True).alias("back")).distinct()
-    return (
-        scored_by_history(train, current)
-        .join(back, "donor_id", "left")
-        .select(
-            "donor_id",
-            F.col("recency_days").alias("days_since"),
-            F.coalesce("back", F.lit(False)).alias("returned"),
-            # Sums in another order change the last digits, which say nothing.
-            F.round("propensity", 9).alias("score"),
-        )
+    return scored_by_history(train, current).select(
+        "donor_id",
+        F.col("recency_days").alias("days_since"),
+        F.col("back").alias("returned"),
+        # Sums in another order change the last digits, which say nothing.
+        F.round("propensity", 9).alias("score"),
     )
 
 
