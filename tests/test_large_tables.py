@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from hemaflow.operators import frames
+from hemaflow.operators import frames, ranking
 from hemaflow.operators.frames import dense_ordinal
 from hemaflow.plans import donor_trends, propensity, retention
 from hemaflow.streaming import changelog
@@ -58,6 +58,31 @@ def test_rankings_are_judged_from_smaller_parts(spark, monkeypatch):
     assert abs(quality["days_since"] - wins / len(came) / len(others)) < 1e-9
 
 
+def test_no_task_joins_the_donors_of_a_back_test(spark, monkeypatch):
+    monkeypatch.setattr(frames, "GROUPED_ROWS", 50)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        backtest = propensity.return_score_backtest(donor_log(spark))
+        assert backtest.count() > 100 and largest_part(backtest) < 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_no_task_ranks_many_scores(spark, monkeypatch):
+    monkeypatch.setattr(frames, "GROUPED_ROWS", 50)
+    stored, largest = ranking.cut_lineage, []
+
+    def measured(df):
+        found = stored(df)
+        largest.append(largest_part(found))
+        return found
+
+    monkeypatch.setattr(ranking, "cut_lineage", measured)
+    rows = spark.range(4000).select((F.col("id") / 7).alias("score"), (F.col("id") >= 2000).alias("hit"))
+    assert ranking.ranking_quality(rows, "score", "hit") == 1 and largest[0] < 200
+
+
 def test_ordinals_of_many_large_rows_are_complete_and_unique(spark):
     rows = spark.range(2000, numPartitions=16).select(
         F.concat(*(F.sha2(F.concat("id", F.lit(f"-{i}")), 512) for i in range(150))).alias("geometry"),
