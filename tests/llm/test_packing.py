@@ -1,6 +1,7 @@
 """Packing: token ids as the tokenizer gives them, every piece placed once, and few sequences."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -9,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from hemaflow.llm.packing import pack_documents, plan_packing
-from hemaflow.llm.tokens import WordTokens, word_tokens
+from hemaflow.llm.tokens import WordTokens, units_of, word_tokens
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -108,3 +109,23 @@ def test_known_words_and_units_are_not_tokenized_again():
     expected = Tokenizer.from_file(FILE).encode("Sevenfold21 12sevenfold", add_special_tokens=False).ids
     assert np.frombuffer(tokens.encode("Sevenfold21 12sevenfold"), "<u4").tolist() == expected
     assert set(tokens.units) == known
+
+
+def test_texts_encoded_together_get_the_ids_of_the_tokenizer():
+    rnd = random.Random(3)
+    # Random characters, made up to meet every rule by which texts are split.
+    texts = ["".join(rnd.choices("'''’stmdrevlSTx12²,.! \n\t\xa0½É<|-_Ⱥıªºŉ–日Σ", k=rnd.randrange(14))) for _ in range(5000)]
+    texts += ["<|endoftext|>", "<|ENDOFTEXT|>", "", "don't", "we'", "we'll", "'"]
+    expected = [e.ids for e in Tokenizer.from_file(FILE).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in WordTokens(FILE).encode_all(iter(texts))] == expected
+
+
+def test_equal_units_of_texts_are_looked_up_once():
+    texts = ["The end, it's the end.", "", "THE END"] * 100
+    units, firsts = units_of(texts)
+    assert [u.decode("utf-16-le") for u in units.dictionary.to_pylist()] == ["the", "end", ",", "it", "'s", "."]
+    assert len(units) == 1000 and firsts[:4].tolist() == [0, 8, 8, 10]
+    tokens, asked = WordTokens(FILE), []
+    tokens.units.function = lambda unit: asked.append(unit) or b"\0\0\0\0"
+    assert sum(map(len, tokens.encode_all(iter(texts)))) == 4000
+    assert asked == ["the", "end", ",", "it", "'s", "."] and not tokens.words
