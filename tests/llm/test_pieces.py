@@ -4,12 +4,13 @@ import os
 import random
 from itertools import pairwise
 
+import numpy as np
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from hemaflow.llm.pieces import Pieces, decode_documents, encode_documents, encode_words, ids_of_words, piece_table
+from hemaflow.llm.pieces import Pieces, decode_documents, encode_documents, encode_words, ids_of_words, merge_path, merge_together, piece_table
 from hemaflow.llm.queries import encoded_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -56,3 +57,19 @@ def test_words_go_back_to_their_blocks_in_few_rows(spark, data_dir):
 def test_every_stored_text_comes_back(spark, data_dir, scale):
     docs = spark.read.parquet(os.path.join(data_dir, scale, "documents.parquet"))
     assert [r.unchanged for r in encoded_documents(spark, os.path.join(data_dir, scale)).collect()] == [True] * docs.count()
+
+
+def test_short_words_are_merged_together_as_each_alone():
+    rnd = random.Random(4)
+    # Random scores, many of them equal, for random parts of words.
+    words = [
+        {(a, b): (-rnd.randrange(6), 0) for a in range(size) for b in range(a + 1, min(size, a + 5) + 1) if b == a + 1 or rnd.random() < 0.7}
+        for size in [1, 2, *(rnd.randrange(1, 13) for _ in range(500))]
+    ]
+    rows = [(w, *edge, -score) for w, edges in enumerate(words) for edge, (score, _) in edges.items()]
+    word, begin, end, score = (np.array(c) for c in zip(*rows, strict=True))
+    sizes = np.array([max(b for _, b in edges) for edges in words])
+    path, lengths = merge_together(sizes, word, begin, end, score.astype(float))
+    expected = [merge_path(int(size), edges) for size, edges in zip(sizes, words, strict=True)]
+    assert lengths.tolist() == list(map(len, expected))
+    assert [rows[i][:3] for i in path] == [(w, *edge) for w, edges in enumerate(expected) for edge in edges]
